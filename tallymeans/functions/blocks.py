@@ -13,6 +13,9 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Work is cut into strips whose matrices have about this many values, and stay in the CPU cache.
+STRIP_VALUES = 2**15
+
 
 def to_block(features: pa.Array, width: int) -> np.ndarray:
     """The block of an Arrow array of equally long vectors."""
@@ -25,6 +28,18 @@ def to_vectors(block: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * width, block.T.ravel())
 
 
+def strips(n_points: int, values_per_point: int) -> list[slice]:
+    """Consecutive slices that cover the points."""
+    step = max(STRIP_VALUES // values_per_point, 8)
+    return [slice(start, start + step) for start in range(0, n_points, step)]
+
+
+def uniform(keys: np.ndarray, *seeds: int) -> np.ndarray:
+    """One repeatable draw in ``[0, 1)`` per 64-bit hash key, by multiply-shift hashing."""
+    mask, factor = np.random.SeedSequence(seeds).generate_state(2, np.uint64)
+    return (((keys.view(np.uint64) ^ mask) * (factor | 1)) >> 11) * 2.0**-53
+
+
 def squared_distances(block: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The ``(k, n)`` squared distances from centres to points.
 
@@ -32,26 +47,51 @@ def squared_distances(block: np.ndarray, centers: np.ndarray) -> np.ndarray:
     most of its digits on data that lies far from the origin.
     """
     result = np.empty((len(centers), block.shape[1]))
-    gaps = np.empty_like(block)
+    gaps = np.empty(block.shape)
     for row, center in zip(result, centers):
         np.subtract(block, center[:, None], out=gaps)
         np.einsum("ij,ij->j", gaps, gaps, out=row)
     return result
 
 
-def nearest(block: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, ties to the first, and the squared distance to it."""
-    distances = squared_distances(block, centers)
-    return distances.argmin(axis=0), distances.min(axis=0)
+def nearest(block: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre, ties to the first.
+
+    One matrix product screens the centres. Where a second centre comes within its rounding error
+    of the best, the exact distances decide, so the labels are those of ``squared_distances``.
+    """
+    k, width = centers.shape
+    origin = centers.mean(axis=0)
+    spokes = centers - origin
+    levels = (spokes * (centers + origin)).sum(axis=1, keepdims=True) / 2
+    reach = max(np.abs(centers).max(), block.max(initial=0), -block.min(initial=0))
+    error = 64 * np.finfo(float).eps * (width * reach) ** 2
+    count_and_number = np.array([np.ones(k), np.arange(k)])
+
+    labels = np.empty(block.shape[1], dtype=np.intp)
+    for strip in strips(len(labels), k):
+        closeness = spokes @ block[:, strip]
+        closeness -= levels
+        np.greater_equal(closeness, closeness.max(axis=0) - error, out=closeness)
+        n_close, labels[strip] = count_and_number @ closeness
+        if (unsure := strip.start + np.flatnonzero(n_close != 1)).size:
+            labels[unsure] = squared_distances(block[:, unsure], centers).argmin(axis=0)
+    return labels
+
+
+def own_distances(block: np.ndarray, centers: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to the centre of its label."""
+    gaps = np.take(centers.T, labels, axis=1)
+    gaps -= block
+    return np.einsum("ij,ij->j", gaps, gaps)
 
 
 def cluster_totals(
-    block: np.ndarray, weights: np.ndarray, labels: np.ndarray, sqdists: np.ndarray, k: int
+    block: np.ndarray, weights: np.ndarray, centers: np.ndarray, labels: np.ndarray
 ) -> np.ndarray:
     """Per cluster, a row of its weight, its cost and the sums of its coordinates."""
-    members = np.zeros((k, len(labels)))
-    members[labels, np.arange(len(labels))] = weights
-    return np.column_stack([members.sum(axis=1), members @ sqdists, members @ block.T])
+    summands = [1.0, own_distances(block, centers, labels), *block]
+    return np.column_stack([np.bincount(labels, weights * x, len(centers)) for x in summands])
 
 
 def silhouettes(mean_distances: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -68,8 +68,10 @@ def with_center_distances(
         terms.append(term)
     coordinates = [f"coalesce(get(features, {i}), 0D) AS _x{i}" for i in range(width)]
     distances = F.expr(f"array({', '.join(terms)})").cast("array<double>")
+    # Exploding a single element keeps later filters from being pushed down, each with its own
+    # copy of all that arithmetic.
     return points.selectExpr("*", *coordinates).select(
-        *points.columns, distances.alias("distances")
+        *points.columns, F.explode(F.array(distances)).alias("distances")
     )
 
 

@@ -17,9 +17,6 @@ from tallymeans.functions.draws import DEFAULT_SEED, uniform
 from tallymeans.functions.vectors import with_center_distances
 from tallymeans.operators.clusters import Clustering, for_cluster, require_small_summary
 
-# Points per distance matrix in a task; small enough for the matrix to stay in the CPU cache.
-_STRIP = 8
-
 
 def euclidean_silhouettes(
     clustering: Clustering, t: int = 2000, seed: int = DEFAULT_SEED
@@ -80,10 +77,9 @@ def _silhouette_against(sample: pa.Table, sizes: np.ndarray, width: int) -> Colu
     @F.arrow_udf("double")
     def silhouette(features: pa.Array, cluster_no: pa.Array) -> pa.Array:
         points, own = blocks.to_block(features, width).T, cluster_no.to_numpy()
-        strips = np.array_split(points, len(points) // _STRIP + 1)
-        means = np.vstack(
-            [np.sqrt(blocks.squared_distances(members, strip)) @ shares for strip in strips]
-        ).T
+        means = np.empty((len(sizes), len(points)))
+        for strip in blocks.strips(len(points), len(shares)):
+            means[:, strip] = (np.sqrt(blocks.squared_distances(members, points[strip])) @ shares).T
         means[sizes == 0] = np.inf
         means[own, np.arange(len(own))] *= sizes[own] / np.maximum(sizes[own] - 1, 1)
         return pa.array(np.nan_to_num(blocks.silhouettes(means, own)) * (sizes[own] > 1))

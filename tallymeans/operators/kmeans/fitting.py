@@ -122,11 +122,11 @@ def _totals_and_moves(
     centers = model.centers
     earlier = None if previous is None else previous.centers
 
-    def measure(block, weights):
-        labels, sqdists = blocks.nearest(block, centers)
-        old_labels = -1 if earlier is None else blocks.nearest(block, earlier)[0]
-        totals = blocks.cluster_totals(block, weights, labels, sqdists, len(centers))
+    def measure(block, weights, _keys):
+        labels = blocks.nearest(block, centers)
+        old_labels = -1 if earlier is None else blocks.nearest(block, earlier)
+        totals = blocks.cluster_totals(block, weights, centers, labels)
         return [totals, weights @ (labels != old_labels)]
 
-    values, [n_moved] = points.add_up(measure, [model.k * (model.width + 2), 1], [model])
+    values, [n_moved] = points.add_up(measure, [ClusterTotals.n_values(model), 1])
     return ClusterTotals.unpack(model, values), int(n_moved)

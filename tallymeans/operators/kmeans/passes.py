@@ -6,18 +6,15 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymeans.functions import blocks
+from tallymeans.operators.array_sums import sum_arrays
 from tallymeans.operators.clusters import Moments
 from tallymeans.operators.kmeans.model import KMeansModel
 
-# The sums of up to this many tasks are fetched as they are. Beyond it a shuffle adds them up first.
-MAX_DIRECT_TASKS = 32
-
-# Arrow batches are cut so that no matrix of points by centres exceeds this many values.
-MAX_BLOCK_VALUES = 2**21
+_PACKED = ["block", "weights", "keys"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,6 +26,11 @@ class ClusterTotals:
     costs: np.ndarray
     sums: np.ndarray
 
+    @staticmethod
+    def n_values(model: KMeansModel) -> int:
+        """The size of the result of ``blocks.cluster_totals``."""
+        return model.k * (model.width + 2)
+
     @classmethod
     def unpack(cls, model: KMeansModel, values: np.ndarray) -> Self:
         """Read the flattened result of ``blocks.cluster_totals``."""
@@ -46,7 +48,8 @@ class ClusterTotals:
     def means(self) -> np.ndarray:
         """Each cluster's mean; exactly its centre if it has no points or all lie on the centre."""
         moves = self.costs[:, None] > 0
-        return np.divide(self.sums, self.counts[:, None], out=self.model.centers.copy(), where=moves)
+        means = self.model.centers.copy()
+        return np.divide(self.sums, self.counts[:, None], out=means, where=moves)
 
     def moments(self) -> Moments:
         """The moments of the clusters: their cost, moved from the centre to the mean."""
@@ -57,101 +60,86 @@ class ClusterTotals:
 
 
 class PointSet:
-    """Usable points, cached for the span of a ``with`` block.
+    """Usable points, packed into blocks and cached for the span of a ``with`` statement.
 
     They have a unique ``point_id`` and ``features``; a ``weight`` column makes a row count as
-    that many equal points. The cache spills to disk and keeps its lineage, so the share of a lost
-    executor is simply read again. A pass never moves the points.
+    that many equal points. Each Arrow batch becomes one row of raw arrays, so a pass converts no
+    single points. The cache spills to disk and keeps its lineage, so the share of a lost executor
+    is simply read again. No pass moves the points.
     """
 
     def __init__(self, points: DataFrame, width: int, weight: str | None = None):
         self.width = width
-        self._weight = [weight] if weight else []
-        self._points = points.select("point_id", "features", *self._weight)
-        self._n_tasks = None
+
+        def pack(batches):
+            for features, weights, keys in (batch.columns for batch in batches):
+                arrays = blocks.to_block(features, width), weights.to_numpy(), keys.to_numpy()
+                yield pa.record_batch([[each.tobytes()] for each in arrays], names=_PACKED)
+
+        self._packed = points.select(
+            "features",
+            (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
+            F.xxhash64("point_id").alias("key"),
+        ).mapInArrow(pack, ", ".join(f"{name} binary" for name in _PACKED))
 
     def __enter__(self) -> Self:
-        self._points.persist()
+        self._packed.persist()
         return self
 
     def __exit__(self, *exception) -> None:
-        self._points.unpersist()
+        self._packed.unpersist()
 
     def totals(self, models: Sequence[KMeansModel]) -> list[ClusterTotals]:
         """Give every point to its nearest centre under each model, in one pass."""
         center_sets = [model.centers for model in models]
 
-        def measure(block, weights):
+        def measure(block, weights, _keys):
             return [
-                blocks.cluster_totals(block, weights, *blocks.nearest(block, centers), len(centers))
+                blocks.cluster_totals(block, weights, centers, blocks.nearest(block, centers))
                 for centers in center_sets
             ]
 
-        sums = self.add_up(measure, [model.k * (self.width + 2) for model in models], models)
+        sums = self.add_up(measure, [ClusterTotals.n_values(model) for model in models])
         return list(map(ClusterTotals.unpack, models, sums))
 
-    def add_up(
-        self,
-        measure: Callable[..., Sequence[np.ndarray]],
-        sizes: Sequence[int],
-        models: Sequence[KMeansModel],
-        *extra: Column,
-    ) -> list[np.ndarray]:
-        """Sum ``measure(block, weights, *extra)`` over all blocks of points.
-
-        It must return arrays of the given ``sizes``. The ``models`` that it uses decide how many
-        points a block may hold.
+    def add_up(self, measure: Callable[..., Sequence], sizes: Sequence[int]) -> list[np.ndarray]:
+        """Sum the arrays of ``measure(block, weights, keys)`` over all blocks.
+
+        ``keys`` are hashes of the point ids, for ``blocks.uniform``.
         """
-        n_values = sum(sizes)
-        read_blocks = self._block_reader(models)
+        unpack = _unpacker(self.width)
 
-        def task(batches):
-            total = np.zeros(n_values)
-            for arguments in read_blocks(batches):
-                total += np.concatenate(measure(*arguments), axis=None)
-            yield pa.record_batch({"slot": np.arange(n_values), "value": total})
-
-        partial = self._map(task, "slot bigint, value double", extra)
-        if self._n_tasks is None:
-            self._n_tasks = self._points.select("point_id").rdd.getNumPartitions()
-        if self._n_tasks > MAX_DIRECT_TASKS:
-            partial = partial.groupBy("slot").agg(F.sum("value").alias("value"))
-        fetched = partial.toArrow()
-        total = np.zeros(n_values)
-        np.add.at(total, fetched["slot"].to_numpy(), fetched["value"].to_numpy())
-        return np.split(total, np.cumsum(sizes)[:-1])
-
-    def draw_far_points(self, model: KMeansModel, rate: float, draw: Column) -> np.ndarray:
-        """The points whose ``draw`` is below ``rate`` times their share of the model's cost.
+        def measure_batch(batch):
+            return [sum(np.concatenate(measure(*arrays), axis=None) for arrays in unpack(batch))]
+
+        return sum_arrays(self._packed, measure_batch, sizes)
+
+    def draw_far_points(self, model: KMeansModel, rate: float, *seeds: int) -> np.ndarray:
+        """Draw each point with a chance of ``rate`` times its share of the model's cost.
 
         About ``rate * cost`` points are returned, however many there are.
         """
-        centers = model.centers
-        read_blocks = self._block_reader([model])
+        centers, unpack = model.centers, _unpacker(self.width)
 
         def task(batches):
-            for block, weights, draws in read_blocks(batches):
-                sqdists = blocks.squared_distances(block, centers).min(axis=0)
-                drawn = block[:, draws < rate * weights * sqdists]
-                yield pa.record_batch({"features": blocks.to_vectors(drawn)})
+            for batch in batches:
+                for block, weights, keys in unpack(batch):
+                    sqdists = blocks.own_distances(block, centers, blocks.nearest(block, centers))
+                    drawn = blocks.uniform(keys, *seeds) < rate * weights * sqdists
+                    yield pa.record_batch({"features": blocks.to_vectors(block[:, drawn])})
 
-        fetched = self._map(task, "features array<double>", [draw]).toArrow()
+        fetched = self._packed.mapInArrow(task, "features array<double>").toArrow()
         return blocks.to_block(fetched["features"].combine_chunks(), self.width).T
 
-    def _map(self, task: Callable, schema: str, extra: Sequence[Column]) -> DataFrame:
-        named = [column.alias(f"extra_{i}") for i, column in enumerate(extra)]
-        return self._points.select("features", *self._weight, *named).mapInArrow(task, schema)
 
-    def _block_reader(self, models: Sequence[KMeansModel]) -> Callable[[Iterator], Iterator]:
-        width, is_weighted = self.width, bool(self._weight)
-        n_rows = max(MAX_BLOCK_VALUES // max(width, *(model.k for model in models)), 1)
-
-        def read_blocks(batches):
-            for batch in batches:
-                for start in range(0, len(batch), n_rows):
-                    features, *others = batch.slice(start, n_rows).columns
-                    weights = [] if is_weighted else [np.ones(len(features))]
-                    columns = [column.to_numpy() for column in others]
-                    yield blocks.to_block(features, width), *weights, *columns
+def _unpacker(width: int) -> Callable[[pa.RecordBatch], Iterator[tuple]]:
+    def unpack(batch):
+        for row in zip(*batch.columns):
+            block, weights, keys = (value.as_buffer() for value in row)
+            yield (
+                np.frombuffer(block).reshape(width, -1),
+                np.frombuffer(weights),
+                np.frombuffer(keys, dtype=np.int64),
+            )
 
-        return read_blocks
+    return unpack

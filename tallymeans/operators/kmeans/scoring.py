@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tallymeans.functions import blocks
-from tallymeans.functions.draws import DEFAULT_SEED, uniform
+from tallymeans.functions.draws import DEFAULT_SEED
 from tallymeans.operators.clusters import DistanceForm
 from tallymeans.operators.kmeans.model import KMeansModel
 from tallymeans.operators.kmeans.passes import PointSet, ClusterTotals
@@ -20,12 +20,11 @@ from tallymeans.operators.sampling import sampling_rates
 
 @dataclass(frozen=True)
 class ModelScore:
-    """How well a model fits: its cost, its clusters without points, and its mean silhouette."""
+    """How well a model fits: the sizes of its clusters, its cost and its mean silhouette."""
 
     model: KMeansModel
-    n_points: int
+    sizes: list[int]
     cost: float
-    n_empty: int
     silhouette: float
 
 
@@ -44,12 +43,11 @@ def score_models(
     return [
         ModelScore(
             each.model,
-            each.n_points,
+            each.counts.astype(int).tolist(),
             each.cost,
-            n_empty=int((each.counts == 0).sum()),
             silhouette=float(total / each.n_points) if each.n_points else math.nan,
         )
-        for each, [total] in zip(totals, _silhouette_sums(points, models, forms))
+        for each, total in zip(totals, _silhouette_sums(points, models, forms))
     ]
 
 
@@ -61,22 +59,20 @@ def best_scored(scores: Sequence[ModelScore]) -> ModelScore:
 def _sampled_forms(
     points: PointSet, totals: Sequence[ClusterTotals], sample_sizes: Sequence[int], seed: int
 ) -> list[DistanceForm]:
-    models = [each.model for each in totals]
     plans = [
         (each.model.centers, sampling_rates(each.counts, t))
         for each, t in zip(totals, sample_sizes, strict=True)
     ]
 
-    def measure(block, weights, draws):
-        results = []
+    def measure(block, weights, keys):
+        draws, results = blocks.uniform(keys, seed), []
         for centers, rates in plans:
-            labels, sqdists = blocks.nearest(block, centers)
+            labels = blocks.nearest(block, centers)
             drawn = weights * (draws < rates[labels])
-            results.append(blocks.cluster_totals(block, drawn, labels, sqdists, len(centers)))
+            results.append(blocks.cluster_totals(block, drawn, centers, labels))
         return results
 
-    sizes = [model.k * (model.width + 2) for model in models]
-    sums = points.add_up(measure, sizes, models, uniform(seed, "point_id"))
+    sums = points.add_up(measure, [ClusterTotals.n_values(each.model) for each in totals])
     return [
         ClusterTotals.unpack(each.model, values).moments().divided_by(np.minimum(each.counts, t))
         for each, values, t in zip(totals, sums, sample_sizes)
@@ -85,18 +81,19 @@ def _sampled_forms(
 
 def _silhouette_sums(
     points: PointSet, models: Sequence[KMeansModel], forms: Sequence[DistanceForm]
-) -> list[np.ndarray]:
+) -> np.ndarray:
     plans = [
         (model.centers, form.centers, form.scales[:, None], form.offsets[:, None])
         for model, form in zip(models, forms)
     ]
 
-    def measure(block, weights):
-        results = []
-        for centers, means, scales, offsets in plans:
-            labels, _ = blocks.nearest(block, centers)
-            mean_distances = scales * blocks.squared_distances(block, means) + offsets
-            results.append(weights @ blocks.silhouettes(mean_distances, labels))
-        return results
+    def measure(block, weights, _keys):
+        sums = np.zeros(len(plans))
+        for i, (centers, means, scales, offsets) in enumerate(plans):
+            labels = blocks.nearest(block, centers)
+            for strip in blocks.strips(len(labels), max(centers.shape)):
+                distances = scales * blocks.squared_distances(block[:, strip], means) + offsets
+                sums[i] += weights[strip] @ blocks.silhouettes(distances, labels[strip])
+        return [sums]
 
-    return points.add_up(measure, [1] * len(models), models)
+    return points.add_up(measure, [len(models)])[0]

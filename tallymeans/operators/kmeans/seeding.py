@@ -9,10 +9,8 @@ import math
 from itertools import count
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tallymeans.functions import blocks
-from tallymeans.functions.draws import uniform
 from tallymeans.operators.kmeans.model import KMeansModel
 from tallymeans.operators.kmeans.passes import PointSet, ClusterTotals
 
@@ -30,16 +28,15 @@ def draw_candidates(points: PointSet, k: int, seed: int) -> tuple[np.ndarray, np
     per_draw = 2 * k + 48
     [whole] = points.totals([KMeansModel(np.zeros((1, points.width)))])
     candidates = whole.means()
-    for draw_no in count():
+    for draw_no in count(1):
         [totals] = points.totals([KMeansModel(candidates)])
         if not math.isfinite(totals.cost):
             raise ValueError("squared distances overflow; scale the points down")
         occupied = totals.counts > 0
-        wanted = 1.5 * per_draw if draw_no < MAX_OPTIONAL_DRAWS else k
+        wanted = 1.5 * per_draw if draw_no <= MAX_OPTIONAL_DRAWS else k
         if totals.cost == 0 or occupied.sum() >= wanted:
             return totals.means()[occupied], totals.counts[occupied]
-        draw = uniform(seed, F.lit("start"), F.lit(draw_no), "point_id")
-        drawn = points.draw_far_points(totals.model, per_draw / totals.cost, draw)
+        drawn = points.draw_far_points(totals.model, per_draw / totals.cost, seed, draw_no)
         candidates = np.unique(np.vstack([candidates, drawn]), axis=0)
 
 
@@ -50,7 +47,8 @@ def pick_start(
     if len(candidates) <= k:
         return KMeansModel(candidates)
     block = np.ascontiguousarray(candidates.T)
-    trials = [_polish(block, weights, _spread_out(block, weights, k, random)) for _ in range(n_trials)]
+    starts = [_spread_out(block, weights, k, random) for _ in range(n_trials)]
+    trials = [_polish(block, weights, start) for start in starts]
     return min(trials, key=lambda totals: totals.cost).model
 
 
@@ -71,7 +69,8 @@ def _spread_out(
 
 def _polish(block: np.ndarray, weights: np.ndarray, model: KMeansModel) -> ClusterTotals:
     for _ in range(POLISH_ITERATIONS):
-        values = blocks.cluster_totals(block, weights, *blocks.nearest(block, model.centers), model.k)
+        labels = blocks.nearest(block, model.centers)
+        values = blocks.cluster_totals(block, weights, model.centers, labels)
         totals = ClusterTotals.unpack(model, values)
         model = KMeansModel(totals.means())
         if model.shift_from(totals.model) == 0:

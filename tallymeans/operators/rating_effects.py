@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_positive
-from tallymeans.operators.skew import with_salt_counts
+from tallymeans.operators.skew import SaltedKey
 from tallymeans.sources.folders import checkpoint
+from tallymeans.sources.shards import cached
 
 # Lineage is cut this often, which bounds both plan depth and the work lost with an executor.
-CHECKPOINT_INTERVAL = 5
+CHECKPOINT_INTERVAL = 2
 
 
 def product_effects(reviews: DataFrame, iterations: int) -> DataFrame:
@@ -17,44 +18,31 @@ def product_effects(reviews: DataFrame, iterations: int) -> DataFrame:
     Effects start at 0. An iteration sets each user's level to their mean of rating minus effect,
     and then each product's effect to its mean of rating minus level.
 
-    The reviews are laid out once by user and once by product, with hot keys salted. After that
-    they stay where they are, and only levels, effects and partial sums move.
+    Reviews are summed per user and product, and laid out once by user and once by product, with
+    hot keys salted. After that they stay where they are, and only per-key figures move.
     """
     require_positive(iterations=iterations)
-    ratings = reviews.select("user_id", "product_id", "rating")
-    salted = with_salt_counts(ratings, "user_id", "user_id_salts")
-    salted = with_salt_counts(salted, "product_id", "product_id_salts")
-    by_user, by_product = _lay_out(salted, "user_id"), _lay_out(salted, "product_id")
-    try:
+    user, product = SaltedKey.of(reviews, "user_id"), SaltedKey.of(reviews, "product_id")
+    pairs = reviews.groupBy("user_id", "product_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("rating_sum")
+    )
+    with (
+        cached(user.lay_out(pairs, spread_by="product_id")) as by_user,
+        cached(product.lay_out(by_user, spread_by="user_id")) as by_product,
+    ):
+        # Spark relies on the layout of a cached table only once it is filled. This fills both.
+        by_product.count()
         levels = _mean_residuals(by_user.withColumn("offset", F.lit(0.0)), "user_id")
         for iteration in range(1, iterations + 1):
-            effects = _mean_residuals(_attach(by_user, levels, "user_id"), "product_id")
+            effects = _mean_residuals(user.join(by_user, levels), "product_id")
             if iteration == iterations or iteration % CHECKPOINT_INTERVAL == 0:
                 effects = checkpoint(effects)
-            levels = _mean_residuals(_attach(by_product, effects, "product_id"), "user_id")
-    finally:
-        by_user.unpersist()
-        by_product.unpersist()
-    return effects.select("product_id", "n_reviews", F.col("offset").alias("effect"))
-
-
-def _lay_out(ratings: DataFrame, key: str) -> DataFrame:
-    """Cache the ratings partitioned and sorted for repeated joins on the salted key."""
-    salted = ratings.withColumn("salt", F.spark_partition_id() % F.col(f"{key}_salts"))
-    laid_out = salted.repartition(key, "salt").sortWithinPartitions(key, "salt").persist()
-    # Spark relies on the layout of a cached table only after it has been filled.
-    laid_out.count()
-    return laid_out
-
-
-def _attach(ratings: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
-    return ratings.join(offsets.select(key, every_salt, "offset").hint("merge"), [key, "salt"])
+            levels = _mean_residuals(product.join(by_product, effects), "user_id")
+    return effects.withColumnRenamed("offset", "effect")
 
 
-def _mean_residuals(ratings: DataFrame, key: str) -> DataFrame:
-    return ratings.groupBy(key).agg(
-        F.count("*").alias("n_reviews"),
-        F.avg(F.col("rating") - F.col("offset")).alias("offset"),
-        F.max(f"{key}_salts").alias("n_salts"),
+def _mean_residuals(pairs: DataFrame, key: str) -> DataFrame:
+    residual_sum = F.sum(F.col("rating_sum") - F.col("n") * F.col("offset"))
+    return pairs.groupBy(key).agg(
+        F.sum("n").alias("n_reviews"), (residual_sum / F.sum("n")).alias("offset")
     )

@@ -23,10 +23,6 @@ SCORE_DECIMALS = 9
 # The bound on the users that are fetched and broadcast to find the top products.
 MAX_CONTENDERS = 10_000
 
-USER_TOTALS_SCHEMA = (
-    "user_id string, n_reviews bigint, rating_sum double, best_rating double, best_product bigint"
-)
-
 
 def complete_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews that have a product, a user and a rating, which may be NaN."""
@@ -55,16 +51,6 @@ def user_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
-def merge_user_totals(totals: DataFrame) -> DataFrame:
-    """Combine the ``user_totals`` of several batches of reviews."""
-    return totals.groupBy("user_id").agg(
-        F.sum("n_reviews").alias("n_reviews"),
-        F.sum("rating_sum").alias("rating_sum"),
-        F.max("best_rating").alias("best_rating"),
-        F.max_by("best_product", "best_rating").alias("best_product"),
-    )
-
-
 def center_ratings(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``norm_rating``, and ``user_reviews``: how many ratings the user's mean covers.
 

@@ -125,7 +125,9 @@ def given_sample_silhouettes(clustering: Clustering, samples: DataFrame, t: int)
     names = collect_small(samples.select("panel").distinct(), max_panels, "panels")
     panels = [name for (name,) in names]
     if not panels:
-        schema = "panel string, n_sampled bigint, approx_silhouette double, sample_silhouette double"
+        schema = (
+            "panel string, n_sampled bigint, approx_silhouette double, sample_silhouette double"
+        )
         return small_table(spark, [], schema)
 
     divisors = np.minimum(clustering.sizes(), t)

@@ -4,7 +4,9 @@ Hot keys are found from a sample. The sample only chooses the route that a key's
 routes see all of the key's rows and give the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 from tallymeans.functions.draws import DEFAULT_SEED, bucket
 
 # A key is hot from about this many rows.
-HOT_ROWS = 20_000
+HOT_ROWS = 50_000
 
-# The bound on everything that is broadcast per hot key. Keys beyond it are lighter than all of
-# these, so each holds less than about 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 50_000
+# The bound on every broadcast here, in keys. If more keys are hot, those left out are the
+# lightest, so each holds less than about 1 / MAX_BROADCAST_KEYS of the rows.
+MAX_BROADCAST_KEYS = 100_000
+
+MAX_SALTS = 10_000
 
 SAMPLE_RATE = 0.002
 
@@ -29,7 +33,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample = rows.select(*keys).sample(SAMPLE_RATE, DEFAULT_SEED).dropna()
     weighed = sample.groupBy(*keys).agg((F.count("*") / SAMPLE_RATE).alias("estimated_rows"))
     hot = weighed.where(F.col("estimated_rows") >= HOT_ROWS)
-    heaviest = hot.orderBy(F.desc("estimated_rows")).limit(MAX_HOT_KEYS).toArrow()
+    heaviest = hot.orderBy(F.desc("estimated_rows")).limit(MAX_BROADCAST_KEYS).toArrow()
     return rows.sparkSession.createDataFrame(heaviest) if len(heaviest) else None
 
 
@@ -56,13 +60,61 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     return ordinary_rows.unionByName(hot_rows).select(*rows.columns, *aggregates)
 
 
-def with_salt_counts(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add, as ``name``, the number of tasks that the rows of each key should be shared among."""
-    hot = hot_keys(rows, [key])
-    if hot is None:
-        return rows.withColumn(name, F.lit(1))
-    counts = hot.select(key, F.ceil(F.col("estimated_rows") / HOT_ROWS).cast("int").alias(name))
-    return rows.join(F.broadcast(counts), key, "left").fillna({name: 1})
+@dataclass(frozen=True)
+class SaltedKey:
+    """A join key whose hot values are each shared among several tasks.
+
+    A hot value gets a number of salts in proportion to its rows. Only its one row on the other
+    side of a join is repeated, once per salt. Without hot values, this is a plain key.
+    """
+
+    name: str
+    salt_counts: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, name: str) -> Self:
+        """The key ``name``, salted for the values that are hot in ``rows``."""
+        hot = hot_keys(rows, [name])
+        if hot is None:
+            return cls(name, None)
+        n_salts = F.least(F.ceil(2 * F.col("estimated_rows") / HOT_ROWS), F.lit(MAX_SALTS))
+        return cls(name, hot.select(name, n_salts.cast("int").alias("_n_salts")))
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.name] if self.salt_counts is None else [self.name, "_salt"]
+
+    def salt(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """Give each row one of its key's salts, by a hash of ``spread_by``."""
+        return self._with_salt(rows, lambda n_salts: F.pmod(F.hash(spread_by), n_salts))
+
+    def lay_out(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """Salt, partition and sort the rows, so that no ``join`` has to move them once cached."""
+        salted = self.salt(rows, spread_by)
+        return salted.repartition(*self.columns).sortWithinPartitions(*self.columns)
+
+    def join(self, salted: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """Join salted rows to a table with one row per key."""
+        repeated = self._with_salt(per_key, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+        return salted.join(repeated, self.columns, how).drop("_salt")
+
+    def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self.salt_counts is None:
+            return rows
+        counted = rows.join(F.broadcast(self.salt_counts), self.name, "left")
+        return counted.withColumn("_salt", salt(F.coalesce("_n_salts", F.lit(1)))).drop("_n_salts")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The freshly read rows whose ``key`` does not occur in ``unwanted``.
+
+    The unwanted keys are counted first: few are broadcast, and many go through a salted join.
+    """
+    keys = unwanted.select(key).distinct()
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    salted_key = SaltedKey.of(rows, key)
+    return salted_key.join(salted_key.salt(rows, F.spark_partition_id()), keys, "left_anti")
 
 
 def salt_buckets(

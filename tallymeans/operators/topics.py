@@ -1,57 +1,58 @@
-"""Grouping documents into topics by k-means on their word counts."""
+"""Grouping documents into topics by k-means on their word counts.
 
-from collections.abc import Sequence
+Raw counts of short documents are nearly all equally far apart, and their silhouette only creeps
+up with k. So documents are first placed along the few principal axes on which frequent words vary
+together. There the topics stand out, and the silhouette has a peak.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer, StandardScaler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymeans.arguments import require_positive
+from tallymeans.functions import blocks
 from tallymeans.functions.draws import DEFAULT_SEED
+from tallymeans.functions.text import words
 from tallymeans.operators import kmeans
-from tallymeans.operators.clusters import Clustering, for_cluster
+from tallymeans.operators.array_sums import sum_arrays
+from tallymeans.operators.clusters import for_cluster, require_small_summary
 from tallymeans.operators.ranking import top_per_group
-from tallymeans.sources.shards import cached
-from tallymeans.sources.tables import small_table, write_table
+from tallymeans.sources.tables import small_table
 
 
 @dataclass(frozen=True)
 class Topics:
-    """Every document with its ``terms`` and ``cluster_no``, and the score of each k tried."""
+    """Every document with its ``cluster_no``, the winning score, and that of each k tried."""
 
-    documents: Clustering
+    documents: DataFrame
     best: kmeans.ModelScore
     scores: list[kmeans.ModelScore]
 
 
-def terms(line: Column) -> Column:
-    """Lower-cased runs of letters and digits; case and punctuation say nothing about a topic."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
-
-
 def find_topics(
     docs: DataFrame,
     ks: Sequence[int],
-    path: str,
-    n_terms: int = 512,
+    n_words: int = 512,
     max_iterations: int = 20,
     seed: int = DEFAULT_SEED,
 ) -> Topics:
-    """Cluster all documents for each k and keep the clustering with the best silhouette.
+    """Cluster all documents for each k, and keep the clustering with the best silhouette.
 
-    The documents' positions are stored as a new table at ``path``.
+    Documents are placed by the ``n_words`` words that the most documents hold.
     """
-    tokenized = docs.select(F.col("doc_id").alias("point_id"), terms(F.col("line")).alias("terms"))
-    with cached(tokenized):
-        placed, width = _place_documents(tokenized, n_terms, max(ks))
-        placed = write_table(placed, path)
+    require_positive(n_words=n_words)
+    require_small_summary(n_words, n_words)
+    features, width = _positions(docs, n_words, max_axes=max(ks))
+    placed = docs.withColumns({"point_id": F.col("doc_id"), "features": features})
     with kmeans.PointSet(placed, width) as points:
         scores = kmeans.score_models(points, kmeans.fit(points, ks, max_iterations, seed))
     best = kmeans.best_scored(scores)
-    return Topics(Clustering(best.model.assign(placed), width, best.model.k), best, scores)
+    return Topics(best.model.assign(placed).select(*docs.columns, "cluster_no"), best, scores)
 
 
 def describe_topics(topics: Topics, n_words: int) -> DataFrame:
@@ -60,23 +61,19 @@ def describe_topics(topics: Topics, n_words: int) -> DataFrame:
     A word is typical if many of the topic's documents hold it, and far more than elsewhere. All
     words compete, not only those that the documents were placed by.
     """
-    docs, sizes = topics.documents.points, topics.documents.sizes()
-    counts = (
-        docs.select("cluster_no", F.explode(F.array_distinct("terms")).alias("word"))
-        .groupBy("cluster_no", "word")
-        .agg(F.count("*").alias("n"))
+    sizes = topics.best.sizes
+    expected = F.sum("n_docs").over(Window.partitionBy("word")) * for_cluster(sizes) / sum(sizes)
+    scored = _document_counts(topics.documents, "cluster_no").withColumn(
+        "score", F.col("n_docs") * F.log(F.col("n_docs") / expected)
     )
-    overall = F.sum("n").over(Window.partitionBy("word"))
-    lift = F.col("n") / (overall * for_cluster(sizes / max(sizes.sum(), 1)))
-    scored = counts.withColumn("score", F.col("n") * F.log(lift))
     typical = (
-        top_per_group(scored, ["cluster_no"], [F.desc("score"), F.desc("n"), "word"], n_words)
+        top_per_group(scored, ["cluster_no"], [F.desc("score"), F.desc("n_docs"), "word"], n_words)
         .groupBy("cluster_no")
         .agg(F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"].alias("words"))
     )
     summary = small_table(
-        docs.sparkSession,
-        [(no, len(sizes), topics.best.silhouette, size) for no, size in enumerate(sizes.tolist())],
+        topics.documents.sparkSession,
+        [(no, len(sizes), topics.best.silhouette, size) for no, size in enumerate(sizes)],
         "cluster_no int, k int, silhouette double, n_docs bigint",
     )
     return summary.join(F.broadcast(typical), "cluster_no", "left").select(
@@ -84,42 +81,65 @@ def describe_topics(topics: Topics, n_words: int) -> DataFrame:
     )
 
 
-def _place_documents(docs: DataFrame, n_terms: int, n_axes: int) -> tuple[DataFrame, int]:
-    """Add ``features``: unit vectors along the main axes on which frequent terms vary together.
+def _document_counts(docs: DataFrame, *by: str) -> DataFrame:
+    held = F.explode(F.array_distinct(words(F.col("line")))).alias("word")
+    counts = docs.select(*by, held).groupBy(*by, "word").agg(F.count("*").alias("n_docs"))
+    return counts.where(F.col("word") != "")
+
+
+def _positions(docs: DataFrame, n_words: int, max_axes: int) -> tuple[Column, int]:
+    """Each document's unit vector along the principal axes, and the number of axes."""
+    frequent = _document_counts(docs).orderBy(F.desc("n_docs"), "word").limit(n_words).toArrow()
+    if not len(frequent):
+        return F.array(F.lit(0.0)), 1
+    n_docs, n_words = docs.count(), len(frequent)
+    weigh = _word_weigher(frequent, n_docs)
+
+    def measure(batch):
+        weights = weigh(batch["line"])
+        return [weights.sum(axis=0, dtype=float), weights.T @ weights]
+
+    sums, products = sum_arrays(docs.select("line"), measure, [n_words, n_words**2])
+    mean = sums / n_docs
+    axes = _principal_axes(products.reshape(n_words, -1) / n_docs - np.outer(mean, mean), max_axes)
+
+    @F.arrow_udf("array<double>")
+    def position(lines: pa.Array) -> pa.Array:
+        offsets = (weigh(lines) @ axes - mean @ axes).T
+        return blocks.to_vectors(offsets / np.maximum(np.linalg.norm(offsets, axis=0), 1e-6))
 
-    Raw counts of short documents are nearly all equally far apart, and their silhouette only
-    creeps up with k. Along a few principal axes the topics stand out, and it has a peak.
+    return position("line"), axes.shape[1]
+
+
+def _word_weigher(frequent: pa.Table, n_docs: int) -> Callable[[pa.Array], np.ndarray]:
+    """A function from a batch of lines to their TF-IDF rows of unit length."""
+    vocabulary = frequent["word"].combine_chunks()
+    rarity = np.log((n_docs + 1) / frequent["n_docs"].to_numpy())
+
+    def weigh(lines: pa.Array) -> np.ndarray:
+        tokens = pc.split_pattern(lines, " ")
+        word_nos = pc.index_in(tokens.flatten(), vocabulary)
+        cells = pc.add(pc.multiply(pc.list_parent_indices(tokens), len(rarity)), word_nos)
+        cells, counts = np.unique(cells.drop_null().to_numpy(), return_counts=True)
+        rows, columns = np.divmod(cells, len(rarity))
+        values = (1 + np.log(counts)) * rarity[columns]
+        weights = np.zeros((len(lines), len(rarity)))
+        weights[rows, columns] = values / np.sqrt(np.bincount(rows, values**2))[rows]
+        return weights
+
+    return weigh
+
+
+def _principal_axes(covariance: np.ndarray, max_axes: int) -> np.ndarray:
+    """The leading axes of the correlations, so that no word leads merely by being frequent.
+
+    Axes of noise would make up topics of their own. So at least half of ``max_axes`` are kept, and
+    then those before the steepest drop in strength.
     """
-    frequent = (
-        docs.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n_docs"))
-        .orderBy(F.desc("n_docs"), "term")
-        .take(n_terms)
-    )
-    n_docs = docs.count()
-    if not frequent or n_docs < 2:
-        return docs.withColumn("features", F.array(F.lit(0.0))), 1
-    vocabulary, document_counts = zip(*frequent)
-    width = min(n_axes, len(vocabulary))
-
-    rarity = Vectors.dense(np.log((n_docs + 1) / np.array(document_counts)))
-    weighted = docs
-    for step in (
-        CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "counts"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="tf_idf"),
-        Normalizer(inputCol="tf_idf", outputCol="unit"),
-    ):
-        weighted = step.transform(weighted)
-    scaler = StandardScaler(inputCol="unit", outputCol="scaled").fit(weighted)
-    scaled = scaler.transform(weighted)
-    pca = PCA(k=width, inputCol="scaled", outputCol="projected").fit(scaled)
-
-    # The mean is taken off after projecting, which keeps the wide vectors sparse.
-    mean, deviation = scaler.mean.toArray(), scaler.std.toArray()
-    origin = mean / np.where(deviation > 0, deviation, np.inf) @ pca.pc.toArray()
-    projected = pca.transform(scaled).withColumn("axes", vector_to_array(F.col("projected")))
-    offsets = [F.get("axes", i) - float(x) for i, x in enumerate(origin)]
-    length = F.greatest(F.sqrt(sum(x * x for x in offsets)), F.lit(1e-12))
-    features = F.array(*(x / F.col("length") for x in offsets)).alias("features")
-    return projected.withColumn("length", length).select(*docs.columns, features), width
+    variances = covariance.diagonal()
+    scale = np.where(variances > 1e-12, variances, np.inf) ** -0.5
+    strengths, axes = np.linalg.eigh(covariance * np.outer(scale, scale))
+    leading = np.append(strengths[::-1], 0.0)[: max_axes + 1]
+    drops = leading[:-1] - leading[1:]
+    n_axes = max(range(len(drops) // 2, len(drops)), key=lambda i: drops[i]) + 1
+    return scale[:, None] * axes[:, -n_axes:]

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymeans.functions.text import words
@@ -60,10 +60,6 @@ def frequent_words(docs: DataFrame, share: float) -> DataFrame:
     n_counters = math.ceil(3.5 / (share / 4))
     n_candidates = math.ceil(2 / share)
 
-    def merged() -> list[Column]:
-        combined = F.expr(f"approx_top_k_combine(sketch, {n_counters})")
-        return [combined.alias("sketch"), F.sum("n_tokens").alias("n_tokens")]
-
     grouped = docs.select("line", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
     summaries = (
         occurrences(grouped, "merge_group")
@@ -73,7 +69,12 @@ def frequent_words(docs: DataFrame, share: float) -> DataFrame:
             F.count("*").alias("n_tokens"),
         )
     )
-    candidates = summaries.agg(*merged()).select(
+    # Spark cannot combine zero sketches. Under a constant key an empty partition never has to.
+    merged = summaries.groupBy(F.lit("corpus")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {n_counters})").alias("sketch"),
+        F.sum("n_tokens").alias("n_tokens"),
+    )
+    candidates = merged.select(
         F.inline(F.expr(f"approx_top_k_estimate(sketch, {n_candidates})")).alias("word", "n"),
         "n_tokens",
     )

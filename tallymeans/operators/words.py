@@ -152,7 +152,8 @@ def top_words(docs: DataFrame, limit: int) -> DataFrame:
     so_far = Window.orderBy("rank_no")
     total = F.first("n").over(so_far)
     coverage = F.try_divide(F.sum("n").over(so_far) - total, total)
-    return _without_total(ranked.select("rank_no", "word", "n", "n_docs", coverage.alias("coverage")))
+    covered = ranked.select("rank_no", "word", "n", "n_docs", coverage.alias("coverage"))
+    return _without_total(covered)
 
 
 def top_words_per_group(docs: DataFrame, by: str, limit: int) -> DataFrame:
@@ -176,7 +177,9 @@ def vocabulary_growth(docs: DataFrame) -> DataFrame:
         day_of("written_at").alias("written_on"), "line"
     )
     first_seen = (
-        occurrences(dated, "written_on").groupBy("word").agg(F.min("written_on").alias("written_on"))
+        occurrences(dated, "written_on")
+        .groupBy("word")
+        .agg(F.min("written_on").alias("written_on"))
     )
     events = dated.select("written_on", F.lit(True).alias("is_doc")).unionByName(
         first_seen.select("written_on", F.lit(False).alias("is_doc"))

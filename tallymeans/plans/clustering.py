@@ -93,7 +93,7 @@ def compare_starts(
 
 def score_table(spark: SparkSession, scores: Sequence[kmeans.ModelScore]) -> DataFrame:
     """``k, cost, n_empty, silhouette`` per model."""
-    rows = [(score.model.k, score.cost, score.n_empty, score.silhouette) for score in scores]
+    rows = [(score.model.k, score.cost, score.sizes.count(0), score.silhouette) for score in scores]
     return small_table(spark, rows, "k int, cost double, n_empty int, silhouette double")
 
 
@@ -119,7 +119,7 @@ def label_and_store(
     status = F.when(is_usable(F.col("features"), model.width), records.OK).otherwise("bad_vector")
     # Unusable rows are measured as the origin and then blanked, so that one scan serves both kinds.
     stand_in = F.when(is_ok, F.col("features")).otherwise(double_array(np.zeros(model.width)))
-    checked = rows.select("point_id", "features", F.col("features").alias("given"), status.alias("status"))
+    checked = rows.withColumns({"given": F.col("features"), "status": status})
     labeled = model.assign(checked.withColumn("features", stand_in)).select(
         "point_id",
         F.col("given").alias("features"),
@@ -179,5 +179,6 @@ def label_agreement(points: DataFrame, model: KMeansModel, label: str) -> DataFr
         F.min(vote)[label].alias("top_label"),
         F.min(vote)["n"].alias("n_top"),
     )
-    described = model.to_table(points.sparkSession).join(F.broadcast(per_cluster), "cluster_no", "left")
+    centers = model.to_table(points.sparkSession)
+    described = centers.join(F.broadcast(per_cluster), "cluster_no", "left")
     return described.fillna(0, ["n_points", "cost", "n_top"])

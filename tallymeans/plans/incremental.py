@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 from tallymeans.functions.numbers import NOISE
 from tallymeans.functions.times import month_of
 from tallymeans.operators import ratings, words
+from tallymeans.operators.skew import without_keys
 from tallymeans.sources.batch_table import BatchTable
 from tallymeans.sources.folders import new_work_path
+from tallymeans.sources.tables import write_table
 
 
 class MonthlyWordCounts:
     """``word, n, first_month, last_month`` over all months of documents merged so far."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "word string, n bigint, first_month date, last_month date"
-        self._table = BatchTable(spark, path, schema, self._merge)
+        self._table = BatchTable(
+            spark,
+            path,
+            "word string, n bigint, first_month date, last_month date",
+            {
+                "n": F.sum("n"),
+                "first_month": F.min("first_month"),
+                "last_month": F.max("last_month"),
+            },
+        )
 
     def read(self) -> DataFrame:
         """The stored counts."""
@@ -25,51 +35,46 @@ class MonthlyWordCounts:
 
     def add_month(self, month: datetime.date, docs: DataFrame) -> bool:
         """Merge all documents of one month. A month that was merged before changes nothing."""
-        return self._add_counts(month, words.word_count(docs))
+        return self._add_counts(month.replace(day=1), words.word_count(docs))
 
     def catch_up(self, docs: DataFrame) -> list[datetime.date]:
-        """Merge the months of ``loaded_at`` that are still missing, oldest first; return them.
+        """Merge the whole months of ``loaded_at`` that are missing, oldest first; return them.
 
         The documents are read once, however many months they span.
         """
-        spark = docs.sparkSession
         merged = [datetime.date.fromisoformat(batch) for batch in self._table.batches()]
-        missing = docs.withColumn("month", month_of("loaded_at")).where(~F.col("month").isin(merged))
-        counts = words.word_count(missing, by=["month"])
-        staged_path = new_work_path(spark, "monthly-counts")
-        counts.write.partitionBy("month").parquet(staged_path)
-        staged = spark.read.schema(counts.schema).parquet(staged_path)
-        months = sorted(month for (month,) in staged.select("month").distinct().collect())
+        dated = docs.withColumn("month", month_of("loaded_at"))
+        counts = write_table(
+            words.word_count(dated.where(~F.col("month").isin(merged)), by=["month"]),
+            new_work_path(docs.sparkSession, "monthly-counts"),
+            partition_by="month",
+        )
+        months = sorted(month for (month,) in counts.select("month").distinct().collect())
         for month in months:
-            self._add_counts(month, staged.where(F.col("month") == month))
+            self._add_counts(month, counts.where(F.col("month") == month))
         return months
 
     def _add_counts(self, month: datetime.date, counts: DataFrame) -> bool:
-        month = month.replace(day=1)
         dated = counts.withColumns({"first_month": F.lit(month), "last_month": F.lit(month)})
         return self._table.add(month.isoformat(), dated)
 
-    @staticmethod
-    def _merge(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("word").agg(
-            F.sum("n").alias("n"),
-            F.min("first_month").alias("first_month"),
-            F.max("last_month").alias("last_month"),
-        )
-
 
 class LatestReviews:
-    """``product_id, user_id, rating, review_time, is_new``: each user's latest rating of a product.
+    """``product_id, user_id, rating, review_time, is_new``: the latest rating of every pair.
 
     The latest time wins, null being oldest. On a tie a new review beats an archived one, and then
     the higher rating wins. That order is total, so repeats and arrival order change nothing.
     """
 
-    _PRECEDENCE = ("review_time", "is_new", "rating")
-
     def __init__(self, spark: SparkSession, path: str):
-        schema = "product_id string, user_id string, rating double, review_time bigint, is_new boolean"
-        self._table = BatchTable(spark, path, schema, self._latest)
+        precedence = ("review_time", "is_new", "rating")
+        self._winner = {name: F.max(F.struct(*precedence))[name] for name in precedence}
+        self._table = BatchTable(
+            spark,
+            path,
+            "product_id string, user_id string, rating double, review_time bigint, is_new boolean",
+            self._winner,
+        )
 
     def read(self) -> DataFrame:
         """The stored reviews."""
@@ -77,23 +82,20 @@ class LatestReviews:
 
     def upsert(self, batch: str, reviews: DataFrame, is_new: bool = True) -> bool:
         """Insert or update the pairs that ``reviews`` rates, unless the batch was taken before."""
-        return self._table.add(batch, self._latest(reviews.withColumn("is_new", F.lit(is_new))))
-
-    @classmethod
-    def _latest(cls, reviews: DataFrame) -> DataFrame:
-        winners = reviews.groupBy("product_id", "user_id").agg(
-            F.max(F.struct(*cls._PRECEDENCE)).alias("latest")
-        )
-        return winners.select(
-            "product_id", "user_id", "latest.rating", "latest.review_time", "latest.is_new"
+        latest = (
+            reviews.withColumn("is_new", F.lit(is_new))
+            .groupBy("product_id", "user_id")
+            .agg(*(value.alias(name) for name, value in self._winner.items()))
         )
+        return self._table.add(batch, latest)
 
 
 class ProductScores:
     """``product_id, max_norm_rating`` over a fixed archive and the review files added since.
 
     A new review shifts its user's mean, so scores can also fall or vanish, even those of products
-    that the new files do not mention.
+    that the new files do not mention. A busy user or product links nearly all others in two steps,
+    so scores are worked out from all reviews, and only the changes are written.
     """
 
     def __init__(self, path: str, archive: DataFrame):
@@ -108,7 +110,7 @@ class ProductScores:
             spark,
             f"{path}/scores",
             "product_id string, old_score double, new_score double, revision int",
-            self._latest_revision,
+            {name: F.max_by(name, "revision") for name in ("old_score", "new_score", "revision")},
         )
 
     def read(self) -> DataFrame:
@@ -116,32 +118,35 @@ class ProductScores:
         current = self._scores.read().where(F.col("new_score").isNotNull())
         return current.select("product_id", F.col("new_score").alias("max_norm_rating"))
 
-    def add_files(self, reviews: DataFrame) -> DataFrame:
-        """Take the reviews of every ``file_name`` that is not known yet, then ``refresh``."""
-        known = self._added.read().select("file_name").distinct()
-        self._added.add(len(self._added.batches()), reviews.join(known, "file_name", "left_anti"))
-        return self.refresh()
-
-    def refresh(self) -> DataFrame:
-        """Bring the stored scores up to date; return ``product_id, old_score, new_score``.
+    def last_changes(self) -> DataFrame:
+        """``product_id, old_score, new_score`` of the latest refresh that had something to do.
 
-        Only changes are written: an insert has a null old score, and a delete a null new one.
-        After a stop between taking files and storing scores, this finishes the work.
+        An inserted score has a null old score, and a deleted one a null new score.
         """
-        revision = len(self._added.batches())
-        if str(revision) not in self._scores.batches():
-            reviews = self._archive.unionByName(self._added.read().drop("file_name"))
-            changes = score_changes(self.read(), ratings.product_scores(ratings.center_ratings(reviews)))
-            self._scores.add(revision, changes.withColumn("revision", F.lit(revision)))
+        revision = max(map(int, self._scores.batches()), default=0)
         return self._scores.read().where(F.col("revision") == revision).drop("revision")
 
-    @staticmethod
-    def _latest_revision(changes: DataFrame) -> DataFrame:
-        return changes.groupBy("product_id").agg(
-            F.max_by("old_score", "revision").alias("old_score"),
-            F.max_by("new_score", "revision").alias("new_score"),
-            F.max("revision").alias("revision"),
-        )
+    def add_files(self, reviews: DataFrame) -> bool:
+        """Take the reviews of each ``file_name`` not yet known, and refresh; tell if any were."""
+        fresh = without_keys(reviews, self._added.read(), "file_name")
+        any_fresh = not fresh.isEmpty()
+        if any_fresh:
+            self._added.add(len(self._added.batches()), fresh)
+        self.refresh()
+        return any_fresh
+
+    def refresh(self) -> None:
+        """Insert, update and delete stored scores to match the reviews, if they are behind.
+
+        After a stop between taking files and storing their scores, this finishes the work.
+        """
+        revision = len(self._added.batches())
+        if str(revision) in self._scores.batches():
+            return
+        reviews = self._archive.unionByName(self._added.read().drop("file_name"))
+        scores = ratings.product_scores(ratings.center_ratings(reviews))
+        changes = score_changes(self.read(), scores)
+        self._scores.add(revision, changes.withColumn("revision", F.lit(revision)))
 
 
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ def sweep(
     rows = []
     for k, t, score in zip(ks, ts, scores):
         mean = score.silhouette if score.model.k == k else math.nan
-        rows.append((k, t, score.n_points, score.model.centers.tolist(), score.cost, mean))
+        rows.append((k, t, sum(score.sizes), score.model.centers.tolist(), score.cost, mean))
     return small_table(
         points.sparkSession,
         rows,

@@ -100,7 +100,7 @@ def intra_cluster_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_cluster_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point's separation: its estimated mean squared distance to the closest other cluster."""
+    """Every point's separation: its estimated mean squared distance to the next cluster."""
     return _sampled(spark, data_dir).select("point_id", "b")
 
 
@@ -143,7 +143,8 @@ def misplaced_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_sample_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampled silhouette at three sample sizes, three times each, beside the unsampled one."""
-    return silhouette.sample_size_sweep(map_clustering(spark, data_dir), [100, 1000, 10000], n_runs=3)
+    clustering = map_clustering(spark, data_dir)
+    return silhouette.sample_size_sweep(clustering, [100, 1000, 10000], n_runs=3)
 
 
 def euclidean_silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ scored AS (
 _CENTER_DISTANCES = f"""
 centers AS (SELECT cluster_no, {mean_vector("features", 2)} AS center FROM points GROUP BY ALL),
 measured AS (
-    SELECT *, {sqdist("features", "center", 2)} AS sqdist FROM points JOIN centers USING (cluster_no)
+    SELECT *, {sqdist("features", "center", 2)} AS sqdist
+    FROM points JOIN centers USING (cluster_no)
 )"""
 
 LABEL_CENSUS = f"""

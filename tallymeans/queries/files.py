@@ -24,7 +24,8 @@ _FORMATS = {
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all texts, read back from a folder of plain and gzip-compressed files."""
-    texts = read_table(spark, data_dir, "documents").withColumnRenamed("text", "line").dropna(subset="line")
+    documents = read_table(spark, data_dir, "documents")
+    texts = documents.where(F.col("text").isNotNull()).withColumnRenamed("text", "line")
     path = new_work_path(spark, "texts")
     compress = bucket(8, DEFAULT_SEED, "doc_id") == 0
     write_lines(texts.where(~compress), f"{path}/plain")
@@ -82,7 +83,8 @@ def rating_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustering_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering evaluation job on the files of labelled map positions."""
     paths = _job_paths(spark, data_dir, "clustered_lines")
-    return jobs.clustering_evaluation(spark, k=MAP_CLUSTERS, t=1000, width=MAP_WIDTH, **paths).result
+    output = jobs.clustering_evaluation(spark, k=MAP_CLUSTERS, t=1000, width=MAP_WIDTH, **paths)
+    return output.result
 
 
 def kmeans_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:

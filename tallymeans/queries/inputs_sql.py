@@ -76,7 +76,7 @@ checked_reviews AS (
 new_reviews AS (
     SELECT line_id, file_name, f[1] AS product_id, f[2] AS user_id,
            try_cast(f[3] AS DOUBLE) AS rating,
-           if(regexp_full_match(f[4], '[0-9]{{1,10}}'), try_cast(f[4] AS BIGINT), NULL) AS review_time
+           try_cast(regexp_extract(f[4], '^[0-9]{{1,10}}$') AS BIGINT) AS review_time
     FROM checked_reviews WHERE status = 'ok'
 )"""
 

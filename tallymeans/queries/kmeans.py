@@ -22,7 +22,7 @@ from tallymeans.sources.tables import read_table, small_table
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a model of 8 centres, and describe its clusters as the reloaded model sees them."""
+    """Fit and save a model of 8 centres, and describe its clusters with the reloaded model."""
     points = vectors(spark, data_dir)
     path = new_work_path(spark, "model")
     model = clustering.fit_and_save(points, VECTOR_WIDTH, k=8, max_iterations=20, path=path)
@@ -121,6 +121,5 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus in 2 to 12 topics, chosen by silhouette, with each topic's 10 typical words."""
-    docs = spread(corpus(spark, data_dir))
-    found = topics.find_topics(docs, range(2, 13), new_work_path(spark, "topics"))
+    found = topics.find_topics(spread(corpus(spark, data_dir)), range(2, 13))
     return topics.describe_topics(found, n_words=10)

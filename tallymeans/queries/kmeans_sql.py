@@ -71,7 +71,8 @@ _TRACE = " UNION ALL ".join(
     f"""
     SELECT {i} AS round_no, (SELECT coalesce(sum(sqdist), 0) FROM assigned_{i - 1}) AS cost,
            (SELECT count(*) FROM assigned_{i - 1}
-            {f"ANTI JOIN assigned_{i - 2} USING (point_id, cluster_no)" if i > 1 else ""}) AS n_moved,
+            {f"ANTI JOIN assigned_{i - 2} USING (point_id, cluster_no)" if i > 1 else ""}
+           ) AS n_moved,
            (SELECT sqrt(max({sqdist("p.center", "q.center", 8)}))
             FROM centers_{i} p JOIN centers_{i - 1} q USING (cluster_no)) AS shift"""
     for i in range(1, 21)
@@ -104,7 +105,8 @@ SELECT cluster_no, count(*) AS n_points, avg(s) AS silhouette FROM scored GROUP
 LABEL_MOVES = f"""
 WITH {MAP_POINTS},
 centers_0 AS (
-    SELECT 6 AS k, cluster_no, {mean_vector("features", 2)} AS center FROM points GROUP BY cluster_no
+    SELECT 6 AS k, cluster_no, {mean_vector("features", 2)} AS center
+    FROM points GROUP BY cluster_no
 ), {iterations(10, width=2)}
 SELECT p.cluster_no, q.cluster_no AS new_cluster_no, count(*) AS n_points
 FROM points p JOIN assigned_10 q USING (point_id) GROUP BY ALL

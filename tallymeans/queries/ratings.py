@@ -85,11 +85,12 @@ def ranking_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's scores, add the new review files, and list the scores that changed."""
     scores = ProductScores(new_work_path(spark, "product-scores"), reviews(spark, data_dir))
     scores.refresh()
-    return scores.add_files(_new_reviews(spark, data_dir, "file_name"))
+    scores.add_files(_new_reviews(spark, data_dir, "file_name"))
+    return scores.last_changes()
 
 
 def latest_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's latest rating of each product, after the new files are merged into the archive."""
+    """Each user's latest rating of each product, with the new files merged into the archive."""
     archive = reviews(spark, data_dir).withColumn("review_time", unix_seconds("reviewed_at"))
     latest = LatestReviews(spark, new_work_path(spark, "latest-reviews"))
     latest.upsert("archive", ratings.finite_reviews(archive), is_new=False)

@@ -96,7 +96,8 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salt_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random bucket for each document, which spreads even the busiest feed."""
-    return skew.salt_buckets(corpus(spark, data_dir).select("doc_id", "feed"), N_BUCKETS, ["doc_id"])
+    docs = corpus(spark, data_dir).select("doc_id", "feed")
+    return skew.salt_buckets(docs, N_BUCKETS, ["doc_id"])
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

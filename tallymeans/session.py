@@ -9,4 +9,5 @@ def session_builder(app_name: str = "tallymeans") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

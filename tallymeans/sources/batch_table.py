@@ -1,18 +1,22 @@
 """A stored table that takes each named batch exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Mapping
 from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymeans.sources.folders import Folder
 from tallymeans.sources.tables import small_table
 
 # A reader never has to merge more folders than this.
-MAX_UNMERGED_BATCHES = 32
+MAX_LIVE_FOLDERS = 32
+
+# The keys of recent batches are broadcast only while those batches' files are this small.
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 class _Commit(NamedTuple):
@@ -32,6 +36,11 @@ class _Commit(NamedTuple):
         return f"{self.folder}.{'whole' if self.whole else 'batch'}.{quote(self.batch, safe='')}"
 
 
+def summed(*columns: str) -> dict[str, Column]:
+    """A ``merge`` rule that adds up the named columns."""
+    return {name: F.sum(name) for name in columns}
+
+
 class BatchTable:
     """Parquet folders below ``path``, of which only those with a commit marker count.
 
@@ -39,22 +48,20 @@ class BatchTable:
     nothing, and a batch that is offered again is recognised by its name. There must be one
     writer at a time; readers need no coordination.
 
-    ``merge`` combines rows of the same key, and must give the same result however the rows are
-    bracketed, as sums and latest-wins rules do. Without it, batches are simply appended.
+    ``merge`` gives an aggregate for some columns, and the others are the key. The aggregates must
+    give the same result however the rows are bracketed, as sums and latest-wins rules do. Without
+    ``merge``, batches are simply appended.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        self, spark: SparkSession, path: str, schema: str, merge: Mapping[str, Column] | None = None
     ):
         self._spark = spark
         self._root = Folder(spark, path)
         self._markers = self._root / "_commits"
-        self._schema = schema
-        self._merge = merge
+        self._schema = StructType.fromDDL(schema)
+        self._merge = merge or {}
+        self._keys = [name for name in self._schema.names if name not in self._merge]
 
     def batches(self) -> list[str]:
         """The names of the batches taken so far, oldest first."""
@@ -63,8 +70,18 @@ class BatchTable:
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame that is returned."""
         live = _live(self._commits())
-        rows = self._scan(live)
-        return self._merge(rows) if self._merge and len(live) > 1 else rows
+        if not self._merge or len(live) < 2:
+            return self._scan(live)
+        base_bytes, recent_bytes = self._weigh(live)
+        if recent_bytes > MAX_BROADCAST_BYTES or base_bytes < 4 * recent_bytes:
+            return self._merged(self._scan(live))
+
+        # Only the rows that small batches touch are merged; the others are never shuffled.
+        base, recent = self._scan(live[:1]), self._scan(live[1:])
+        touched = F.broadcast(recent.select(*self._keys))
+        same_key = [base[key].eqNullSafe(touched[key]) for key in self._keys]
+        changed = self._merged(base.join(touched, same_key, "left_semi").unionByName(recent))
+        return base.join(touched, same_key, "left_anti").unionByName(changed)
 
     def add(self, batch: str | int, rows: DataFrame) -> bool:
         """Merge in a batch of one row per key, unless it was taken before; tell if it was new.
@@ -75,15 +92,15 @@ class BatchTable:
         commits = self._commits()
         if any(commit.batch == str(batch) for commit in commits):
             return False
-        rows, live = self._conform(rows), _live(commits)
-        rewrite = self._merge is not None and self._is_due_for_rewrite(live)
+        live = _live(commits)
+        rewrite = self._is_due_for_rewrite(live)
         if rewrite:
-            rows = self._merge(self._scan(live).unionByName(rows))
+            rows = self._merged(self._scan(live).unionByName(rows.to(self._schema)))
         self._write(len(commits), batch, rows, whole=rewrite)
         return True
 
     def replace(self, batch: str | int, rows: DataFrame) -> bool:
-        """Make ``rows`` the whole table, unless the batch was taken before."""
+        """Make ``rows`` the whole table, unless the batch was taken before; tell if it was new."""
         taken = self.batches()
         if str(batch) in taken:
             return False
@@ -99,24 +116,30 @@ class BatchTable:
     def _commits(self) -> list[_Commit]:
         return [_Commit.from_name(name) for name in self._markers.notes()]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*StructType.fromDDL(self._schema).names)
-
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
-            return small_table(self._spark, [], self._schema)
+            return small_table(self._spark, [], self._schema.toDDL())
         paths = [(self._root / commit.folder).path for commit in commits]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        aggregates = [aggregate.alias(name) for name, aggregate in self._merge.items()]
+        return rows.groupBy(*self._keys).agg(*aggregates).select(*self._schema.names)
+
+    def _weigh(self, live: list[_Commit]) -> tuple[int, int]:
+        """The bytes of the oldest live folder, and of all later ones together."""
+        base, *recent = [(self._root / commit.folder).n_bytes() for commit in live]
+        return base, sum(recent)
+
     def _is_due_for_rewrite(self, live: list[_Commit]) -> bool:
-        if len(live) < 2:
+        if not self._merge or len(live) < 2:
             return False
-        base, *unmerged = [(self._root / commit.folder).n_bytes() for commit in live]
-        return sum(unmerged) >= base or len(unmerged) >= MAX_UNMERGED_BATCHES
+        base_bytes, recent_bytes = self._weigh(live)
+        return recent_bytes >= base_bytes or len(live) >= MAX_LIVE_FOLDERS
 
     def _write(self, commit_no: int, batch: str | int, rows: DataFrame, whole: bool) -> None:
         commit = _Commit(f"{commit_no:010d}-{uuid.uuid4().hex[:8]}", whole, str(batch))
-        rows.to(StructType.fromDDL(self._schema)).write.parquet((self._root / commit.folder).path)
+        rows.to(self._schema).write.parquet((self._root / commit.folder).path)
         self._markers.write_note(commit.name)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymeans.sources.records import OK
+from tallymeans.sources.tables import write_table
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -29,30 +30,13 @@ class StoredRecords:
         return self.rows.where(F.col("outcome") == QUARANTINE).drop("outcome")
 
 
-def with_outcome(checked: DataFrame, strict: bool = False) -> DataFrame:
-    """Route rows by their ``status``, keeping the raw ``line`` only for the refused ones.
-
-    With ``strict``, the first refused row fails the job with a message that shows it.
-    """
-    is_ok = F.col("status") == OK
-    refusal = F.raise_error(F.concat(F.lit("rejected record: "), F.to_json(F.struct("*"))))
-    routed = checked.withColumn(
-        "outcome", F.when(is_ok, ACCEPTED).otherwise(refusal if strict else QUARANTINE)
-    )
-    if "line" in checked.columns:
-        routed = routed.withColumn("line", F.when(~is_ok, F.col("line")))
-    return routed
-
-
 def store_records(checked: DataFrame, path: str, strict: bool = False) -> StoredRecords:
     """Write the typed table and the quarantine below a new ``path``.
 
     One write makes both, so the input is read and parsed once, and the two are committed
     together: a strict run that fails leaves neither.
     """
-    routed = with_outcome(checked, strict)
-    routed.write.partitionBy("outcome").parquet(path)
-    return StoredRecords(checked.sparkSession.read.schema(routed.schema).parquet(path))
+    return StoredRecords(write_table(_with_outcome(checked, strict), path, partition_by="outcome"))
 
 
 def audit_files(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -71,3 +55,18 @@ def audit_files(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Da
         F.min(F.when(F.col("is_bad"), F.col("first_id"))).alias("first_bad_id"),
         F.sum(F.col("n_copies") - 1).alias("n_repeated"),
     )
+
+
+def _with_outcome(checked: DataFrame, strict: bool = False) -> DataFrame:
+    """Route rows by their ``status``, keeping the raw ``line`` only for the refused ones.
+
+    With ``strict``, the first refused row fails the job with a message that shows it.
+    """
+    is_ok = F.col("status") == OK
+    refusal = F.raise_error(F.concat(F.lit("rejected record: "), F.to_json(F.struct("*"))))
+    routed = checked.withColumn(
+        "outcome", F.when(is_ok, ACCEPTED).otherwise(refusal if strict else QUARANTINE)
+    )
+    if "line" in checked.columns:
+        routed = routed.withColumn("line", F.when(~is_ok, F.col("line")))
+    return routed

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_positive
 from tallymeans.functions.rows import place_in_partition
+from tallymeans.sources.tables import write_table
 
 
 def spread(rows: DataFrame, n_partitions: int | None = None) -> DataFrame:
@@ -49,6 +50,4 @@ def write_shards(rows: DataFrame, n_shards: int, path: str) -> DataFrame:
     Every task writes its own share of every shard. So there is no shuffle, no shard passes
     through a single task, and hot keys and repeated rows are spread like any others.
     """
-    dealt = rows.withColumn("shard_no", deal(n_shards))
-    dealt.write.partitionBy("shard_no").parquet(path)
-    return rows.sparkSession.read.schema(dealt.schema).parquet(path)
+    return write_table(rows.withColumn("shard_no", deal(n_shards)), path, partition_by="shard_no")

@@ -11,7 +11,7 @@ from tallymeans.operators import sampling
 from tallymeans.operators.clusters import Clustering, largest_per_cluster, usable_points
 from tallymeans.operators.kmeans import PointSet, KMeansModel
 from tallymeans.operators.ranking import top_per_group
-from tallymeans.sources.batch_table import BatchTable
+from tallymeans.sources.batch_table import BatchTable, summed
 from tallymeans.sources.shards import cached
 from tallymeans.sources.tables import collect_small, small_table
 from tallymeans.streaming.job import StreamJob
@@ -36,7 +36,7 @@ class DriftMonitor(StreamJob):
             spark,
             f"{path}/days",
             "loaded_on date, cluster_no int, n_points bigint, cost double",
-            self._merge_days,
+            summed("n_points", "cost"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,12 +58,6 @@ class DriftMonitor(StreamJob):
         """Every usable point so far, once, with its label."""
         return self._points.read()
 
-    @staticmethod
-    def _merge_days(days: DataFrame) -> DataFrame:
-        return days.groupBy("loaded_on", "cluster_no").agg(
-            F.sum("n_points").alias("n_points"), F.sum("cost").alias("cost")
-        )
-
 
 class OnlineKMeans(StreamJob):
     """``cluster_no, center, n_points``: centres that learn from each batch without refitting.
@@ -125,11 +119,13 @@ class StratifiedReservoir(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         points = Clustering.of(stream, self._width, self._k).points
-        return sampling.with_priority(points.select("cluster_no", "point_id", "features"), self._seed)
+        ranked = sampling.with_priority(points, self._seed)
+        return ranked.select("cluster_no", "point_id", "features", "priority")
 
     def take(self, batch: DataFrame, batch_no: int) -> None:
         newcomers = largest_per_cluster(batch, "priority", self._t)
-        both = self._sample.read().unionByName(newcomers.withColumnRenamed("cluster_size", "n_seen"))
+        newcomers = newcomers.withColumnRenamed("cluster_size", "n_seen")
+        both = self._sample.read().unionByName(newcomers)
         # Each side repeats its count on all its rows, so only its first row adds to the new count.
         n_seen = F.sum(F.when(F.col("rank_no") == 1, F.col("n_seen")))
         counted = both.withColumn("n_seen", n_seen.over(Window.partitionBy("cluster_no")))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tallymeans.functions.times import day_of
 from tallymeans.operators import ratings
 from tallymeans.sources import records
-from tallymeans.sources.batch_table import BatchTable
+from tallymeans.sources.batch_table import BatchTable, summed
 from tallymeans.sources.shards import cached
 from tallymeans.streaming.job import StreamJob
 
 
 class ReviewIngest(StreamJob):
-    """Loads ``line_id, file_name, line``: each line once, into the typed table or the quarantine."""
+    """Loads ``line_id, file_name, line``, each line once, into a typed table or a quarantine."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -52,7 +52,7 @@ class UserMeans(StreamJob):
             spark,
             f"{path}/users",
             "user_id string, n_reviews bigint, rating_sum double",
-            lambda totals: totals.groupBy("user_id").agg(*_merged_totals()),
+            summed("n_reviews", "rating_sum"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -79,7 +79,15 @@ class TopProducts(StreamJob):
             spark, f"{path}/reviews", "product_id string, user_id string, rating double"
         )
         self._users = BatchTable(
-            spark, f"{path}/users", ratings.USER_TOTALS_SCHEMA, ratings.merge_user_totals
+            spark,
+            f"{path}/users",
+            "user_id string, n_reviews bigint, rating_sum double, "
+            "best_rating double, best_product bigint",
+            {
+                **summed("n_reviews", "rating_sum"),
+                "best_rating": F.max("best_rating"),
+                "best_product": F.max_by("best_product", "best_rating"),
+            },
         )
         self._top = BatchTable(
             spark, f"{path}/top", "rank_no int, product_id string, max_norm_rating double"
@@ -113,7 +121,7 @@ class DailyRatings(StreamJob):
             spark,
             f"{path}/days",
             "reviewed_on date, product_id string, n_reviews bigint, rating_sum double",
-            lambda totals: totals.groupBy("reviewed_on", "product_id").agg(*_merged_totals()),
+            summed("n_reviews", "rating_sum"),
         )
         self._set_aside = BatchTable(
             spark,
@@ -144,10 +152,6 @@ def _totals() -> list[Column]:
     return [F.count("*").alias("n_reviews"), F.sum("rating").alias("rating_sum")]
 
 
-def _merged_totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("n_reviews", "rating_sum")]
-
-
 def _with_mean(totals: DataFrame) -> DataFrame:
     mean = F.col("rating_sum") / F.col("n_reviews")
     return totals.withColumn("mean_rating", mean).drop("rating_sum")

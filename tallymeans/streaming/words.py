@@ -1,10 +1,9 @@
 """Word counts over arriving documents."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymeans.operators.words import word_and_document_counts
-from tallymeans.sources.batch_table import BatchTable
+from tallymeans.sources.batch_table import BatchTable, summed
 from tallymeans.streaming.job import StreamJob
 
 
@@ -14,7 +13,7 @@ class WordCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "word string, n bigint, n_docs bigint"
-        self._counts = BatchTable(spark, f"{path}/counts", schema, _merge_counts)
+        self._counts = BatchTable(spark, f"{path}/counts", schema, summed("n", "n_docs"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("line")
@@ -24,7 +23,3 @@ class WordCounts(StreamJob):
 
     def read(self) -> DataFrame:
         return self._counts.read()
-
-
-def _merge_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))

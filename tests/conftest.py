@@ -1,9 +1,12 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from tallymeans.operators import skew
 from tallymeans.session import session_builder
+from tallymeans.sources.tables import small_table
 from tests import made_up_tables
 
 
@@ -52,3 +55,30 @@ def filled_dir(request):
 def any_dir(request):
     """Each of the folders."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def table(spark):
+    """Makes a DataFrame from rows and a schema."""
+    return partial(small_table, spark)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of one test."""
+    originals = {}
+
+    def change(name: str, value: str) -> None:
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def small_keys_are_hot(monkeypatch):
+    """Lets a key of 30 rows take the route that is meant for millions."""
+    monkeypatch.setattr(skew, "SAMPLE_RATE", 1.0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 30)

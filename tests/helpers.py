@@ -36,6 +36,12 @@ def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
     assert_same_rows(frame.collect(), result.fetchall())
 
 
+def columns_of(frame, *names: str) -> list[np.ndarray]:
+    """The named columns as arrays, with rows in order of ``point_id``."""
+    rows = frame.orderBy("point_id").select(*names).collect()
+    return [np.array([row[name] for row in rows]) for name in names]
+
+
 def plan_of(frame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

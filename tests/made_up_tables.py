@@ -150,7 +150,8 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     vectors = [near(4 * rng.randint(0, 5), 8) for _ in range(150)]
     wide = [(near(label / 4, 64), label) for label in [*range(9)] * 5 + [0] * 30 + [9]]
-    wide += [(near(0, 64), None), (near(0, 64), 12), *((vector, 1) for vector in spoilt_vectors(64))]
+    wide += [(near(0, 64), None), (near(0, 64), 12)]
+    wide += [(vector, 1) for vector in spoilt_vectors(64)]
     texts = ["a b\r\nc\rd\n\ne\n", "\n", "ends with\r", "  \r\r\n", *LINES]
     return {
         **empty_tables(),
