@@ -1,34 +1,59 @@
-"""The command line: run one of the four jobs on text files and print its report."""
+"""Run a whole job on text files and print its report, or a named query on a folder of tables."""
 
 import argparse
+import inspect
+import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from tallymeans.functions.draws import DEFAULT_SEED
 from tallymeans.plans import jobs
+from tallymeans.queries.catalog import named_queries
 from tallymeans.session import session_builder
 from tallymeans.sources.folders import new_work_path
 from tallymeans.sources.text import read_lines
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = vars(_parser().parse_args(argv))
-    job = arguments.pop("job")
+    """Run the command that the arguments name."""
+    parser = argparse.ArgumentParser(prog="tallymeans", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _add_job_commands(commands)
+    _add_query_commands(commands)
+    arguments = vars(parser.parse_args(argv))
+    arguments.pop("run")(**arguments)
+
+
+def _run_job(job: Callable[..., jobs.JobOutput], output_path: str | None, **arguments) -> None:
     spark = session_builder().getOrCreate()
-    arguments["output_path"] = arguments["output_path"] or new_work_path(spark, job.__name__)
-    output = job(spark, **arguments)
-    for row in read_lines(spark, output.report_path).collect():
+    output = job(spark, output_path=output_path or new_work_path(spark, "job"), **arguments)
+    for row in read_lines(spark, output.report_path).toLocalIterator():
         print(row.line)
+    if output.rejected is not None and (n_rejected := output.rejected.count()):
+        hint = f"see {output_path}/records" if output_path else "pass --output to keep them"
+        print(f"warning: lines set aside: {n_rejected}; {hint}", file=sys.stderr)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallymeans", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="job")
+def _run_query(name: str, data_dir: str, output_path: str | None, **options) -> None:
+    query = named_queries()[name]
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        sys.exit(f"{name} has no option {', '.join(sorted(unknown))}")
+    result = query(session_builder().getOrCreate(), data_dir, **options)
+    if output_path:
+        result.write.parquet(output_path)
+    else:
+        result.show(truncate=100)
 
+
+def _list_queries() -> None:
+    for name, query in named_queries().items():
+        print(f"{name}: {_summary(query)}")
+
+
+def _add_job_commands(commands) -> None:
     def command(name: str, job: Callable[..., jobs.JobOutput]) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0].replace("``", "")
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(job=job)
+        sub = commands.add_parser(name, help=_summary(job), description=_summary(job))
+        sub.set_defaults(run=partial(_run_job, job))
         sub.add_argument(
             "--output",
             dest="output_path",
@@ -72,7 +97,30 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (evaluation, sweep):
         sub.add_argument("--width", type=_at_least(1), help="coordinates per point")
         sub.add_argument("--seed", type=_at_least(0), default=DEFAULT_SEED, help="for all draws")
-    return parser
+
+
+def _add_query_commands(commands) -> None:
+    commands.add_parser("queries", help="List the named queries.").set_defaults(run=_list_queries)
+
+    query = commands.add_parser("query", help="Run a named query.")
+    query.set_defaults(run=_run_query)
+    query.add_argument("name", choices=named_queries(), metavar="name", help="see 'queries'")
+    query.add_argument("data_dir", help="the folder that holds the tables")
+    query.add_argument(
+        "--output", dest="output_path", help="a new folder for all rows; else the first are shown"
+    )
+    query.add_argument(
+        "--path",
+        default=argparse.SUPPRESS,
+        help="where the query stores its tables; name it again to resume or update",
+    )
+    query.add_argument(
+        "--strict", action="store_true", default=argparse.SUPPRESS, help="fail on any bad record"
+    )
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("``", "")
 
 
 def _at_least(least: int) -> Callable[[str], int]:

@@ -18,11 +18,11 @@ from tallymeans.sources.tables import small_table
 MAX_SUMMARY_VALUES = 2**22
 
 
-def require_small_summary(n_centers: int, width: int) -> None:
-    """Raise ``ValueError`` if that many centres are too large to hand to every task."""
-    if n_centers * width > MAX_SUMMARY_VALUES:
+def require_small_summary(n_vectors: int, width: int) -> None:
+    """Raise ``ValueError`` if that many vectors are too large to hand to every task."""
+    if n_vectors * width > MAX_SUMMARY_VALUES:
         raise ValueError(
-            f"{n_centers} centres of width {width} exceed {MAX_SUMMARY_VALUES} values in all"
+            f"{n_vectors} vectors of width {width} exceed {MAX_SUMMARY_VALUES} values in all"
         )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_non_negative
-from tallymeans.sources.folders import checkpoint
+from tallymeans.sources.reuse import checkpoint
 from tallymeans.sources.tables import small_table
 
 Order = Sequence[Column | str]

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_positive
 from tallymeans.operators.skew import SaltedKey
-from tallymeans.sources.folders import checkpoint
-from tallymeans.sources.shards import cached
+from tallymeans.sources.reuse import cached, checkpoint
 
 # Lineage is cut this often, which bounds both plan depth and the work lost with an executor.
 CHECKPOINT_INTERVAL = 2

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymeans.functions.draws import DEFAULT_SEED
 from tallymeans.operators import kmeans
-from tallymeans.sources.folders import checkpoint
+from tallymeans.sources.reuse import checkpoint
 
 # Habits that differ only beyond this many decimals differ by rounding noise.
 _DECIMALS = 12

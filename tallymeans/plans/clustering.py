@@ -3,6 +3,7 @@
 They take usable points with ``point_id`` and ``features``, and write below new paths.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,8 +18,9 @@ from tallymeans.operators import kmeans, silhouette
 from tallymeans.operators.clusters import Clustering, for_cluster
 from tallymeans.operators.kmeans import PointSet, KMeansModel
 from tallymeans.sources import records
-from tallymeans.sources.folders import checkpoint
+from tallymeans.sources.folders import Folder
 from tallymeans.sources.ingest import StoredRecords, store_records
+from tallymeans.sources.reuse import checkpoint
 from tallymeans.sources.tables import small_table, write_table
 from tallymeans.sources.text import read_lines, write_lines
 
@@ -82,6 +84,51 @@ def fit_on_sample(
     return model.describe(points, n_sampled=sampled)
 
 
+def refine_and_save(
+    points: DataFrame, start: KMeansModel, iterations: int, path: str
+) -> KMeansModel:
+    """Run ``iterations`` from given centres and write the final ones as a table below ``path``.
+
+    Given the path of a run that was stopped, it goes on from the last finished iteration.
+    """
+    folder, name = Folder(points.sparkSession, path), f"centers-{iterations}"
+    with PointSet(points, start.width) as cached:
+        model = kmeans.refine_resumably(cached, start, iterations, folder / "progress")
+    if name not in folder.names():
+        draft = folder.new_child(".draft")
+        model.save(points.sparkSession, draft.path)
+        draft.move_to(folder / name)
+    return model
+
+
+def sweep(
+    points: DataFrame,
+    width: int,
+    ks: Sequence[int],
+    max_iterations: int,
+    sample_size: int,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """``k, t, n_points, centers, cost, silhouette`` for usable points, all k in the same passes.
+
+    Each clustering is scored against about ``sample_size`` points, ``t`` from each cluster. If
+    there are fewer than k distinct points, a cluster is empty and the score is NaN.
+    """
+    ts = [sample_size // k for k in ks]
+    with kmeans.PointSet(points, width) as cached:
+        scores = kmeans.score_models(cached, kmeans.fit(cached, ks, max_iterations, seed), ts, seed)
+    rows = []
+    for k, t, score in zip(ks, ts, scores):
+        mean = score.silhouette if score.model.k == k else math.nan
+        rows.append((k, t, sum(score.sizes), score.model.centers.tolist(), score.cost, mean))
+    return small_table(
+        points.sparkSession,
+        rows,
+        "k int, t int, n_points bigint, centers array<array<double>>, "
+        "cost double, silhouette double",
+    )
+
+
 def compare_starts(
     points: DataFrame, starts: Sequence[KMeansModel], iterations: int
 ) -> list[kmeans.ModelScore]:

@@ -80,14 +80,20 @@ class LatestReviews:
         """The stored reviews."""
         return self._table.read()
 
-    def upsert(self, batch: str, reviews: DataFrame, is_new: bool = True) -> bool:
-        """Insert or update the pairs that ``reviews`` rates, unless the batch was taken before."""
-        latest = (
+    def load_archive(self, reviews: DataFrame) -> None:
+        """Store the latest archived review of every pair, unless that was done before."""
+        self._table.add("archive", self._latest(reviews, is_new=False))
+
+    def upsert(self, reviews: DataFrame) -> None:
+        """Insert or update the pairs that the new reviews rate."""
+        self._table.add(len(self._table.batches()), self._latest(reviews, is_new=True))
+
+    def _latest(self, reviews: DataFrame, is_new: bool) -> DataFrame:
+        return (
             reviews.withColumn("is_new", F.lit(is_new))
             .groupBy("product_id", "user_id")
             .agg(*(value.alias(name) for name, value in self._winner.items()))
         )
-        return self._table.add(batch, latest)
 
 
 class ProductScores:

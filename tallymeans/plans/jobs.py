@@ -10,7 +10,6 @@ Each checks its arguments first and writes below a new ``output_path``:
 ``n_partitions`` is the least number of partitions that the input is read into.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,14 +18,15 @@ from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_non_negative, require_positive
 from tallymeans.functions.draws import DEFAULT_SEED
-from tallymeans.operators import kmeans, ratings, silhouette, words
+from tallymeans.operators import ratings, silhouette, words
 from tallymeans.operators.clusters import Clustering
+from tallymeans.plans import clustering
 from tallymeans.sources import records
 from tallymeans.sources.folders import Folder
 from tallymeans.sources.ingest import store_records
 from tallymeans.sources.reports import report_lines
 from tallymeans.sources.shards import spread
-from tallymeans.sources.tables import small_table, write_table
+from tallymeans.sources.tables import write_table
 from tallymeans.sources.text import read_lines, write_lines
 
 # The report formats. Readers match these labels and their spacing exactly.
@@ -48,10 +48,11 @@ SWEEP_REPORT = (
 
 @dataclass(frozen=True)
 class JobOutput:
-    """A job's stored result, and the folder that holds its report."""
+    """A job's stored result, the folder of its report, and the lines that it refused."""
 
     result: DataFrame
     report_path: str
+    rejected: DataFrame | None
 
 
 def word_statistics(
@@ -77,9 +78,9 @@ def rating_ranking(
     require_non_negative(n_products=n_products)
     _require_paths(spark, input_path, output_path)
     parsed = records.parse_reviews(spread(read_lines(spark, input_path), n_partitions))
-    reviews = store_records(parsed.drop("review_time"), f"{output_path}/records", strict).accepted
-    top = ratings.top_products(reviews, n_products).drop("user_id", "user_reviews")
-    return _publish(top, [RANKING_LINE], output_path)
+    stored = store_records(parsed.drop("review_time"), f"{output_path}/records", strict)
+    top = ratings.top_products(stored.accepted, n_products).drop("user_id", "user_reviews")
+    return _publish(top, [RANKING_LINE], output_path, stored.rejected)
 
 
 def clustering_evaluation(
@@ -113,7 +114,7 @@ def clustering_evaluation(
         "approx_silhouette",
         "sample_silhouette",
     )
-    return _publish(result, EVALUATION_REPORT, output_path)
+    return _publish(result, EVALUATION_REPORT, output_path, stored.rejected)
 
 
 def kmeans_sweep(
@@ -142,39 +143,10 @@ def kmeans_sweep(
     if width is None:
         width = records.usual_width(lines, " ", extra_fields=int(drop_last))
     parsed = records.parse_points(spread(lines, n_partitions), width, drop_last)
-    points = store_records(parsed, f"{output_path}/records", strict).accepted
+    stored = store_records(parsed, f"{output_path}/records", strict)
     ks = range(first_k, first_k + n_ks)
-    return _publish(
-        sweep(points, width, ks, max_iterations, sample_size, seed), SWEEP_REPORT, output_path
-    )
-
-
-def sweep(
-    points: DataFrame,
-    width: int,
-    ks: Sequence[int],
-    max_iterations: int,
-    sample_size: int,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """``k, t, n_points, centers, cost, silhouette`` for usable points, all k in the same passes.
-
-    Each clustering is scored against about ``sample_size`` points, ``t`` from each cluster. If
-    there are fewer than k distinct points, a cluster is empty and the score is NaN.
-    """
-    ts = [sample_size // k for k in ks]
-    with kmeans.PointSet(points, width) as cached:
-        scores = kmeans.score_models(cached, kmeans.fit(cached, ks, max_iterations, seed), ts, seed)
-    rows = []
-    for k, t, score in zip(ks, ts, scores):
-        mean = score.silhouette if score.model.k == k else math.nan
-        rows.append((k, t, sum(score.sizes), score.model.centers.tolist(), score.cost, mean))
-    return small_table(
-        points.sparkSession,
-        rows,
-        "k int, t int, n_points bigint, centers array<array<double>>, "
-        "cost double, silhouette double",
-    )
+    result = clustering.sweep(stored.accepted, width, ks, max_iterations, sample_size, seed)
+    return _publish(result, SWEEP_REPORT, output_path, stored.rejected)
 
 
 def _require_paths(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -184,7 +156,9 @@ def _require_paths(spark: SparkSession, input_path: str, output_path: str) -> No
         raise FileExistsError(f"{output_path} is in use; give each run its own output path")
 
 
-def _publish(result: DataFrame, templates: Sequence[str], output_path: str) -> JobOutput:
+def _publish(
+    result: DataFrame, templates: Sequence[str], output_path: str, rejected: DataFrame | None = None
+) -> JobOutput:
     """Store a result and its report, which is one file ordered by the result's first column.
 
     A job's arguments bound the rows of its result, so one task can write them.
@@ -192,4 +166,4 @@ def _publish(result: DataFrame, templates: Sequence[str], output_path: str) -> J
     stored = write_table(result, f"{output_path}/result")
     in_order = stored.coalesce(1).sortWithinPartitions(stored.columns[0])
     write_lines(report_lines(in_order, *templates), f"{output_path}/report")
-    return JobOutput(stored, f"{output_path}/report")
+    return JobOutput(stored, f"{output_path}/report", rejected)

@@ -1,6 +1,8 @@
 """Named queries: operators and jobs bound to the standard tables, with their usual parameters.
 
-Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Whatever it stores
-goes to a new folder below ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results
-in plain SQL for DuckDB, as an independent check.
+Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. One that stores
+tables takes a ``path`` for them, by default a new folder below ``spark.checkpoint.dir``. An
+incremental, resumable or streaming query that is given the same path again goes on from there.
+
+The ``*_sql`` modules state the same results in plain SQL for DuckDB, as an independent check.
 """

@@ -13,14 +13,14 @@ from tallymeans.queries.inputs import (
     embedding_classes,
     map_clustering,
 )
-from tallymeans.sources.folders import checkpoint
+from tallymeans.sources.reuse import checkpoint
 from tallymeans.sources.tables import read_table
 
 
-def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_sizes(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Rows and usable points per observed label, stray labels included."""
     rows = read_table(spark, data_dir, "clustered_points")
-    return clusters.label_census(rows, MAP_WIDTH, MAP_CLUSTERS)
+    return clusters.label_census(rows, MAP_WIDTH, MAP_CLUSTERS, strict)
 
 
 def cluster_sizes_dense(spark: SparkSession, data_dir: str) -> DataFrame:

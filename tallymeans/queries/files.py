@@ -22,32 +22,39 @@ _FORMATS = {
 }
 
 
-def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_text_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The lines of all texts, read back from a folder of plain and gzip-compressed files."""
     documents = read_table(spark, data_dir, "documents")
     texts = documents.where(F.col("text").isNotNull()).withColumnRenamed("text", "line")
-    path = new_work_path(spark, "texts")
+    path = path or new_work_path(spark, "texts")
     compress = bucket(8, DEFAULT_SEED, "doc_id") == 0
     write_lines(texts.where(~compress), f"{path}/plain")
     write_lines(texts.where(compress), f"{path}/compressed", compression="gzip")
     return read_lines(spark, path).select("line")
 
 
-def scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_reviews(
+    spark: SparkSession, data_dir: str, path: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load review lines into a typed table and a quarantine; give each line's outcome."""
-    loaded = _load(spark, data_dir, "review_lines")
+    loaded = _load(spark, data_dir, "review_lines", path, strict)
     return loaded.select("line_id", "status", "product_id", "user_id", "rating")
 
 
-def scan_labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_labeled_points(
+    spark: SparkSession, data_dir: str, path: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load labelled map positions into a typed table and a quarantine; give each line's outcome."""
-    loaded = _load(spark, data_dir, "clustered_lines")
+    loaded = _load(spark, data_dir, "clustered_lines", path, strict)
     return loaded.select("point_id", "status", "features", "cluster_no")
 
 
-def scan_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_points(
+    spark: SparkSession, data_dir: str, path: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load tagged vectors into a typed table and a quarantine; give each line's outcome."""
-    return _load(spark, data_dir, "vector_lines").select("point_id", "status", "features")
+    loaded = _load(spark, data_dir, "vector_lines", path, strict)
+    return loaded.select("point_id", "status", "features")
 
 
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +68,11 @@ def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
-def rebalance_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebalance_reviews(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The review archive, rewritten as 8 shards of near-equal size."""
+    path = path or new_work_path(spark, "review-shards")
     archive = read_table(spark, data_dir, "product_reviews")
-    shards = write_shards(archive, 8, new_work_path(spark, "review-shards"))
+    shards = write_shards(archive, 8, path)
     return shards.select("product_id", "user_id", "rating", "shard_no")
 
 
@@ -101,9 +109,11 @@ def kmeans_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ).result
 
 
-def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _load(
+    spark: SparkSession, data_dir: str, table: str, path: str | None, strict: bool
+) -> DataFrame:
     parsed = _FORMATS[table](read_table(spark, data_dir, table))
-    return store_records(parsed, new_work_path(spark, table)).rows
+    return store_records(parsed, path or new_work_path(spark, table), strict).rows
 
 
 def _job_paths(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymeans.functions.numbers import without_noise
 from tallymeans.operators import kmeans, topics
-from tallymeans.plans import clustering, jobs
+from tallymeans.plans import clustering
 from tallymeans.queries.inputs import (
     EMBEDDING_CLASSES,
     EMBEDDING_WIDTH,
@@ -16,22 +16,22 @@ from tallymeans.queries.inputs import (
     start_centers,
     vectors,
 )
-from tallymeans.sources.folders import Folder, new_work_path
+from tallymeans.sources.folders import new_work_path
 from tallymeans.sources.shards import spread
 from tallymeans.sources.tables import read_table, small_table
 
 
-def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_fit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit and save a model of 8 centres, and describe its clusters with the reloaded model."""
     points = vectors(spark, data_dir)
-    path = new_work_path(spark, "model")
+    path = path or new_work_path(spark, "model")
     model = clustering.fit_and_save(points, VECTOR_WIDTH, k=8, max_iterations=20, path=path)
     return model.describe(points)
 
 
-def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_restarts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit 8 centres from 5 random starts, and save the model of least cost."""
-    path = new_work_path(spark, "model")
+    path = path or new_work_path(spark, "model")
     return clustering.fit_with_restarts(
         vectors(spark, data_dir), VECTOR_WIDTH, k=8, n_runs=5, max_iterations=10, path=path
     )
@@ -44,14 +44,11 @@ def kmeans_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kmeans_from_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_from_centers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Run 10 resumable iterations from the 10 given centres, and store the final ones."""
-    points = vectors(spark, data_dir)
-    work = Folder(spark, new_work_path(spark, "refinement"))
-    with kmeans.PointSet(points, VECTOR_WIDTH) as cached:
-        start = start_centers(spark, data_dir)[10]
-        model = kmeans.refine_resumably(cached, start, iterations=10, progress=work / "progress")
-    model.save(spark, (work / "model").path)
+    path = path or new_work_path(spark, "refinement")
+    points, start = vectors(spark, data_dir), start_centers(spark, data_dir)[10]
+    model = clustering.refine_and_save(points, start, iterations=10, path=path)
     return model.describe(points)
 
 
@@ -64,19 +61,19 @@ def kmeans_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("max_shift", without_noise(F.col("max_shift")))
 
 
-def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_assign(
+    spark: SparkSession, data_dir: str, path: str | None = None, strict: bool = False
+) -> DataFrame:
     """Label and store every vector with the nearest of the 10 given centres; null if unusable."""
-    stored = clustering.label_and_store(
-        read_table(spark, data_dir, "vector_points"),
-        start_centers(spark, data_dir)[10],
-        new_work_path(spark, "labeled-points"),
-    )
+    path = path or new_work_path(spark, "labeled-points")
+    rows = read_table(spark, data_dir, "vector_points")
+    stored = clustering.label_and_store(rows, start_centers(spark, data_dir)[10], path, strict)
     return stored.rows.select("point_id", "cluster_no", "sqdist")
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the typed vectors for k from 6 to 9, and give each clustering's sampled silhouette."""
-    return jobs.sweep(
+    return clustering.sweep(
         vectors(spark, data_dir), VECTOR_WIDTH, range(6, 10), max_iterations=20, sample_size=6000
     )
 
@@ -89,26 +86,28 @@ def kmeans_sweep_from_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.score_table(spark, scores)
 
 
-def best_k_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_k_clustering(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Refine every given set of centres, and label the points by the one of best silhouette."""
+    path = path or new_work_path(spark, "best-k")
     points = vectors(spark, data_dir)
     starts = list(start_centers(spark, data_dir).values())
-    winner = clustering.choose_k(points, starts, iterations=3, path=new_work_path(spark, "best-k"))
+    winner = clustering.choose_k(points, starts, iterations=3, path=path)
     return winner.assign(points).select("point_id", F.lit(winner.k).alias("k"), "cluster_no")
 
 
-def cluster_export_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_export_and_evaluate(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Label the points by the 8 given centres, and score them after a trip through text files."""
-    return clustering.export_and_evaluate(
-        vectors(spark, data_dir), start_centers(spark, data_dir)[8], new_work_path(spark, "export")
-    )
+    path = path or new_work_path(spark, "export")
+    model = start_centers(spark, data_dir)[8]
+    return clustering.export_and_evaluate(vectors(spark, data_dir), model, path)
 
 
-def refine_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+def refine_clustering(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """How the map positions change clusters over 10 iterations from their own centres."""
-    return clustering.refine_clustering(
-        map_clustering(spark, data_dir), iterations=10, path=new_work_path(spark, "relabeled")
-    )
+    path = path or new_work_path(spark, "relabeled")
+    return clustering.refine_clustering(map_clustering(spark, data_dir), iterations=10, path=path)
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from tallymeans.plans.incremental import LatestReviews, ProductScores
 from tallymeans.plans.jobs import RANKING_LINE
 from tallymeans.queries.inputs import reviews
 from tallymeans.sources import records
-from tallymeans.sources.folders import checkpoint, new_work_path
+from tallymeans.sources.folders import new_work_path
 from tallymeans.sources.reports import TextExport, render
+from tallymeans.sources.reuse import checkpoint
 from tallymeans.sources.tables import read_table, write_table
 
 _REVIEW = ("product_id", "user_id", "rating")
@@ -46,10 +47,11 @@ def max_norm_rating_salted(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.product_scores_salted(_centered(spark, data_dir), n_buckets=8)
 
 
-def products_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_by_rating(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The whole catalogue ranked by score, stored in files whose name order is rank order."""
+    path = path or new_work_path(spark, "product-ranking")
     ranking = ratings.rank_products(max_norm_rating(spark, data_dir))
-    return write_table(ranking, new_work_path(spark, "product-ranking"))
+    return write_table(ranking, path)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,27 +76,30 @@ def approx_norm_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return ratings.norm_rating_quantiles(_centered(spark, data_dir), [1, 5, 25, 50, 75, 95, 99])
 
 
-def ranking_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_report_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every product's score, exported as a labelled line of text."""
+    path = path or new_work_path(spark, "ranking-report")
     lines = checkpoint(max_norm_rating(spark, data_dir)).withColumn("line", render(RANKING_LINE))
-    TextExport(spark, new_work_path(spark, "ranking-report")).replace(lines)
+    TextExport(spark, path).replace(lines)
     return lines
 
 
-def ranking_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the archive's scores, add the new review files, and list the scores that changed."""
-    scores = ProductScores(new_work_path(spark, "product-scores"), reviews(spark, data_dir))
+    path = path or new_work_path(spark, "product-scores")
+    scores = ProductScores(path, reviews(spark, data_dir))
     scores.refresh()
     scores.add_files(_new_reviews(spark, data_dir, "file_name"))
     return scores.last_changes()
 
 
-def latest_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_review_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Each user's latest rating of each product, with the new files merged into the archive."""
+    path = path or new_work_path(spark, "latest-reviews")
     archive = reviews(spark, data_dir).withColumn("review_time", unix_seconds("reviewed_at"))
-    latest = LatestReviews(spark, new_work_path(spark, "latest-reviews"))
-    latest.upsert("archive", ratings.finite_reviews(archive), is_new=False)
-    latest.upsert("new-files", ratings.finite_reviews(_new_reviews(spark, data_dir, "review_time")))
+    latest = LatestReviews(spark, path)
+    latest.load_archive(ratings.finite_reviews(archive))
+    latest.upsert(ratings.finite_reviews(_new_reviews(spark, data_dir, "review_time")))
     return latest.read()
 
 

@@ -1,7 +1,7 @@
 """Queries that backfill a streaming job from a table and return its drained result.
 
 The job stops after each delivery and resumes from its checkpoint for the next, as it would under
-a scheduler.
+a scheduler. Given the ``path`` of a backfill that was stopped, a query goes on where that was.
 """
 
 import datetime
@@ -22,54 +22,59 @@ from tallymeans.streaming.words import WordCounts
 N_DELIVERIES = 3
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Word and document counts, kept current while the corpus arrives."""
-    job = WordCounts(spark, new_work_path(spark, "word-stream"))
+    job = WordCounts(spark, path or new_work_path(spark, "word-stream"))
     return _backfill(job, read_table(spark, data_dir, "corpus_lines").select("line"))
 
 
-def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The typed table that arriving review lines are loaded into, each exactly once."""
-    job = ReviewIngest(spark, new_work_path(spark, "review-stream"))
+    job = ReviewIngest(spark, path or new_work_path(spark, "review-stream"))
     return _backfill(job, read_table(spark, data_dir, "review_lines"))
 
 
-def stream_user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_mean_rating(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Each user's review count and mean rating, kept current while reviews arrive."""
-    job = UserMeans(spark, new_work_path(spark, "user-stream"))
+    job = UserMeans(spark, path or new_work_path(spark, "user-stream"))
     return _backfill(job, _undated_reviews(spark, data_dir))
 
 
-def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_products(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The 10 best products, kept current while reviews arrive and shift their users' means."""
-    job = TopProducts(spark, new_work_path(spark, "ranking-stream"), limit=10)
+    job = TopProducts(spark, path or new_work_path(spark, "ranking-stream"), limit=10)
     return _backfill(job, _undated_reviews(spark, data_dir))
 
 
-def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_ratings(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Daily counts and mean ratings per product, without reviews that came over 7 days late."""
     archive = read_table(spark, data_dir, "product_reviews")
-    job = DailyRatings(spark, new_work_path(spark, "daily-stream"), datetime.timedelta(days=7))
+    path = path or new_work_path(spark, "daily-stream")
+    job = DailyRatings(spark, path, max_delay=datetime.timedelta(days=7))
     return _backfill(job, archive, time_slices(archive, "loaded_at", N_DELIVERIES))
 
 
-def stream_kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kmeans_assign(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Daily volume and fit of each of the 8 given centres, as arriving points are labelled."""
     model = start_centers(spark, data_dir)[8]
-    job = DriftMonitor(spark, new_work_path(spark, "drift-stream"), model)
+    job = DriftMonitor(spark, path or new_work_path(spark, "drift-stream"), model)
     return _backfill(job, read_table(spark, data_dir, "vector_points"))
 
 
-def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kmeans_update(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The 8 given centres after learning from one month of points at a time."""
     start = start_centers(spark, data_dir)[8]
-    job = OnlineKMeans(spark, new_work_path(spark, "kmeans-stream"), start)
+    job = OnlineKMeans(spark, path or new_work_path(spark, "kmeans-stream"), start)
     return _backfill(job, read_table(spark, data_dir, "vector_points"), month_of("loaded_at"))
 
 
-def stream_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stratified_sample(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """A fair 200 points per cluster, kept current while labelled points arrive."""
-    path = new_work_path(spark, "sample-stream")
+    path = path or new_work_path(spark, "sample-stream")
     job = StratifiedReservoir(spark, path, MAP_WIDTH, MAP_CLUSTERS, t=200)
     return _backfill(job, read_table(spark, data_dir, "clustered_points").drop("loaded_at"))
 

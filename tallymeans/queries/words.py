@@ -48,9 +48,12 @@ def word_count_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count_partitioned(corpus(spark, data_dir), N_BUCKETS)
 
 
-def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_incremental(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """A stored word count, built by merging in one month of documents after the other."""
-    counts = MonthlyWordCounts(spark, new_work_path(spark, "word-counts"))
+    path = path or new_work_path(spark, "word-counts")
+    counts = MonthlyWordCounts(spark, path)
     counts.catch_up(corpus(spark, data_dir))
     return counts.read()
 
@@ -100,10 +103,13 @@ def salt_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew.salt_buckets(docs, N_BUCKETS, ["doc_id"])
 
 
-def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vocabulary_size(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """The estimated vocabulary of each feed and of the corpus, from one stored sketch per feed."""
+    path = path or new_work_path(spark, "vocabulary-sketches")
     sketches = word_sketches.vocabulary_sketches(corpus(spark, data_dir), "feed")
-    stored = write_table(sketches, new_work_path(spark, "vocabulary-sketches"))
+    stored = write_table(sketches, path)
     return word_sketches.vocabulary_estimates(stored, "feed")
 
 

@@ -1,6 +1,5 @@
 """A stored table that takes each named batch exactly once."""
 
-import uuid
 from collections.abc import Mapping
 from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
@@ -138,9 +137,9 @@ class BatchTable:
         return recent_bytes >= base_bytes or len(live) >= MAX_LIVE_FOLDERS
 
     def _write(self, commit_no: int, batch: str | int, rows: DataFrame, whole: bool) -> None:
-        commit = _Commit(f"{commit_no:010d}-{uuid.uuid4().hex[:8]}", whole, str(batch))
-        rows.to(self._schema).write.parquet((self._root / commit.folder).path)
-        self._markers.write_note(commit.name)
+        folder = self._root.new_child(f"{commit_no:010d}")
+        rows.to(self._schema).write.parquet(folder.path)
+        self._markers.write_note(_Commit(folder.name, whole, str(batch)).name)
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:

@@ -7,7 +7,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,14 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def new_child(self, label: str) -> Self:
+        """An entry of this folder whose name starts with ``label`` and was never used."""
+        return self / f"{label}-{uuid.uuid4().hex[:12]}"
+
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         file_system, path = self._locate()
@@ -53,7 +61,7 @@ class Folder:
 
     def write_note(self, name: str, text: str = "") -> None:
         """Add a small text file, which appears whole or not at all."""
-        draft = self / f".draft-{uuid.uuid4().hex}"
+        draft = self.new_child(".draft")
         file_system, path = draft._locate()
         stream = file_system.create(path, False)
         try:
@@ -101,10 +109,4 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_work_path(spark: SparkSession, label: str) -> str:
     """An unused path below the shared folder."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder, where they outlive executors."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    return Folder(spark, shared_root(spark)).new_child(label).path

@@ -1,7 +1,6 @@
 """Results as labelled lines of text."""
 
 import string
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +41,10 @@ class TextExport:
 
     def replace(self, lines: DataFrame) -> str:
         """Publish the ``line`` column in place of the earlier export; return its folder."""
-        edition = f"{len(self._editions.notes()):010d}-{uuid.uuid4().hex[:8]}"
-        write_lines(lines, (self._root / edition).path)
-        self._editions.write_note(edition)
-        return (self._root / edition).path
+        edition = self._root.new_child(f"{len(self._editions.notes()):010d}")
+        write_lines(lines, edition.path)
+        self._editions.write_note(edition.name)
+        return edition.path
 
     def current_path(self) -> str:
         """The folder of text files that is in force."""

@@ -1,8 +1,5 @@
 """Spreading a table evenly over partitions or stored shards, whatever its keys."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +22,6 @@ def spread(rows: DataFrame, n_partitions: int | None = None) -> DataFrame:
     return rows.repartition(n_partitions)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows in memory or on disk for the span of a ``with`` block.
-
-    They keep their lineage, so the share of a lost executor is simply computed again.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def deal(n_shards: int) -> Column:
     """A shard number that each task deals to its rows in turn, starting at a different shard."""
     require_positive(n_shards=n_shards)

@@ -19,14 +19,21 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType | str) -> Data
 def replay(rows: DataFrame, delivery: Column, path: str) -> Iterator[DataFrame]:
     """Backfill a stream from a table, in one delivery per value of ``delivery``.
 
-    The table is copied below a new ``path`` in one pass. The deliveries then enter the inbox one
-    by one, in the text order of their values, and the stream is yielded after each, so that a job
-    can drain it before the next one arrives.
+    The table is copied below ``path`` in one pass. The deliveries then enter the inbox one by one,
+    in the text order of their values, and the stream is yielded after each, so that a job can
+    drain it before the next one arrives. Called again with the same path, it goes on from the
+    delivery that was under way.
     """
-    spark = rows.sparkSession
-    staged, inbox = Folder(spark, path) / "staged", (Folder(spark, path) / "inbox").create()
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged.path)
-    stream = read_inbox(spark, inbox.path, rows.schema)
+    root = Folder(rows.sparkSession, path)
+    if "finished-copy" not in root.notes():
+        copy = root.new_child("copy")
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(copy.path)
+        root.write_note("finished-copy", copy.name)
+    staged, inbox = root / root.read_note("finished-copy"), (root / "inbox").create()
+
+    stream = read_inbox(rows.sparkSession, inbox.path, rows.schema)
+    if inbox.names():
+        yield stream
     for name in staged.names():
         if name.startswith("delivery="):
             (staged / name).move_to(inbox / name.replace("=", "-"))

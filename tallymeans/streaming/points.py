@@ -12,7 +12,7 @@ from tallymeans.operators.clusters import Clustering, largest_per_cluster, usabl
 from tallymeans.operators.kmeans import PointSet, KMeansModel
 from tallymeans.operators.ranking import top_per_group
 from tallymeans.sources.batch_table import BatchTable, summed
-from tallymeans.sources.shards import cached
+from tallymeans.sources.reuse import cached
 from tallymeans.sources.tables import collect_small, small_table
 from tallymeans.streaming.job import StreamJob
 

@@ -9,7 +9,7 @@ from tallymeans.functions.times import day_of
 from tallymeans.operators import ratings
 from tallymeans.sources import records
 from tallymeans.sources.batch_table import BatchTable, summed
-from tallymeans.sources.shards import cached
+from tallymeans.sources.reuse import cached
 from tallymeans.streaming.job import StreamJob
 
 

@@ -6,7 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymeans.plans.incremental import LatestReviews, MonthlyWordCounts, ProductScores
+from tallymeans.queries import kmeans, ratings, streams, words
 from tallymeans.sources.batch_table import BatchTable, summed
+from tallymeans.sources.folders import Folder
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
 COUNTS = "key string, n bigint"
@@ -79,9 +81,9 @@ def test_the_latest_review_wins_however_often_it_is_offered(spark, table, tmp_pa
     new = [("later", "u", 2.0, 10), ("tie", "u", 1.0, 10), ("tie", "u", 2.0, 10)]
     new += [("undated", "u", 1.0, -5), ("fresh", "u", 3.0, None)]
     latest = LatestReviews(spark, str(tmp_path))
-    latest.upsert("archive", table(old, schema), is_new=False)
-    for batch in ("july", "july", "july under another name"):
-        latest.upsert(batch, table(new, schema))
+    for _ in range(3):
+        latest.load_archive(table(old, schema))
+        latest.upsert(table(new, schema))
         assert rows_of(latest.read()) == [
             ("fresh", "u", 3.0, None, True),
             ("later", "u", 1.0, 20, False),
@@ -124,3 +126,32 @@ def test_scores_catch_up_after_a_stop_even_if_more_files_came(scores, july, tabl
     august = table([("august", "x", "u3", -1.0)], f"file_name string, {REVIEWS}")
     scores.add_files(july.union(august))
     assert dict(scores.read().collect()) == {"falls": 1.0, "appears": 3.0, "stays": 2.0}
+
+
+@pytest.mark.parametrize(
+    ("query", "n_commits"),
+    [
+        (words.word_count_incremental, 2),
+        (ratings.ranking_refresh, 2),
+        (ratings.latest_review_upsert, 1),
+        (kmeans.kmeans_from_centers, 4),
+        (streams.stream_word_count, 0),
+        (streams.stream_kmeans_update, 2),
+    ],
+)
+def test_a_stopped_query_resumes_from_its_path(
+    spark, odd_dir, tmp_path, monkeypatch, query, n_commits
+):
+    commit, allowed = Folder.write_note, iter(range(n_commits))
+
+    def commit_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError("stopped between writing and committing")
+        commit(*arguments)
+
+    with monkeypatch.context() as stopping, pytest.raises((InterruptedError, PySparkException)):
+        stopping.setattr(Folder, "write_note", commit_or_stop)
+        query(spark, odd_dir, str(tmp_path))
+    unbroken = query(spark, odd_dir).collect()
+    for _ in ("resumed", "repeated"):
+        assert_same_rows(query(spark, odd_dir, str(tmp_path)).collect(), unbroken)
