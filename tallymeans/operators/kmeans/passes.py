@@ -1,5 +1,6 @@
 """Passes over cached points that each boil them down to a few sums."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -43,7 +44,8 @@ class ClusterTotals:
 
     @property
     def cost(self) -> float:
-        return float(self.costs.sum())
+        """The total cost, which does not depend on how the clusters are numbered."""
+        return math.fsum(self.costs)
 
     def means(self) -> np.ndarray:
         """Each cluster's mean; exactly its centre if it has no points or all lie on the centre."""

@@ -19,6 +19,7 @@ from tallymeans.operators.skew import salt_buckets, with_group_aggregates
 
 # Scores that agree to this many decimals are tied, and are then ordered by product id.
 SCORE_DECIMALS = 9
+TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
 # The bound on the users that are fetched and broadcast to find the top products.
 MAX_CONTENDERS = 10_000
@@ -104,12 +105,7 @@ def top_products(reviews: DataFrame, limit: int, users: DataFrame | None = None)
     reviews are centred. Pass ``users`` if the ``user_totals`` of the reviews are at hand.
     """
     require_non_negative(limit=limit)
-    contenders = _contenders(user_totals(reviews) if users is None else users, limit)
-    if contenders is None:
-        centered = center_ratings(reviews)
-    else:
-        centered = _subtract_means(reviews.join(F.broadcast(contenders), "user_id"))
-
+    centered = _contending_reviews(reviews, user_totals(reviews) if users is None else users, limit)
     holder = F.struct(-F.round("norm_rating", SCORE_DECIMALS), "user_id", "user_reviews")
     scores = (
         positive_ratings(centered)
@@ -173,35 +169,38 @@ def norm_rating_quantiles(
     )
 
 
-def _contenders(users: DataFrame, limit: int) -> DataFrame | None:
-    """All users who can be behind a top score, or ``None`` if there may be too many.
+def _contending_reviews(reviews: DataFrame, users: DataFrame, limit: int) -> DataFrame:
+    """The centred reviews that can be behind one of the ``limit`` best scores.
 
     A user's lead is their best centred rating. Once the leading users name ``limit`` different
-    best products, every top score is at least the last of those leads, and users with a smaller
-    lead cannot matter. Colliding product hashes can only lower that floor.
+    best products, every top score is at least the last of those leads, and nothing below that
+    floor can matter. Colliding product hashes can only lower the floor.
     """
-    with_means = users.withColumn("mean_rating", F.col("rating_sum") / F.col("n_reviews"))
-    with_leads = with_means.withColumn("lead", F.col("best_rating") - F.col("mean_rating"))
-    leaders = (
-        with_leads.where(is_positive(F.col("lead")))
-        .orderBy(F.desc("lead"))
-        .limit(MAX_CONTENDERS)
-        .select(
-            "user_id",
-            "mean_rating",
-            F.col("n_reviews").alias("user_reviews"),
-            F.round("lead", SCORE_DECIMALS).alias("lead"),
-            "best_product",
-        )
-        .toArrow()
-    )
+    leaders = _leading_users(users, MAX_CONTENDERS).toArrow()
     best_leads = leaders.group_by("best_product").aggregate([("lead", "max")])["lead_max"]
     leads = sorted(best_leads.to_pylist(), reverse=True)
-    floor = leads[limit - 1] if 0 < limit <= len(leads) else 0.0
+    floor = leads[limit - 1] - TIE_MARGIN if 0 < limit <= len(leads) else 0.0
+
     contenders = leaders.filter(leaders["lead"].to_numpy() >= floor)
-    if len(contenders) == MAX_CONTENDERS:
-        return None
-    return users.sparkSession.createDataFrame(contenders.drop_columns(["lead", "best_product"]))
+    if len(contenders) < MAX_CONTENDERS:
+        means = reviews.sparkSession.createDataFrame(contenders).drop("lead", "best_product")
+        centered = _subtract_means(reviews.join(F.broadcast(means), "user_id"))
+    else:
+        # The list is full, so users beyond it may reach the floor too.
+        centered = center_ratings(reviews)
+    return centered.where(F.col("norm_rating") >= floor)
+
+
+def _leading_users(users: DataFrame, limit: int) -> DataFrame:
+    mean = F.col("rating_sum") / F.col("n_reviews")
+    leads = users.select(
+        "user_id",
+        mean.alias("mean_rating"),
+        F.col("n_reviews").alias("user_reviews"),
+        (F.col("best_rating") - mean).alias("lead"),
+        "best_product",
+    )
+    return leads.where(is_positive(F.col("lead"))).orderBy(F.desc("lead")).limit(limit)
 
 
 def _subtract_means(reviews: DataFrame) -> DataFrame:

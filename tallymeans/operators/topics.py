@@ -22,14 +22,20 @@ from tallymeans.operators import kmeans
 from tallymeans.operators.array_sums import sum_arrays
 from tallymeans.operators.clusters import for_cluster, require_small_summary
 from tallymeans.operators.ranking import top_per_group
+from tallymeans.sources.reuse import checkpoint
 from tallymeans.sources.tables import small_table
 
 
 @dataclass(frozen=True)
 class Topics:
-    """Every document with its ``cluster_no``, the winning score, and that of each k tried."""
+    """The chosen clustering, its score, and the scores of all k that were tried.
+
+    ``documents`` is the input with a ``cluster_no``. ``texts`` has one row per distinct line:
+    ``line, n_copies, cluster_no``. The scores are over those.
+    """
 
     documents: DataFrame
+    texts: DataFrame
     best: kmeans.ModelScore
     scores: list[kmeans.ModelScore]
 
@@ -41,29 +47,35 @@ def find_topics(
     max_iterations: int = 20,
     seed: int = DEFAULT_SEED,
 ) -> Topics:
-    """Cluster all documents for each k, and keep the clustering with the best silhouette.
+    """Cluster the documents for each k, and label them all by the best silhouette.
 
-    Documents are placed by the ``n_words`` words that the most documents hold.
+    Documents are placed by the ``n_words`` words that the most of them hold. Copies of a line
+    count once in the fit, or any much-copied boilerplate would become a topic.
     """
     require_positive(n_words=n_words)
     require_small_summary(n_words, n_words)
-    features, width = _positions(docs, n_words, max_axes=max(ks))
-    placed = docs.withColumns({"point_id": F.col("doc_id"), "features": features})
+    texts = checkpoint(docs.groupBy("line").agg(F.count("*").alias("n_copies")))
+    features, width = _positions(texts, n_words, max_axes=max(ks))
+    placed = texts.select(F.xxhash64("line").alias("point_id"), features.alias("features"))
     with kmeans.PointSet(placed, width) as points:
         scores = kmeans.score_models(points, kmeans.fit(points, ks, max_iterations, seed))
     best = kmeans.best_scored(scores)
-    return Topics(best.model.assign(placed).select(*docs.columns, "cluster_no"), best, scores)
+
+    def labeled(rows: DataFrame) -> DataFrame:
+        return best.model.assign(rows.withColumn("features", features)).drop("features", "sqdist")
+
+    return Topics(labeled(docs), labeled(texts), best, scores)
 
 
 def describe_topics(topics: Topics, n_words: int) -> DataFrame:
-    """``cluster_no, k, silhouette, n_docs, typical_words`` per topic.
+    """``cluster_no, k, silhouette, n_docs, typical_words`` per topic; ``n_docs`` counts copies.
 
-    A word is typical if many of the topic's documents hold it, and far more than elsewhere. All
-    words compete, not only those that the documents were placed by.
+    A word is typical if many of the topic's texts hold it, and far more than elsewhere. All words
+    compete, not only those that the documents were placed by.
     """
     sizes = topics.best.sizes
     expected = F.sum("n_docs").over(Window.partitionBy("word")) * for_cluster(sizes) / sum(sizes)
-    scored = _document_counts(topics.documents, "cluster_no").withColumn(
+    scored = _document_counts(topics.texts, "cluster_no").withColumn(
         "score", F.col("n_docs") * F.log(F.col("n_docs") / expected)
     )
     typical = (
@@ -71,13 +83,22 @@ def describe_topics(topics: Topics, n_words: int) -> DataFrame:
         .groupBy("cluster_no")
         .agg(F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"].alias("words"))
     )
-    summary = small_table(
-        topics.documents.sparkSession,
-        [(no, len(sizes), topics.best.silhouette, size) for no, size in enumerate(sizes)],
-        "cluster_no int, k int, silhouette double, n_docs bigint",
+    repeats = (
+        topics.texts.where(F.col("n_copies") > 1)
+        .groupBy("cluster_no")
+        .agg(F.sum(F.col("n_copies") - 1).alias("n_repeats"))
     )
-    return summary.join(F.broadcast(typical), "cluster_no", "left").select(
-        *summary.columns, F.coalesce("words", F.array()).alias("typical_words")
+    return (
+        small_table(topics.texts.sparkSession, enumerate(sizes), "cluster_no int, n_texts bigint")
+        .join(F.broadcast(typical), "cluster_no", "left")
+        .join(F.broadcast(repeats), "cluster_no", "left")
+        .select(
+            "cluster_no",
+            F.lit(len(sizes)).alias("k"),
+            F.lit(topics.best.silhouette).alias("silhouette"),
+            (F.col("n_texts") + F.coalesce("n_repeats", F.lit(0))).alias("n_docs"),
+            F.coalesce("words", F.array()).alias("typical_words"),
+        )
     )
 
 
@@ -89,7 +110,8 @@ def _document_counts(docs: DataFrame, *by: str) -> DataFrame:
 
 def _positions(docs: DataFrame, n_words: int, max_axes: int) -> tuple[Column, int]:
     """Each document's unit vector along the principal axes, and the number of axes."""
-    frequent = _document_counts(docs).orderBy(F.desc("n_docs"), "word").limit(n_words).toArrow()
+    shared = _document_counts(docs).where(F.col("n_docs") > 1)
+    frequent = shared.orderBy(F.desc("n_docs"), "word").limit(n_words).toArrow()
     if not len(frequent):
         return F.array(F.lit(0.0)), 1
     n_docs, n_words = docs.count(), len(frequent)
@@ -141,5 +163,5 @@ def _principal_axes(covariance: np.ndarray, max_axes: int) -> np.ndarray:
     strengths, axes = np.linalg.eigh(covariance * np.outer(scale, scale))
     leading = np.append(strengths[::-1], 0.0)[: max_axes + 1]
     drops = leading[:-1] - leading[1:]
-    n_axes = max(range(len(drops) // 2, len(drops)), key=lambda i: drops[i]) + 1
+    n_axes = max(range((len(drops) + 1) // 2, len(drops) + 1), key=lambda n: drops[n - 1])
     return scale[:, None] * axes[:, -n_axes:]

@@ -7,7 +7,7 @@ hot word costs one row per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_non_negative
@@ -88,7 +88,7 @@ def word_and_document_counts(docs: DataFrame) -> DataFrame:
     return _counts_and_total(docs).where(F.col("word").isNotNull())
 
 
-def vocabulary_summary(counts: DataFrame, by: Sequence[str] = (), **extra) -> DataFrame:
+def vocabulary_summary(counts: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
     """``n_words, total_length, avg_word_length`` of a table with one row per distinct word.
 
     The mean is over distinct words and truncated; it is null without words. Rows with a null
@@ -157,13 +157,14 @@ def top_words(docs: DataFrame, limit: int) -> DataFrame:
 
 
 def top_words_per_group(docs: DataFrame, by: str, limit: int) -> DataFrame:
-    """``rank_no, word, n, share`` of each group's most frequent words, ties by code point."""
+    """``rank_no, word, n, share`` of each group's most frequent words, ties by code point.
+
+    A group's total is counted under a null word, which ranks first. So the shares need neither a
+    second scan nor a window over the group's whole vocabulary.
+    """
     require_non_negative(limit=limit)
-    tokens = docs.select(by, words(F.col("line")).alias("words")).select(
-        by,
-        F.size("words").alias("n_tokens"),
-        F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word"),
-    )
+    then_null = F.concat("words", F.array(F.lit(None)))
+    tokens = _with_words(docs).select(by, "n_tokens", F.explode(then_null).alias("word"))
     weight = F.when(F.col("word").isNull(), F.col("n_tokens")).otherwise(1)
     counts = tokens.groupBy(by, "word").agg(F.sum(weight).alias("n"))
     ranked = top_per_group(counts, [by], _by_frequency(), limit + 1)
@@ -198,9 +199,7 @@ def _counts_and_total(docs: DataFrame) -> DataFrame:
     gives all three counts, and the total ranks first among the frequent words.
     """
     emitted = F.concat("words", F.array_distinct("words"), F.array(F.lit(None)))
-    tokens = docs.select(words(F.col("line")).alias("words")).select(
-        F.size("words").alias("n_tokens"), F.posexplode(emitted).alias("place", "word")
-    )
+    tokens = _with_words(docs).select("n_tokens", F.posexplode(emitted).alias("place", "word"))
     is_occurrence = F.col("place") < F.col("n_tokens")
     weight = F.when(F.col("word").isNull(), F.col("n_tokens")).otherwise(is_occurrence.cast("int"))
     return tokens.groupBy("word").agg(
@@ -208,7 +207,11 @@ def _counts_and_total(docs: DataFrame) -> DataFrame:
     )
 
 
-def _by_frequency() -> list:
+def _with_words(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("words", words(F.col("line"))).withColumn("n_tokens", F.size("words"))
+
+
+def _by_frequency() -> list[Column]:
     return [F.desc("n"), F.asc_nulls_first("word")]
 
 

@@ -17,7 +17,6 @@ from tallymeans.queries.inputs import (
     vectors,
 )
 from tallymeans.sources.folders import new_work_path
-from tallymeans.sources.shards import spread
 from tallymeans.sources.tables import read_table, small_table
 
 
@@ -120,5 +119,5 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus in 2 to 12 topics, chosen by silhouette, with each topic's 10 typical words."""
-    found = topics.find_topics(spread(corpus(spark, data_dir)), range(2, 13))
+    found = topics.find_topics(corpus(spark, data_dir), range(2, 13))
     return topics.describe_topics(found, n_words=10)

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from tallymeans.functions import blocks
 from tallymeans.operators import array_sums, kmeans, topics
 from tallymeans.operators.kmeans import KMeansModel, PointSet
+from tallymeans.operators.kmeans.model import CENTERS_SCHEMA
 from tallymeans.plans import clustering
 from tallymeans.queries import kmeans as queries
 from tallymeans.queries.inputs import corpus, embeddings, vectors
@@ -217,7 +218,7 @@ def test_no_points_give_no_centres(spark, empty_dir):
         assert {(len(row.centers), row.cost) for row in rows} == {(0, 0)}
 
 
-def test_planted_topics_are_found(table):
+def test_planted_topics_are_found_among_copies(table):
     # Made-up documents: common filler, and a few words of one of four topics.
     rng = random.Random(0)
 
@@ -225,9 +226,10 @@ def test_planted_topics_are_found(table):
         filler = [f"common{rng.randrange(40)}" for _ in range(12)]
         return " ".join(filler + [f"topic{topic}-{rng.randrange(10)}" for _ in range(5)])
 
-    docs = table([(i, document(i % 4)) for i in range(800)], "doc_id bigint, line string")
-    found = topics.find_topics(docs, range(2, 7))
-    pairs = Counter((row.doc_id % 4, row.cluster_no) for row in found.documents.collect())
+    boilerplate = [(None, "sent from my phone")] * 400
+    docs = [(i % 4, document(i % 4)) for i in range(800)] + boilerplate
+    found = topics.find_topics(table(docs, "topic int, line string"), range(2, 7))
+    pairs = Counter((row.topic, row.cluster_no) for row in found.documents.dropna().collect())
     assert found.best.model.k == 4
     assert sum(n for _, n in pairs.most_common(4)) >= 0.98 * 800
     for row in topics.describe_topics(found, 10).collect():
