@@ -104,7 +104,7 @@ def clustering_evaluation(
     lines = read_lines(spark, input_path)
     if width is None:
         width = records.usual_width(lines, ",")
-    parsed = records.parse_labeled_points(lines, width, k)
+    parsed = records.parse_labeled_points(spread(lines), width, k)
     stored = store_records(parsed, f"{output_path}/records", strict)
     scored = silhouette.sampled_silhouettes(Clustering(stored.accepted, width, k), t, seed)
     result = silhouette.mean_silhouettes(scored).select(
@@ -145,7 +145,8 @@ def kmeans_sweep(
     parsed = records.parse_points(spread(lines, n_partitions), width, drop_last)
     stored = store_records(parsed, f"{output_path}/records", strict)
     ks = range(first_k, first_k + n_ks)
-    result = clustering.sweep(stored.accepted, width, ks, max_iterations, sample_size, seed)
+    points = spread(stored.accepted, n_partitions)
+    result = clustering.sweep(points, width, ks, max_iterations, sample_size, seed)
     return _publish(result, SWEEP_REPORT, output_path, stored.rejected)
 
 

@@ -11,9 +11,17 @@ from tallymeans.functions.times import unix_seconds
 from tallymeans.sources.folders import Folder
 
 
-def read_inbox(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Stream the files of all subfolders of ``path``, with a declared schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+def read_inbox(
+    spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None
+) -> DataFrame:
+    """Stream the files of all subfolders of ``path``, with a declared schema.
+
+    ``max_files`` cuts a backlog into batches of that many files, oldest first.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
 
 
 def replay(rows: DataFrame, delivery: Column, path: str) -> Iterator[DataFrame]:

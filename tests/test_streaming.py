@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tallymeans.operators.kmeans import KMeansModel
 from tallymeans.queries import clusters, streams
 from tallymeans.queries.inputs import map_clustering, start_centers, vectors
+from tallymeans.queries.ratings_sql import USER_MEAN_RATING
 from tallymeans.sources.folders import Folder
 from tallymeans.sources.shards import deal
 from tallymeans.sources.tables import read_table
-from tallymeans.streaming.inbox import replay, time_slices
+from tallymeans.streaming.inbox import read_inbox, replay, time_slices
 from tallymeans.streaming.points import DriftMonitor, OnlineKMeans, StratifiedReservoir
 from tallymeans.streaming.reviews import DailyRatings, ReviewIngest, TopProducts, UserMeans
 from tallymeans.streaming.words import WordCounts
-from tests.helpers import assert_same_rows, brute_nearest, columns_of, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, brute_nearest, columns_of, rows_of
 
 WEEK = datetime.timedelta(days=7)
 MODEL = KMeansModel(np.array([[0.0] * 8, [15.0] * 8]))
@@ -73,6 +74,15 @@ def test_a_running_job_keeps_its_table_current(spark, table, tmp_path):
         query.stop()
 
 
+def test_batch_boundaries_do_not_matter(spark, data_dir, tmp_path):
+    reviews, inbox = read_table(spark, data_dir, "product_reviews"), str(tmp_path / "inbox")
+    reviews.repartition(7).write.parquet(inbox)
+    job = UserMeans(spark, str(tmp_path / "job"))
+    job.drain(read_inbox(spark, inbox, reviews.schema, max_files=1))
+    assert len(Folder(spark, f"{job.path}/users/_commits").notes()) == 7
+    assert_matches_sql(job.read(), USER_MEAN_RATING, data_dir)
+
+
 def test_a_score_can_fall_and_vanish(spark, table, tmp_path):
     rows = [(1, "first", "u", 3.0), (1, "other", "u", 1.0), (2, "second", "u", 5.0)]
     reviews = table(rows, "day int, product_id string, user_id string, rating double")
