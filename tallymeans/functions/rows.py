@@ -3,6 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """One of a few groups of tasks, named ``merge_group``.
+
+    Every task makes a sketch of its own. Merging those per group first spares a single task from
+    reading them all.
+    """
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
 
 def place_in_partition() -> Column:
     """A row's place in its partition, from 0: the low 33 bits of Spark's increasing id."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallymeans.arguments import require_non_negative
 from tallymeans.functions.draws import DEFAULT_SEED
 from tallymeans.functions.numbers import is_finite, is_positive, without_noise
+from tallymeans.functions.rows import merge_group
 from tallymeans.operators.ranking import rank_all, top_per_group, top_rows
 from tallymeans.operators.skew import salt_buckets, with_group_aggregates
 
@@ -22,7 +23,10 @@ SCORE_DECIMALS = 9
 TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
 # The bound on the users that are fetched and broadcast to find the top products.
-MAX_CONTENDERS = 10_000
+MAX_CONTENDERS = 100_000
+
+# A KLL sketch of this size takes about 200 KB. In 99 runs of 100, ranks are off by less than 0.04%.
+QUANTILE_SKETCH_SIZE = 8192
 
 
 def complete_reviews(reviews: DataFrame) -> DataFrame:
@@ -151,22 +155,29 @@ def product_profiles(centered: DataFrame) -> DataFrame:
     )
 
 
-def norm_rating_quantiles(
-    centered: DataFrame, percents: Sequence[int], rank_error: float = 1e-4
-) -> DataFrame:
+def norm_rating_quantiles(centered: DataFrame, percents: Sequence[int]) -> DataFrame:
     """``pct, n_reviews, norm_rating``: estimated percentiles of the finite centred ratings.
 
-    The rank of an estimate is off by at most ``rank_error`` of the reviews.
+    They come from mergeable sketches, which are randomised, so estimates can differ slightly
+    between runs. Without ratings there are no rows.
     """
-    fractions = [percent / 100 for percent in percents]
-    summary = centered.where(is_finite(F.col("norm_rating"))).agg(
-        F.count("*").alias("n_reviews"),
-        F.percentile_approx("norm_rating", fractions, int(1 / rank_error)).alias("values"),
+    parts = (
+        centered.where(is_finite(F.col("norm_rating")))
+        .select(merge_group(), "norm_rating")
+        .groupBy("merge_group")
+        .agg(
+            F.count("*").alias("n"),
+            F.kll_sketch_agg_double("norm_rating", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
-    pairs = F.arrays_zip(F.lit(list(percents)), "values")
-    return summary.select("n_reviews", F.inline(pairs).alias("pct", "norm_rating")).select(
-        "pct", "n_reviews", "norm_rating"
+    whole = parts.agg(
+        F.sum("n").alias("n_reviews"),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
+    pairs = F.inline(F.arrays_zip(F.lit(list(percents)), estimates)).alias("pct", "norm_rating")
+    quantiles = whole.where(F.col("n_reviews") > 0).select(pairs, "n_reviews")
+    return quantiles.select("pct", "n_reviews", "norm_rating")
 
 
 def _contending_reviews(reviews: DataFrame, users: DataFrame, limit: int) -> DataFrame:
@@ -176,13 +187,15 @@ def _contending_reviews(reviews: DataFrame, users: DataFrame, limit: int) -> Dat
     best products, every top score is at least the last of those leads, and nothing below that
     floor can matter. Colliding product hashes can only lower the floor.
     """
-    leaders = _leading_users(users, MAX_CONTENDERS).toArrow()
+    # Leaders share products and tie, so there is room for many more of them than products.
+    room = min(1000 + 20 * limit, MAX_CONTENDERS)
+    leaders = _leading_users(users, room).toArrow()
     best_leads = leaders.group_by("best_product").aggregate([("lead", "max")])["lead_max"]
     leads = sorted(best_leads.to_pylist(), reverse=True)
     floor = leads[limit - 1] - TIE_MARGIN if 0 < limit <= len(leads) else 0.0
 
     contenders = leaders.filter(leaders["lead"].to_numpy() >= floor)
-    if len(contenders) < MAX_CONTENDERS:
+    if len(contenders) < room:
         means = reviews.sparkSession.createDataFrame(contenders).drop("lead", "best_product")
         centered = _subtract_means(reviews.join(F.broadcast(means), "user_id"))
     else:

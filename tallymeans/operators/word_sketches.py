@@ -5,15 +5,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymeans.functions.rows import merge_group
 from tallymeans.functions.text import words
 from tallymeans.operators.words import occurrences
 
 # 2**14 HyperLogLog registers: about 16 KB per summary, with a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# Task summaries are merged in this many groups first, so that no one task reads them all.
-MERGE_GROUPS = 256
-
 
 def vocabulary_sketches(docs: DataFrame, by: str) -> DataFrame:
     """``n_docs`` and a mergeable ``sketch`` of the distinct words, per value of ``by``."""
@@ -21,14 +19,17 @@ def vocabulary_sketches(docs: DataFrame, by: str) -> DataFrame:
     # The sketch passes over empty strings, and the empty word is a word, so it is fed hashes.
     word_hash = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
     opens_doc = F.coalesce("token_no", F.lit(0)) == 0
-    return (
-        tokens.select(by, opens_doc.alias("opens_doc"), word_hash.alias("word_hash"))
-        .groupBy(by)
+    parts = (
+        tokens.select(by, merge_group(), opens_doc.alias("opens_doc"), word_hash.alias("word_hash"))
+        .groupBy(by, "merge_group")
         .agg(
             F.count_if("opens_doc").alias("n_docs"),
             F.hll_sketch_agg("word_hash", REGISTER_BITS).alias("sketch"),
         )
     )
+    return parts.groupBy(by).agg(
+        F.sum("n_docs").alias("n_docs"), F.hll_union_agg("sketch").alias("sketch")
+    )
 
 
 def vocabulary_estimates(sketches: DataFrame, by: str) -> DataFrame:
@@ -60,9 +61,8 @@ def frequent_words(docs: DataFrame, share: float) -> DataFrame:
     n_counters = math.ceil(3.5 / (share / 4))
     n_candidates = math.ceil(2 / share)
 
-    grouped = docs.select("line", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
     summaries = (
-        occurrences(grouped, "merge_group")
+        occurrences(docs.select("line", merge_group()), "merge_group")
         .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(word, {n_counters})").alias("sketch"),

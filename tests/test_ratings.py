@@ -161,6 +161,12 @@ def test_quantiles_are_within_their_rank_error(spark, any_dir):
         assert (values <= estimate + 1e-9).mean() >= pct / 100 - 0.001
 
 
+def test_quantiles_of_many_distinct_values(spark):
+    values = spark.range(2_000_000, numPartitions=20).selectExpr("id / 2e6 AS norm_rating")
+    for pct, _, estimate in ratings.norm_rating_quantiles(values, range(1, 100)).collect():
+        assert estimate == pytest.approx(pct / 100, abs=0.001)
+
+
 def test_users_join_the_nearest_segment(spark, filled_dir):
     segments = queries.user_segments(spark, filled_dir)
     assert_matches_sql(
