@@ -4,29 +4,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fields(line: Column, separator: str, limit: int = -1) -> Column:
-    """Split a line on a space or a comma and drop the trailing empty fields.
+def fields(column: str, separator: str, limit: int = -1) -> Column:
+    """Split a column of lines on a space or a comma and drop the trailing empty fields.
 
     Leading and inner empty fields stay, and quotes mean nothing. An empty line has one empty
     field; a line of separators alone has none. With a ``limit``, the last field holds the rest
     of the line.
     """
-    trimmed = F.rtrim(line) if separator == " " else F.rtrim(line, F.lit(separator))
-    only_separators = line.startswith(separator) & (trimmed == "")
+    if separator == " ":
+        trimmed = F.rtrim(column)
+    else:
+        trimmed = F.expr(f"trim(TRAILING '{separator}' FROM `{column}`)")
+    only_separators = F.col(column).startswith(separator) & (trimmed == "")
     return F.when(only_separators, F.array()).otherwise(F.split(trimmed, separator, limit))
 
 
-def words(line: Column) -> Column:
+def words(column: str) -> Column:
     """The words of a line: its fields between single spaces, with case and punctuation kept."""
-    return fields(line, " ")
+    return fields(column, " ")
 
 
-def lines(text: Column) -> Column:
+def lines(column: str) -> Column:
     """Cut a text at LF, CRLF or a lone CR.
 
     A final line ending starts no further line, and a null or empty text has no lines.
     """
-    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    unified = F.replace(F.replace(column, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     pieces = F.split(F.coalesce(unified, F.lit("")), "\n")
     return F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
 

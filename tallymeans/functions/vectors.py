@@ -12,8 +12,8 @@ from tallymeans.functions.numbers import sql_double
 
 # Written-out arithmetic runs in whole-stage codegen. Beyond about this many terms the generated
 # method is too large for the JVM to compile, and an Arrow batch in NumPy is many times faster.
-# A centre takes one term per coordinate, and one for its scale and offset.
-MAX_WRITTEN_OUT_TERMS = 90
+# Besides the squares, reading each coordinate and scaling each distance count as a term.
+MAX_WRITTEN_OUT_TERMS = 100
 
 
 def all_finite(vector: Column) -> Column:
@@ -52,7 +52,7 @@ def with_center_distances(
     scales = np.ones(n_centers) if scales is None else scales
     offsets = np.zeros(n_centers) if offsets is None else offsets
 
-    if n_centers * (width + 1) > MAX_WRITTEN_OUT_TERMS:
+    if (n_centers + 1) * (width + 1) > MAX_WRITTEN_OUT_TERMS:
 
         @F.arrow_udf("array<double>")
         def center_distances(features: pa.Array) -> pa.Array:

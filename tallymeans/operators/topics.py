@@ -103,7 +103,7 @@ def describe_topics(topics: Topics, n_words: int) -> DataFrame:
 
 
 def _document_counts(docs: DataFrame, *by: str) -> DataFrame:
-    held = F.explode(F.array_distinct(words(F.col("line")))).alias("word")
+    held = F.explode(F.array_distinct(words("line"))).alias("word")
     counts = docs.select(*by, held).groupBy(*by, "word").agg(F.count("*").alias("n_docs"))
     return counts.where(F.col("word") != "")
 

@@ -15,7 +15,7 @@ REGISTER_BITS = 14
 
 def vocabulary_sketches(docs: DataFrame, by: str) -> DataFrame:
     """``n_docs`` and a mergeable ``sketch`` of the distinct words, per value of ``by``."""
-    tokens = docs.select(by, F.posexplode_outer(words(F.col("line"))).alias("token_no", "word"))
+    tokens = docs.select(by, F.posexplode_outer(words("line")).alias("token_no", "word"))
     # The sketch passes over empty strings, and the empty word is a word, so it is fed hashes.
     word_hash = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
     opens_doc = F.coalesce("token_no", F.lit(0)) == 0

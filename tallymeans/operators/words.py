@@ -22,12 +22,12 @@ from tallymeans.sources.shards import spread
 
 def tokenize(docs: DataFrame) -> DataFrame:
     """``doc_id, token_no, word`` for every word occurrence, with places counted from 0."""
-    return docs.select("doc_id", F.posexplode(words(F.col("line"))).alias("token_no", "word"))
+    return docs.select("doc_id", F.posexplode(words("line")).alias("token_no", "word"))
 
 
 def occurrences(docs: DataFrame, *keep: str) -> DataFrame:
     """One row per word occurrence: the ``keep`` columns and ``word``."""
-    return docs.select(*keep, F.explode(words(F.col("line"))).alias("word"))
+    return docs.select(*keep, F.explode(words("line")).alias("word"))
 
 
 def term_frequencies(docs: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     A document is one row, so its words are sorted and their runs measured in place, where a
     grouping would shuffle nearly every token of the corpus.
     """
-    in_order = docs.select("doc_id", F.sort_array(words(F.col("line"))).alias("words"))
+    in_order = docs.select("doc_id", F.sort_array(words("line")).alias("words"))
     run_ends = F.filter(
         F.sequence(F.lit(0), F.size("words")),
         lambda end: (end > 0) & ~F.get("words", end - 1).eqNullSafe(F.get("words", end)),
@@ -112,7 +112,7 @@ def word_statistics(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     tokens = docs.select(
         *by,
         F.col("line").isNotNull().alias("is_doc"),
-        F.posexplode_outer(words(F.col("line"))).alias("token_no", "word"),
+        F.posexplode_outer(words("line")).alias("token_no", "word"),
     )
     opens_doc = F.col("is_doc") & (F.coalesce("token_no", F.lit(0)) == 0)
     counts = tokens.groupBy(*by, "word").agg(
@@ -128,7 +128,7 @@ def word_statistics(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def split_into_lines(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per ``line``. A text without lines leaves one null line."""
-    return texts.withColumn("lines", lines(F.col("text"))).select(
+    return texts.withColumn("lines", lines("text")).select(
         *(name for name in texts.columns if name != "text"), F.explode_outer("lines").alias("line")
     )
 
@@ -208,7 +208,7 @@ def _counts_and_total(docs: DataFrame) -> DataFrame:
 
 
 def _with_words(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("words", words(F.col("line"))).withColumn("n_tokens", F.size("words"))
+    return docs.withColumn("words", words("line")).withColumn("n_tokens", F.size("words"))
 
 
 def _by_frequency() -> list[Column]:

@@ -26,7 +26,7 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
     """
     product, user, rating_text, time_text = (F.get("_fields", i) for i in range(4))
     rating = F.col("_rating")
-    split = lines.withColumn("_fields", fields(F.col("line"), ",", limit=5)).withColumn(
+    split = lines.withColumn("_fields", fields("line", ",", limit=5)).withColumn(
         "_rating",
         F.when(matches(rating_text, rf" *+(?:NaN|{DECIMAL}) *+"), rating_text.try_cast("double")),
     )
@@ -97,7 +97,7 @@ def format_labeled_points(points: DataFrame) -> DataFrame:
 
 def usual_width(lines: DataFrame, separator: str, extra_fields: int = 1) -> int:
     """The commonest number of coordinates in lines that end with ``extra_fields`` other fields."""
-    width = F.size(fields(F.col("line"), separator)) - extra_fields
+    width = F.size(fields("line", separator)) - extra_fields
     counts = lines.groupBy(width.alias("width")).count().where(F.col("width") > 0)
     commonest = counts.orderBy(F.desc("count"), "width").first()
     if commonest is None:
@@ -113,7 +113,7 @@ def accepted(parsed: DataFrame, *columns: str) -> DataFrame:
 def _with_coordinates(lines: DataFrame, separator: str, number: str, width: int) -> DataFrame:
     """Add the fields, and the first ``width`` of them as doubles if all those are numbers."""
     starts_with_numbers = F.col("line").rlike(rf"\A(?:{number}(?:{separator}|\z)){{{width}}}+")
-    return lines.withColumn("_fields", fields(F.col("line"), separator)).withColumn(
+    return lines.withColumn("_fields", fields("line", separator)).withColumn(
         "_coordinates",
         F.when(starts_with_numbers, F.slice("_fields", 1, width).try_cast("array<double>")),
     )

@@ -57,7 +57,7 @@ def test_length_counts_utf16_units(spark, word, length):
     [(None, []), ("", []), ("\n", [""]), ("a\r\nb\rc\n\n", ["a", "b", "c", ""]), ("a\f", ["a\f"])],
 )
 def test_cutting_text_into_lines(table, text, expected):
-    assert table([(text,)], "text string").select(lines(F.col("text"))).first()[0] == expected
+    assert table([(text,)], "text string").select(lines("text")).first()[0] == expected
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
