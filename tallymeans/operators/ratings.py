@@ -8,6 +8,7 @@ compare verbatim, and one NaN rating makes its user's mean NaN.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 # The bound on the users that are fetched and broadcast to find the top products.
 MAX_CONTENDERS = 100_000
 
+# Up to this many of them are also named in a filter, with which Parquet skips the other users.
+MAX_NAMED_USERS = 100
+
 # A KLL sketch of this size takes about 200 KB. In 99 runs of 100, ranks are off by less than 0.04%.
 QUANTILE_SKETCH_SIZE = 8192
 
@@ -196,14 +200,21 @@ def _contending_reviews(reviews: DataFrame, users: DataFrame, limit: int) -> Dat
 
     contenders = leaders.filter(leaders["lead"].to_numpy() >= floor)
     if len(contenders) < room:
-        means = reviews.sparkSession.createDataFrame(contenders).drop("lead", "best_product")
-        centered = _subtract_means(reviews.join(F.broadcast(means), "user_id"))
+        centered = _center_on(reviews, contenders.drop_columns(["lead", "best_product"]))
     else:
         # The list is full, so users beyond it may reach the floor too.
         centered = center_ratings(reviews)
     return centered.where(F.col("norm_rating") >= floor)
 
 
+def _center_on(reviews: DataFrame, means: pa.Table) -> DataFrame:
+    """The centred reviews of the few users whose means are given."""
+    if len(means) <= MAX_NAMED_USERS:
+        reviews = reviews.where(F.col("user_id").isin(means["user_id"].to_pylist()))
+    known = F.broadcast(reviews.sparkSession.createDataFrame(means))
+    return _subtract_means(reviews.join(known, "user_id"))
+
+
 def _leading_users(users: DataFrame, limit: int) -> DataFrame:
     mean = F.col("rating_sum") / F.col("n_reviews")
     leads = users.select(

@@ -69,7 +69,8 @@ class TopProducts(StreamJob):
     """``rank_no, product_id, max_norm_rating`` of the best products over all reviews so far.
 
     A new review shifts its user's mean and with it earlier scores, so the reviews are kept. Running
-    totals per user tell whose reviews can reach the top, and only those are centred again.
+    totals per user tell whose reviews can reach the top, and only those are centred again. The
+    files are sorted by user, so finding them reads a few pages of each, not the whole history.
     """
 
     def __init__(self, spark: SparkSession, path: str, limit: int):
@@ -97,7 +98,7 @@ class TopProducts(StreamJob):
         return ratings.complete_reviews(stream).select("product_id", "user_id", "rating")
 
     def take(self, batch: DataFrame, batch_no: int) -> None:
-        self._reviews.add(batch_no, batch)
+        self._reviews.add(batch_no, batch.sortWithinPartitions("user_id"))
         self._users.add(batch_no, ratings.user_totals(batch))
         top = ratings.top_products(self._reviews.read(), self._limit, self._users.read())
         self._top.replace(batch_no, top)
