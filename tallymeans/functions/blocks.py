@@ -5,6 +5,7 @@ contiguous rows.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,11 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Work is cut into strips whose matrices have about this many values, and stay in the CPU cache.
-STRIP_VALUES = 2**15
+STRIP_VALUES = 2**16
+
+# Packed rows are about this long. Longer ones would be fewer, but Spark caches, spills and sends
+# rows 10,000 at a time, and each such batch must fit in memory many times over.
+PACKED_ROW_BYTES = 256
 
 
 def to_block(features: pa.Array, width: int) -> np.ndarray:
@@ -28,6 +33,30 @@ def to_vectors(block: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * width, block.T.ravel())
 
 
+def pack(features: pa.Array, weights: pa.Array, keys: pa.Array, width: int) -> pa.Array:
+    """Points as binary values that each hold a few fixed-size records."""
+    records = np.empty(len(features), _record_type(width))
+    records["features"] = features.flatten().to_numpy().reshape(-1, width)
+    records["weight"], records["key"] = weights.to_numpy(), keys.to_numpy()
+    data = records.tobytes()
+    step = max(PACKED_ROW_BYTES // records.itemsize, 1) * records.itemsize
+    return pa.array([data[i : i + step] for i in range(0, len(data), step)], pa.binary())
+
+
+def unpack(packed: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The blocks, weights and keys in an array of packed values."""
+    packed = packed.cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]]
+    records = np.frombuffer(data[start:end], _record_type(width))
+    for part in (records[strip] for strip in strips(len(records), width + 2)):
+        yield part["features"].T.copy(), part["weight"].copy(), part["key"].copy()
+
+
+def _record_type(width: int) -> np.dtype:
+    return np.dtype([("features", float, (width,)), ("weight", float), ("key", np.int64)])
+
+
 def strips(n_points: int, values_per_point: int) -> list[slice]:
     """Consecutive slices that cover the points."""
     step = max(STRIP_VALUES // values_per_point, 8)

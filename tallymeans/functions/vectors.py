@@ -52,28 +52,35 @@ def with_center_distances(
     scales = np.ones(n_centers) if scales is None else scales
     offsets = np.zeros(n_centers) if offsets is None else offsets
 
-    if (n_centers + 1) * (width + 1) > MAX_WRITTEN_OUT_TERMS:
-
-        @F.arrow_udf("array<double>")
-        def center_distances(features: pa.Array) -> pa.Array:
-            sqdists = blocks.squared_distances(blocks.to_block(features, width), centers)
-            return blocks.to_vectors(scales[:, None] * sqdists + offsets[:, None])
+    if (n_centers + 1) * (width + 1) <= MAX_WRITTEN_OUT_TERMS:
+        coordinates = [f"coalesce(get(features, {i}), 0D) AS _x{i}" for i in range(width)]
+        distances = _written_out_distances(centers, scales, offsets)
+    else:
+        coordinates, distances = [], _batched_distances(centers, scales, offsets)
+    # Exploding a single element keeps later filters from being pushed down, each with its own
+    # copy of all that arithmetic.
+    return points.selectExpr("*", *coordinates).select(
+        *points.columns, F.explode(F.array(distances)).alias("distances")
+    )
 
-        return points.withColumn("distances", center_distances("features"))
 
+def _written_out_distances(centers: np.ndarray, scales: np.ndarray, offsets: np.ndarray) -> Column:
     terms = []
     for center, scale, offset in zip(centers, scales, offsets):
         term = _sum_of_squares([f"(_x{i} - {sql_double(x)})" for i, x in enumerate(center)])
         if (scale, offset) != (1, 0):
             term = f"{sql_double(scale)} * ({term}) + {sql_double(offset)}"
         terms.append(term)
-    coordinates = [f"coalesce(get(features, {i}), 0D) AS _x{i}" for i in range(width)]
-    distances = F.expr(f"array({', '.join(terms)})").cast("array<double>")
-    # Exploding a single element keeps later filters from being pushed down, each with its own
-    # copy of all that arithmetic.
-    return points.selectExpr("*", *coordinates).select(
-        *points.columns, F.explode(F.array(distances)).alias("distances")
-    )
+    return F.expr(f"array({', '.join(terms)})").cast("array<double>")
+
+
+def _batched_distances(centers: np.ndarray, scales: np.ndarray, offsets: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def center_distances(features: pa.Array) -> pa.Array:
+        sqdists = blocks.squared_distances(blocks.to_block(features, centers.shape[1]), centers)
+        return blocks.to_vectors(scales[:, None] * sqdists + offsets[:, None])
+
+    return center_distances("features")
 
 
 def _sum_of_squares(gaps: list[str]) -> str:

@@ -11,14 +11,14 @@ from tallymeans.operators.kmeans.fitting import (
     refine_resumably,
 )
 from tallymeans.operators.kmeans.model import KMeansModel
-from tallymeans.operators.kmeans.passes import PointSet, ClusterTotals
+from tallymeans.operators.kmeans.passes import ClusterTotals, PointSet
 from tallymeans.operators.kmeans.scoring import ModelScore, best_scored, score_models
 
 __all__ = [
-    "PointSet",
     "ClusterTotals",
     "KMeansModel",
     "ModelScore",
+    "PointSet",
     "best_scored",
     "convergence_trace",
     "fit",

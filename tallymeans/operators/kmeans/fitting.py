@@ -14,7 +14,7 @@ from tallymeans.arguments import require_non_negative, require_positive
 from tallymeans.functions import blocks
 from tallymeans.functions.draws import DEFAULT_SEED
 from tallymeans.operators.kmeans.model import KMeansModel
-from tallymeans.operators.kmeans.passes import PointSet, ClusterTotals
+from tallymeans.operators.kmeans.passes import ClusterTotals, PointSet
 from tallymeans.operators.kmeans.seeding import draw_candidates, pick_start
 from tallymeans.sources.folders import Folder
 

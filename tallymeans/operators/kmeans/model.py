@@ -77,12 +77,9 @@ class KMeansModel:
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the nearest ``cluster_no``, ties to the lowest, and the ``sqdist`` to its centre."""
         measured = with_center_distances(points, self.centers)
-        nearest = (F.array_position("distances", F.col("sqdist")) - 1).cast("int")
-        return (
-            measured.withColumn("sqdist", F.array_min("distances"))
-            .withColumn("cluster_no", nearest)
-            .drop("distances")
-        )
+        least = F.array_min("distances")
+        nearest = (F.array_position("distances", least) - 1).cast("int")
+        return measured.withColumns({"cluster_no": nearest, "sqdist": least}).drop("distances")
 
     def describe(self, points: DataFrame, **counted: Column) -> DataFrame:
         """``cluster_no, center, n_points, cost`` per centre, those without points included.

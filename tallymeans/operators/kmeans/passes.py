@@ -1,7 +1,7 @@
 """Passes over cached points that each boil them down to a few sums."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,8 +15,6 @@ from tallymeans.operators.array_sums import sum_arrays
 from tallymeans.operators.clusters import Moments
 from tallymeans.operators.kmeans.model import KMeansModel
 
-_PACKED = ["block", "weights", "keys"]
-
 
 @dataclass(frozen=True, eq=False)
 class ClusterTotals:
@@ -62,27 +60,26 @@ class ClusterTotals:
 
 
 class PointSet:
-    """Usable points, packed into blocks and cached for the span of a ``with`` statement.
+    """Usable points, packed and cached for the span of a ``with`` statement.
 
     They have a unique ``point_id`` and ``features``; a ``weight`` column makes a row count as
-    that many equal points. Each Arrow batch becomes one row of raw arrays, so a pass converts no
-    single points. The cache spills to disk and keeps its lineage, so the share of a lost executor
-    is simply read again. No pass moves the points.
+    that many equal points. They are kept as raw bytes, so a pass converts no single values. The
+    cache spills to disk and keeps its lineage, so the share of a lost executor is simply read
+    again. No pass moves the points.
     """
 
     def __init__(self, points: DataFrame, width: int, weight: str | None = None):
         self.width = width
 
         def pack(batches):
-            for features, weights, keys in (batch.columns for batch in batches):
-                arrays = blocks.to_block(features, width), weights.to_numpy(), keys.to_numpy()
-                yield pa.record_batch([[each.tobytes()] for each in arrays], names=_PACKED)
+            for batch in batches:
+                yield pa.record_batch({"packed": blocks.pack(*batch.columns, width)})
 
         self._packed = points.select(
             "features",
             (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
             F.xxhash64("point_id").alias("key"),
-        ).mapInArrow(pack, ", ".join(f"{name} binary" for name in _PACKED))
+        ).mapInArrow(pack, "packed binary")
 
     def __enter__(self) -> Self:
         self._packed.persist()
@@ -109,10 +106,11 @@ class PointSet:
 
         ``keys`` are hashes of the point ids, for ``blocks.uniform``.
         """
-        unpack = _unpacker(self.width)
+        width = self.width
 
         def measure_batch(batch):
-            return [sum(np.concatenate(measure(*arrays), axis=None) for arrays in unpack(batch))]
+            results = (measure(*arrays) for arrays in blocks.unpack(batch["packed"], width))
+            return [sum(np.concatenate(result, axis=None) for result in results)]
 
         return sum_arrays(self._packed, measure_batch, sizes)
 
@@ -121,27 +119,14 @@ class PointSet:
 
         About ``rate * cost`` points are returned, however many there are.
         """
-        centers, unpack = model.centers, _unpacker(self.width)
+        centers, width = model.centers, self.width
 
         def task(batches):
             for batch in batches:
-                for block, weights, keys in unpack(batch):
+                for block, weights, keys in blocks.unpack(batch["packed"], width):
                     sqdists = blocks.own_distances(block, centers, blocks.nearest(block, centers))
                     drawn = blocks.uniform(keys, *seeds) < rate * weights * sqdists
                     yield pa.record_batch({"features": blocks.to_vectors(block[:, drawn])})
 
         fetched = self._packed.mapInArrow(task, "features array<double>").toArrow()
         return blocks.to_block(fetched["features"].combine_chunks(), self.width).T
-
-
-def _unpacker(width: int) -> Callable[[pa.RecordBatch], Iterator[tuple]]:
-    def unpack(batch):
-        for row in zip(*batch.columns):
-            block, weights, keys = (value.as_buffer() for value in row)
-            yield (
-                np.frombuffer(block).reshape(width, -1),
-                np.frombuffer(weights),
-                np.frombuffer(keys, dtype=np.int64),
-            )
-
-    return unpack

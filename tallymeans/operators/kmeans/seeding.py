@@ -12,7 +12,7 @@ import numpy as np
 
 from tallymeans.functions import blocks
 from tallymeans.operators.kmeans.model import KMeansModel
-from tallymeans.operators.kmeans.passes import PointSet, ClusterTotals
+from tallymeans.operators.kmeans.passes import ClusterTotals, PointSet
 
 # Two draws usually give enough candidates. A few very far points can use up a draw, so more follow.
 MAX_OPTIONAL_DRAWS = 6

@@ -27,6 +27,7 @@ def scan_text_lines(spark: SparkSession, data_dir: str, path: str | None = None)
     documents = read_table(spark, data_dir, "documents")
     texts = documents.where(F.col("text").isNotNull()).withColumnRenamed("text", "line")
     path = path or new_work_path(spark, "texts")
+    # Every text is written: one in eight to the compressed files, the others to the plain ones.
     compress = bucket(8, DEFAULT_SEED, "doc_id") == 0
     write_lines(texts.where(~compress), f"{path}/plain")
     write_lines(texts.where(compress), f"{path}/compressed", compression="gzip")

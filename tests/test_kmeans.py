@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,6 +43,16 @@ def test_screening_never_changes_a_label(lattice, offset):
     assert blocks.nearest(block, centers).tolist() == exact.tolist()
 
 
+@pytest.mark.parametrize("width", [1, 8, 100])
+def test_packed_rows_stay_short_and_unpack_exactly(width):
+    block, keys = np.random.default_rng(0).normal(size=(width, 9001)), -np.arange(9001)
+    packed = blocks.pack(blocks.to_vectors(block), pa.array(keys / 2), pa.array(keys), width)
+    assert len(packed[0].as_py()) <= max(blocks.PACKED_ROW_BYTES, 8 * (width + 2))
+    parts = [*blocks.unpack(packed[:11], width), *blocks.unpack(packed[11:], width)]
+    for unpacked, original in zip(zip(*parts), (block, keys / 2, keys)):
+        assert np.array_equal(np.hstack(unpacked), original)
+
+
 @pytest.mark.parametrize("width", [1, 100], ids=["written out", "arrow batches"])
 def test_ties_go_to_the_lowest_centre(points_of, width):
     model = KMeansModel(np.array([[4.0], [0.0], [0.0]]).repeat(width, axis=1))

@@ -102,6 +102,14 @@ def test_every_line_lands_in_exactly_one_table(spark, odd_dir, tmp_path):
     assert {row.status for row in job.rejected().collect()} == {"too_few_fields", "bad_rating"}
 
 
+def test_every_usable_point_is_stored_once_with_its_label(spark, odd_dir, tmp_path):
+    job = DriftMonitor(spark, str(tmp_path), MODEL)
+    for stream in replay(read_table(spark, odd_dir, "vector_points"), deal(2), f"{job.path}/input"):
+        job.drain(stream)
+    expected = MODEL.assign(vectors(spark, odd_dir))
+    assert_same_rows(job.labeled_points().collect(), expected.collect())
+
+
 def test_lateness_is_judged_by_each_review_s_own_arrival(spark, table, tmp_path):
     arrival, instant = datetime.datetime(2024, 3, 12), datetime.timedelta(microseconds=1)
     written = {
