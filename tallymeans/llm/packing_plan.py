@@ -39,10 +39,13 @@ def solved_patterns(left: np.ndarray) -> Iterator[Pattern]:
     bin_of = -(-np.arange(window + 1) * n_bins // window)
     demand = np.bincount(bin_of, left)
     combinations = filling_combinations(demand > 0)
-    repeats = np.rint(solve_repeats(combinations, demand)).astype(np.int64)
+    # Short pieces are easy to place later, and a frequent length must not use up all partners.
+    weights = np.linspace(0, 1, n_bins + 1) ** 2 / np.maximum(demand, 1)
+    repeats = np.rint(solve_repeats(combinations, demand, weights)).astype(np.int64)
     lengths_in = np.split(np.arange(window + 1), np.flatnonzero(np.diff(bin_of)) + 1)
 
-    for chosen in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
+    # The solution may ask for more pieces than exist. The longest are served first.
+    for chosen in sorted(np.flatnonzero(repeats), key=lambda row: -combinations[row, -1]):
         choices = [lengths_in[number] for number in combinations[chosen] if number]
         wanted = int(repeats[chosen])
         while wanted and (pieces := _longest_left(choices, left)):
@@ -59,8 +62,8 @@ def filling_combinations(occupied: np.ndarray) -> np.ndarray:
     return rows[(occupied[rows] | (rows == 0)).all(axis=1)]
 
 
-def solve_repeats(combinations: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """Repeats ``x >= 0`` of the combinations that minimise ``|supply(x) - demand|``.
+def solve_repeats(combinations: np.ndarray, demand: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Repeats ``x >= 0`` of the combinations that minimise ``weights @ (supply(x) - demand)**2``.
 
     This is Lawson and Hanson's active-set method. The matrix has three entries per column and is
     never built; the inverse of the active columns' Gram matrix is updated as they come and go.
@@ -68,20 +71,20 @@ def solve_repeats(combinations: np.ndarray, demand: np.ndarray) -> np.ndarray:
     active, repeats, inverse = np.empty(0, np.intp), np.empty(0), np.empty((0, 0))
     slots = np.ascontiguousarray(combinations.T)
 
-    def supply(columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        per_bin = np.bincount(slots[:, columns].ravel(), np.tile(weights, 3), len(demand))
+    def supply(columns: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        per_bin = np.bincount(slots[:, columns].ravel(), np.tile(amounts, 3), len(demand))
         per_bin[0] = 0
         return per_bin
 
-    fit = demand[slots].sum(axis=0)
+    fit = (weights * demand)[slots].sum(axis=0)
     for _ in range(6 * len(demand) if len(combinations) else 0):
-        gains = (demand - supply(active, repeats)).take(slots).sum(axis=0)
+        gains = (weights * (demand - supply(active, repeats))).take(slots).sum(axis=0)
         best = gains.argmax()
         column = supply(np.array([best]), np.ones(1))
-        overlaps = column[slots[:, active]].sum(axis=0)
+        overlaps = (weights * column)[slots[:, active]].sum(axis=0)
         edge = np.append(inverse @ overlaps, -1)
-        novelty = column @ column - overlaps @ edge[:-1]
-        if gains[best] <= 1e-3 + 1e-9 * demand.max() or novelty <= 1e-9:
+        novelty = weights @ column**2 - overlaps @ edge[:-1]
+        if gains[best] <= 1e-7 * fit.max() or novelty <= 1e-9 * weights @ column**2:
             break
         inverse = np.pad(inverse, (0, 1))
         inverse += np.outer(edge, edge / novelty)
