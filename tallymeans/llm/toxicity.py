@@ -4,10 +4,11 @@ The terms of a text are its lower-cased runs of letters and digits, and their st
 add a weight for each term that occurs and, for each pair of them, the dot product of their
 factors. So an insult and the name of a group can be harmless apart and toxic together.
 
-Terms count by presence, so one toxic sentence is not diluted by a long text. Penalties drive the
-weights and factors of idle terms to zero, so length alone does not raise the score either. An
-empty or null text gets the score of the bias. A model that saw no labelled row scores every text
-0.1. Only the text is an input, so equal texts get equal scores.
+A term's first few occurrences each count as a feature, and further ones not at all. So a repeated
+slur can weigh more than a mention, and one toxic sentence is not diluted by a long text. Penalties
+drive the weights and factors of idle features to zero. An empty or null text gets the score of the
+bias, and a model that saw no labelled row scores every text 0.1. Only the text is an input, so
+equal texts get equal scores.
 """
 
 import re
@@ -27,18 +28,21 @@ from tallymeans.llm.training import Weights, fit_on_sample, sigmoid
 N_FACTORS = 4
 
 # A word's first so many characters are terms too, which lets inflected forms share a weight.
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# The model learns the terms whose presence says most about the label, among those in enough texts.
-MAX_TERMS = 1000
-MIN_TEXTS = 3
+# Term ``t`` has the features from ``t * N_COUNTED``, one for each of its first occurrences.
+N_COUNTED = 3
+
+# The model learns the terms whose presence says most about the labels, and at least MIN_GAIN nats.
+# It also learns the most common terms, which may say nothing alone and much in a pair.
+N_TELLING_TERMS = 1000
+MIN_GAIN = 7
+N_COMMON_TERMS = 100
 
 _TERM = re.compile(r"[^\W_]+")
 
-_N_STEPS = 300
-_LEARNING_RATE = 1.0
-_WEIGHT_PENALTY = 1.0
-_FACTOR_PENALTY = 3.0
+_N_STEPS = 100
+_PENALTIES = {"bias": 0.0, "weights": 0.1, "factors": 0.5}
 
 
 def fit_toxicity_model(
@@ -63,46 +67,66 @@ def with_toxicity_score(docs: DataFrame, model: Weights) -> DataFrame:
 
 def score(model: Weights, texts: pa.Array, memo: WordMemo | None = None) -> np.ndarray:
     """The probability that each text is toxic."""
-    found = _occurrences(texts, model["terms"], memo or WordMemo(_hash_terms))
+    found = _features(texts, model["terms"], memo or WordMemo(_hash_terms))
     return sigmoid(_forward(model, *found, len(texts))[0])
 
 
 def train(texts: pa.Array, labels: np.ndarray, n_factors: int, seed: int) -> Weights:
-    """Fit by proximal AdaGrad on the logistic loss, and keep the terms that remain in use."""
+    """Fit the weights alone and then all together, so that pairs explain only what terms cannot."""
     memo = WordMemo(_hash_terms)
-    terms = _telling_terms(texts, labels, memo)
-    text_nos, term_nos = _occurrences(texts, terms, memo)
-    prior = (labels.sum() + 0.1) / (len(labels) + 1)
-    model = {
-        "bias": np.full((1, 1), np.log(prior / (1 - prior)), float),
-        "weights": np.zeros((len(terms), 1)),
-        "factors": np.random.default_rng(seed).normal(0, 0.05, (len(terms), n_factors)),
-    }
-    penalties = {"bias": 0, "weights": _WEIGHT_PENALTY, "factors": _FACTOR_PENALTY}
-    history = {name: np.ones((len(values), 1)) for name, values in model.items()}
-    for step in range(_N_STEPS if len(labels) else 0):
+    terms = _choose_terms(texts, labels, memo)
+    found = _features(texts, terms, memo)
+    prior = (float(labels.sum()) + 0.1) / (len(labels) + 1)
+    weights = np.zeros((len(terms) * N_COUNTED, 1))
+    model = {"terms": terms, "bias": np.log([[prior / (1 - prior)]]), "weights": weights}
+    for width in (0, n_factors):
+        model["factors"] = np.random.default_rng(seed).normal(0, 0.02, (len(weights), width))
+        _descend(model, *found, labels)
+    return model
+
+
+def _descend(model: Weights, text_nos: np.ndarray, feature_nos: np.ndarray, labels: np.ndarray):
+    """Accelerated proximal gradient steps (Beck and Teboulle, 2009) on the penalised loss.
+
+    The penalty is on the norm of each feature's row, and grows as the noise in its gradient does.
+    """
+    n_texts = np.bincount(feature_nos, minlength=len(model["weights"]))[:, None] + 1
+    spreads = {"bias": len(labels) + 1, "weights": n_texts, "factors": n_texts}
+
+    def loss(point: Weights) -> float:
+        logits = _forward(point, text_nos, feature_nos, len(labels))[0]
+        return (np.logaddexp(0, logits) - labels * logits).sum()
+
+    ahead, rate = dict(model), 1.0
+    for step in range(_N_STEPS):
         # Factors only grow in pairs, so they get time to find each other before they are taxed.
         strictness = min(1, 4 * step / _N_STEPS)
-        for name, gradient in gradients(model, text_nos, term_nos, labels).items():
-            history[name] += (gradient**2).sum(axis=1, keepdims=True)
-            rate = _LEARNING_RATE * (0.3 if name == "factors" else 1) / np.sqrt(history[name])
-            moved = model[name] - rate * gradient
-            norms = np.linalg.norm(moved, axis=1, keepdims=True).clip(1e-12)
-            model[name] = moved * (1 - strictness * rate * penalties[name] / norms).clip(0)
-
-    in_use = model["weights"].any(axis=1) | model["factors"].any(axis=1)
-    kept = {name: model[name][in_use] for name in ("weights", "factors")}
-    return {"bias": model["bias"], "terms": terms[in_use], **kept}
+        level, slopes = loss(ahead), gradients(ahead, text_nos, feature_nos, labels)
+        while True:
+            trial, bound = {}, level + 1e-9
+            for name, spread in spreads.items():
+                moved = ahead[name] - rate / spread * slopes[name]
+                tax = strictness * _PENALTIES[name] * rate / np.sqrt(spread)
+                norms = np.linalg.norm(moved, axis=1, keepdims=True).clip(1e-12)
+                trial[name] = moved * (1 - tax / norms).clip(0)
+                change = trial[name] - ahead[name]
+                bound += (change * (slopes[name] + change * spread / (2 * rate))).sum()
+            if loss(trial) <= bound:
+                break
+            rate /= 2
+        ahead = {name: w + step / (step + 3) * (w - model[name]) for name, w in trial.items()}
+        model |= trial
+        rate *= 1.1
 
 
 def gradients(
-    model: Weights, text_nos: np.ndarray, term_nos: np.ndarray, labels: np.ndarray
+    model: Weights, text_nos: np.ndarray, feature_nos: np.ndarray, labels: np.ndarray
 ) -> Weights:
-    """The gradient of the summed loss, given which terms occur in which texts."""
-    logits, sums = _forward(model, text_nos, term_nos, len(labels))
+    """The gradient of the summed loss, given which texts have which features."""
+    logits, sums = _forward(model, text_nos, feature_nos, len(labels))
     errors = (sigmoid(logits) - labels)[:, None]
     per_text = np.hstack([errors, errors * sums])
-    totals = _sum_rows(per_text, text_nos, term_nos, len(model["weights"]))
+    totals = _sum_rows(per_text, text_nos, feature_nos, len(model["weights"]))
     return {
         "bias": errors.sum(keepdims=True),
         "weights": totals[:, :1],
@@ -111,11 +135,11 @@ def gradients(
 
 
 def _forward(
-    model: Weights, text_nos: np.ndarray, term_nos: np.ndarray, n_texts: int
+    model: Weights, text_nos: np.ndarray, feature_nos: np.ndarray, n_texts: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's log-odds and summed factors. All pairs cost as much as all single terms."""
+    """Each text's log-odds and summed factors. All pairs cost as much as all features."""
     own = model["weights"] - (model["factors"] ** 2).sum(axis=1, keepdims=True) / 2
-    totals = _sum_rows(np.hstack([own, model["factors"]]), term_nos, text_nos, n_texts)
+    totals = _sum_rows(np.hstack([own, model["factors"]]), feature_nos, text_nos, n_texts)
     sums = totals[:, 1:]
     return model["bias"].item() + totals[:, 0] + (sums**2).sum(axis=1) / 2, sums
 
@@ -125,40 +149,40 @@ def _sum_rows(rows: np.ndarray, sources: np.ndarray, targets: np.ndarray, n: int
     return np.array([np.bincount(targets, column.take(sources), n) for column in rows.T], float).T
 
 
-def _telling_terms(texts: pa.Array, labels: np.ndarray, memo: WordMemo) -> np.ndarray:
-    """The hashes of the terms that have the most mutual information with the label."""
+def _choose_terms(texts: pa.Array, labels: np.ndarray, memo: WordMemo) -> np.ndarray:
+    """The hashes of the terms with most mutual information with the label, or most texts."""
     per_label = []
     for label in (0, 1):
         codes = map(memo.encode, slices(texts.filter(labels == label)))
-        per_text = [np.frombuffer(code, "<u4") for part in codes for code in part.to_pylist()]
-        per_label.append(np.concatenate([np.empty(0, "<u4"), *map(_distinct, per_text)]))
+        hashes = (np.frombuffer(code, "<u4") for part in codes for code in part.to_pylist())
+        per_label.append(np.concatenate([np.empty(0, "<u4"), *map(pc.unique, hashes)]))
     terms, n_texts = np.unique(np.concatenate(per_label), return_counts=True)
     n_toxic = np.bincount(np.searchsorted(terms, np.sort(per_label[1])), minlength=len(terms))
 
-    def log_likelihood(toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return sum(n * np.log(n.clip(1) / total.clip(1)) for n in (toxic, total - toxic))
+    def log_likelihood(toxic, total) -> np.ndarray:
+        counts = toxic, total - toxic
+        return sum(n * np.log(np.maximum(n, 1) / np.maximum(total, 1)) for n in counts)
 
-    fit = log_likelihood(n_toxic, n_texts)
-    fit += log_likelihood(int(labels.sum()) - n_toxic, len(labels) - n_texts)
-    frequent = np.flatnonzero(n_texts >= MIN_TEXTS)
-    return terms[frequent[np.argsort(-fit[frequent], kind="stable")[:MAX_TERMS]]]
+    all_toxic = int(labels.sum())
+    gains = log_likelihood(n_toxic, n_texts) - log_likelihood(all_toxic, len(labels))
+    gains += log_likelihood(all_toxic - n_toxic, len(labels) - n_texts)
+    telling = np.argsort(-gains, kind="stable")[:N_TELLING_TERMS]
+    common = np.argsort(-n_texts, kind="stable")[:N_COMMON_TERMS]
+    return terms[np.union1d(telling[gains[telling] >= MIN_GAIN], common)]
 
 
-def _occurrences(texts: pa.Array, terms: np.ndarray, memo: WordMemo) -> tuple[np.ndarray, ...]:
-    """The numbers of text and term for each of the ``terms`` that occurs in a text."""
+def _features(texts: pa.Array, terms: np.ndarray, memo: WordMemo) -> tuple[np.ndarray, ...]:
+    """The numbers of text and feature, for each feature of the ``terms`` that a text has."""
     cells, n_done, width = [np.empty(0, np.int64)], 0, max(len(terms), 1)
     for part in slices(texts):
         hashes, starts = unpack(memo.encode(part), "<u4")
-        term_nos = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-        places = np.flatnonzero(term_nos >= 0)
+        numbers = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+        places = np.flatnonzero(numbers >= 0)
         text_nos = n_done + np.searchsorted(starts, places, side="right") - 1
-        cells.append(_distinct(text_nos * width + term_nos[places]))
+        held, counts = np.unique(text_nos * width + numbers[places], return_counts=True)
+        cells += [held[counts > seen] * N_COUNTED + seen for seen in range(N_COUNTED)]
         n_done += len(part)
-    return np.divmod(np.concatenate(cells), width)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    return pc.unique(values).to_numpy()
+    return np.divmod(np.concatenate(cells), width * N_COUNTED)
 
 
 def _hash_terms(words: list[str]) -> list[bytes]:
