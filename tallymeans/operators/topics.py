@@ -1,8 +1,12 @@
 """Grouping documents into topics by k-means on their word counts.
 
 Raw counts of short documents are nearly all equally far apart, and their silhouette only creeps
-up with k. So documents are first placed along the few principal axes on which frequent words vary
-together. There the topics stand out, and the silhouette has a peak.
+up with k. So documents are first placed along the few principal axes on which words vary together.
+There the topics stand out, and the silhouette has a peak.
+
+Every word is hashed to one of a fixed number of features, and documents stay sparse TF-IDF vectors.
+The axes come from a few passes that each multiply the documents by a thin matrix, so nothing that
+is fetched or broadcast grows with the vocabulary.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,16 +25,25 @@ from tallymeans.operators import kmeans
 from tallymeans.operators.array_sums import sum_arrays
 from tallymeans.operators.clusters import for_cluster, require_small_summary
 from tallymeans.operators.ranking import top_per_group
-from tallymeans.sources.reuse import checkpoint
+from tallymeans.sources.reuse import cached, checkpoint
 from tallymeans.sources.tables import small_table
 
+N_FEATURES = 2**15
+
+# Passes over the documents in search of the axes. Each sharpens them against the noise.
+N_PASSES = 6
+
+# Of silhouettes this close to the best, that with the fewest topics wins. A topic of one stray
+# document would otherwise always add a little.
+SILHOUETTE_MARGIN = 0.005
+
 
 @dataclass(frozen=True)
 class Topics:
     """The chosen clustering, its score, and the scores of all k that were tried.
 
-    ``documents`` is the input with a ``cluster_no``. ``texts`` has one row per distinct line:
-    ``line, n_copies, cluster_no``. The scores are over those.
+    ``documents`` is the input with a ``cluster_no``. ``texts`` has the rows that were fitted
+    and scored: ``line, n_copies, cluster_no``.
     """
 
     documents: DataFrame
@@ -43,23 +55,30 @@ class Topics:
 def find_topics(
     docs: DataFrame,
     ks: Sequence[int],
-    n_words: int = 512,
+    distinct: bool = False,
+    n_features: int = N_FEATURES,
     max_iterations: int = 20,
     seed: int = DEFAULT_SEED,
 ) -> Topics:
-    """Cluster the documents for each k, and label them all by the best silhouette.
+    """Cluster freshly read documents for each k, and label them all by the best silhouette.
 
-    Documents are placed by the ``n_words`` words that the most of them hold. Copies of a line
-    count once in the fit, or any much-copied boilerplate would become a topic.
+    Repeated documents all count, so much-copied boilerplate can become a topic. With ``distinct``,
+    the copies of a line count once in the fit, at the price of a shuffle of the texts.
     """
-    require_positive(n_words=n_words)
-    require_small_summary(n_words, n_words)
-    texts = checkpoint(docs.groupBy("line").agg(F.count("*").alias("n_copies")))
-    features, width = _positions(texts, n_words, max_axes=max(ks))
-    placed = texts.select(F.xxhash64("line").alias("point_id"), features.alias("features"))
+    require_positive(n_features=n_features)
+    require_small_summary(n_features, max(ks))
+    if distinct:
+        texts = checkpoint(docs.groupBy("line").agg(F.count("*").alias("n_copies")))
+    else:
+        texts = docs.select("line", F.lit(1).alias("n_copies"))
+    features, width = _positions(texts, n_features, max(ks), seed)
+    placed = texts.select(F.monotonically_increasing_id().alias("point_id"), "line")
+    placed = placed.withColumn("features", features)
     with kmeans.PointSet(placed, width) as points:
         scores = kmeans.score_models(points, kmeans.fit(points, ks, max_iterations, seed))
-    best = kmeans.best_scored(scores)
+    floor = kmeans.best_scored(scores).silhouette - SILHOUETTE_MARGIN
+    close = [score for score in scores if score.silhouette >= floor]
+    best = min(close or scores, key=lambda score: score.model.k)
 
     def labeled(rows: DataFrame) -> DataFrame:
         return best.model.assign(rows.withColumn("features", features)).drop("features", "sqdist")
@@ -70,8 +89,7 @@ def find_topics(
 def describe_topics(topics: Topics, n_words: int) -> DataFrame:
     """``cluster_no, k, silhouette, n_docs, typical_words`` per topic; ``n_docs`` counts copies.
 
-    A word is typical if many of the topic's texts hold it, and far more than elsewhere. All words
-    compete, not only those that the documents were placed by.
+    A word is typical if many of the topic's texts hold it, and far more than elsewhere.
     """
     sizes = topics.best.sizes
     expected = F.sum("n_docs").over(Window.partitionBy("word")) * for_cluster(sizes) / sum(sizes)
@@ -108,60 +126,100 @@ def _document_counts(docs: DataFrame, *by: str) -> DataFrame:
     return counts.where(F.col("word") != "")
 
 
-def _positions(docs: DataFrame, n_words: int, max_axes: int) -> tuple[Column, int]:
+def _positions(docs: DataFrame, n_features: int, max_axes: int, seed: int) -> tuple[Column, int]:
     """Each document's unit vector along the principal axes, and the number of axes."""
-    shared = _document_counts(docs).where(F.col("n_docs") > 1)
-    frequent = shared.orderBy(F.desc("n_docs"), "word").limit(n_words).toArrow()
-    if not len(frequent):
-        return F.array(F.lit(0.0)), 1
-    n_docs, n_words = docs.count(), len(frequent)
-    weigh = _word_weigher(frequent, n_docs)
+    spelt = F.array_remove(F.coalesce(words("line"), F.array()), "")
+    hashed = F.transform(spelt, lambda word: F.pmod(F.hash(word), F.lit(n_features)))
+    with cached(docs.select(hashed.alias("hashed"))) as bags:
+        tally = _weigher(np.ones(n_features))
 
-    def measure(batch):
-        weights = weigh(batch["line"])
-        return [weights.sum(axis=0, dtype=float), weights.T @ weights]
+        def count(batch):
+            return [[len(batch)], np.bincount(tally(batch["hashed"])[1], minlength=n_features)]
 
-    sums, products = sum_arrays(docs.select("line"), measure, [n_words, n_words**2])
-    mean = sums / n_docs
-    axes = _principal_axes(products.reshape(n_words, -1) / n_docs - np.outer(mean, mean), max_axes)
+        [n_docs], n_holders = sum_arrays(bags, count, [1, n_features])
+        if not n_holders.any():
+            return F.array(F.lit(0.0)), 1
+        weigh = _weigher(np.log((n_docs + 1) / np.maximum(n_holders, 1)))
+        mean, axes = _principal_axes(bags, weigh, n_docs, n_features, max_axes, seed)
+    origin, axes = (mean @ axes)[:, None], np.ascontiguousarray(axes.T)
 
     @F.arrow_udf("array<double>")
-    def position(lines: pa.Array) -> pa.Array:
-        offsets = (weigh(lines) @ axes - mean @ axes).T
+    def position(bag: pa.Array) -> pa.Array:
+        rows, columns, values = weigh(bag)
+        offsets = [np.bincount(rows, values * axis[columns], len(bag)) for axis in axes] - origin
         return blocks.to_vectors(offsets / np.maximum(np.linalg.norm(offsets, axis=0), 1e-6))
 
-    return position("line"), axes.shape[1]
+    return position(hashed), len(axes)
 
 
-def _word_weigher(frequent: pa.Table, n_docs: int) -> Callable[[pa.Array], np.ndarray]:
-    """A function from a batch of lines to their TF-IDF rows of unit length."""
-    vocabulary = frequent["word"].combine_chunks()
-    rarity = np.log((n_docs + 1) / frequent["n_docs"].to_numpy())
+def _weigher(rarity: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, ...]]:
+    """A function from lists of hashed words to unit TF-IDF rows, as rows, columns and values."""
 
-    def weigh(lines: pa.Array) -> np.ndarray:
-        tokens = pc.split_pattern(lines, " ")
-        word_nos = pc.index_in(tokens.flatten(), vocabulary)
-        cells = pc.add(pc.multiply(pc.list_parent_indices(tokens), len(rarity)), word_nos)
-        cells, counts = np.unique(cells.drop_null().to_numpy(), return_counts=True)
+    def weigh(bags: pa.Array) -> tuple[np.ndarray, ...]:
+        owners = bags.value_parent_indices().to_numpy().astype(np.int64)
+        cells = owners * len(rarity) + bags.flatten().to_numpy()
+        cells, counts = np.unique(cells, return_counts=True)
         rows, columns = np.divmod(cells, len(rarity))
         values = (1 + np.log(counts)) * rarity[columns]
-        weights = np.zeros((len(lines), len(rarity)))
-        weights[rows, columns] = values / np.sqrt(np.bincount(rows, values**2))[rows]
-        return weights
+        return rows, columns, values / np.sqrt(np.bincount(rows, values**2))[rows]
 
     return weigh
 
 
-def _principal_axes(covariance: np.ndarray, max_axes: int) -> np.ndarray:
-    """The leading axes of the correlations, so that no word leads merely by being frequent.
+def _principal_axes(
+    bags: DataFrame, weigh: Callable, n_docs: float, n_features: int, max_axes: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean document and the leading axes around it.
+
+    Features are scaled by their spread, so that no word leads merely by being frequent. A typical
+    spread is added first, or the rare words of one document would make an axis of their own.
+    """
+
+    def moments(batch):
+        _, columns, values = weigh(batch["hashed"])
+        return [np.bincount(columns, values**power, n_features) / n_docs for power in (1, 2)]
+
+    mean, squares = sum_arrays(bags, moments, [n_features] * 2)
+    scale = ((squares > 0) / np.sqrt(squares + squares[squares > 0].mean()))[:, None]
+
+    def correlate(block: np.ndarray) -> np.ndarray:
+        probes = np.ascontiguousarray((scale * block).T)
+
+        def measure(batch):
+            rows, columns, values = weigh(batch["hashed"])
+            echoes = (np.bincount(rows, values * probe[columns])[rows] for probe in probes)
+            return [np.bincount(columns, values * echo, n_features) for echo in echoes]
+
+        products = np.column_stack(sum_arrays(bags, measure, [n_features] * len(probes)))
+        return scale * (products / n_docs - np.outer(mean, probes @ mean))
+
+    start = np.random.default_rng(seed).normal(size=(n_features, max_axes + 1)) * (scale > 0)
+    strengths, axes = _leading_eigenvectors(correlate, start)
+    return mean, scale * axes[:, : _n_real_axes(strengths)]
+
+
+def _leading_eigenvectors(multiply: Callable, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As many eigenvalues and vectors of a symmetric matrix as ``start`` has columns.
 
-    Axes of noise would make up topics of their own. So at least half of ``max_axes`` are kept, and
-    then those before the steepest drop in strength.
+    This is block Krylov iteration (Musco and Musco, 2015), which needs only a few products.
     """
-    variances = covariance.diagonal()
-    scale = np.where(variances > 1e-12, variances, np.inf) ** -0.5
-    strengths, axes = np.linalg.eigh(covariance * np.outer(scale, scale))
-    leading = np.append(strengths[::-1], 0.0)[: max_axes + 1]
-    drops = leading[:-1] - leading[1:]
-    n_axes = max(range((len(drops) + 1) // 2, len(drops) + 1), key=lambda n: drops[n - 1])
-    return scale[:, None] * axes[:, -n_axes:]
+    basis = images = start[:, :0]
+    block = start
+    for _ in range(N_PASSES):
+        reach = np.linalg.norm(block)
+        for _ in range(2):
+            block = block - basis @ (basis.T @ block)
+        squares, turn = np.linalg.eigh(block.T @ block)
+        if not (new := squares > (1e-5 * reach) ** 2).any():
+            break
+        directions = block @ (turn[:, new] / np.sqrt(squares[new]))
+        block = multiply(directions)
+        basis, images = np.hstack([basis, directions]), np.hstack([images, block])
+    strengths, mixes = np.linalg.eigh(basis.T @ images)
+    return strengths[::-1][: start.shape[1]], basis @ mixes[:, ::-1][:, : start.shape[1]]
+
+
+def _n_real_axes(strengths: np.ndarray) -> int:
+    """Axes of noise would make up topics, so keep half, and then those before the steepest drop."""
+    drops = -np.diff(strengths)
+    return max(range((len(drops) + 1) // 2, len(drops) + 1), key=lambda n: drops[n - 1])

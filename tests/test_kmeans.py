@@ -239,7 +239,7 @@ def test_planted_topics_are_found_among_copies(table):
 
     boilerplate = [(None, "sent from my phone")] * 400
     docs = [(i % 4, document(i % 4)) for i in range(800)] + boilerplate
-    found = topics.find_topics(table(docs, "topic int, line string"), range(2, 7))
+    found = topics.find_topics(table(docs, "topic int, line string"), range(2, 7), distinct=True)
     pairs = Counter((row.topic, row.cluster_no) for row in found.documents.dropna().collect())
     assert found.best.model.k == 4
     assert sum(n for _, n in pairs.most_common(4)) >= 0.98 * 800
@@ -248,6 +248,27 @@ def test_planted_topics_are_found_among_copies(table):
         assert len({word.split("-")[0] for word in row.typical_words}) == 1
 
 
+def test_topics_are_found_in_words_rarer_than_thousands_of_others(table):
+    # Made-up documents: much filler, and ten of the hundred words of one of four topics.
+    rng = random.Random(0)
+    filler = [f"common{i}" for i in range(3000)]
+    own = [[f"topic{topic}-{i}" for i in range(100)] for topic in range(4)]
+    bags = [rng.sample(filler, 180) + rng.sample(own[i % 4], 10) for i in range(3000)]
+    counts = Counter(word for bag in bags for word in bag)
+    assert {word for word, _ in counts.most_common(3000)} == set(filler)
+
+    docs = table([(i % 4, " ".join(bag)) for i, bag in enumerate(bags)], "topic int, line string")
+    found = topics.find_topics(docs, range(2, 13))
+    pairs = Counter((row.topic, row.cluster_no) for row in found.documents.collect())
+    assert found.best.model.k == 4
+    assert sum(n for _, n in pairs.most_common(4)) >= 0.95 * 3000
+
+
+def test_repeated_documents_count_in_the_fit(table):
+    docs = table([("red fish",)] * 5 + [("blue whale",)] * 3 + [(None,), ("",)], "line string")
+    assert sorted(topics.find_topics(docs, range(2, 5)).best.sizes) == [2, 3, 5]
+
+
 def test_every_document_gets_a_topic(spark, any_dir):
     rows = queries.document_clusters(spark, any_dir).collect()
     assert sum(row.n_docs for row in rows) == corpus(spark, any_dir).count()
