@@ -1,21 +1,27 @@
 """The textbook silhouette under plain, unsquared distance, estimated from a weighted sample.
 
 A square root has no closed form over a cluster's moments, so here points are compared after all,
-but only those of a sample whose size does not grow with the data.
+but only those of a sample whose size does not grow with the data. The sample stays distributed:
+it is cut into tiles of bounded size, and each task compares some pairs of tiles.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_positive
 from tallymeans.functions import blocks
 from tallymeans.functions.draws import DEFAULT_SEED, uniform
 from tallymeans.functions.vectors import with_center_distances
-from tallymeans.operators.clusters import Clustering, for_cluster, require_small_summary
+from tallymeans.operators.clusters import Clustering, for_cluster
+from tallymeans.sources.reuse import checkpoint
+
+# A tile is expected to hold at most this many points, and at most this many coordinates.
+TILE_POINTS = 1024
+TILE_VALUES = 2**16
 
 
 def euclidean_silhouettes(
@@ -28,21 +34,24 @@ def euclidean_silhouettes(
     and the result is exact if no cluster has more than ``t`` points.
     """
     require_positive(t=t)
-    require_small_summary(2 * t * clustering.k, clustering.width)
-    spark = clustering.points.sparkSession
     moments = clustering.moments()
-    sample = _weighted_sample(clustering, moments.counts, moments.means, t, seed).toArrow()
+    sample = _weighted_sample(clustering, moments.counts, moments.means, t, seed)
+    tile_points = max(min(TILE_POINTS, TILE_VALUES // clustering.width), 1)
+    n_tiles = np.ceil(np.minimum(moments.counts, 2 * t) / tile_points)
+    means = _mean_distances(sample, n_tiles, clustering.width)
 
-    scored = (
-        spark.createDataFrame(sample)
-        .repartition(spark.sparkContext.defaultParallelism)
-        .withColumn("s", _silhouette_against(sample, moments.counts, clustering.width))
+    size, is_own = for_cluster(moments.counts), F.col("other_cluster_no") == F.col("cluster_no")
+    points = means.groupBy("point_id", "cluster_no", "weight").agg(
+        F.max(F.when(is_own, F.col("distance"))).alias("own"),
+        F.min(F.when(~is_own, F.col("distance"))).alias("b"),
     )
-    mean = F.sum(F.col("s") * F.col("weight")) / F.sum("weight")
+    a, b = F.col("own") * F.try_divide(size, size - 1), F.col("b")
+    s = F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
+    mean = F.sum(s * F.col("weight")) / F.sum("weight")
     if np.count_nonzero(moments.counts) < 2:
         mean = F.lit(math.nan)
-    return scored.groupBy("cluster_no").agg(
-        for_cluster(moments.counts).cast("bigint").alias("n_points"), mean.alias("silhouette")
+    return points.groupBy("cluster_no").agg(
+        size.cast("bigint").alias("n_points"), mean.alias("silhouette")
     )
 
 
@@ -63,25 +72,44 @@ def _weighted_sample(
     return (
         points.withColumn("chance", F.least(rate, F.lit(1.0)))
         .where(uniform(seed, "point_id") < F.col("chance"))
-        .select("cluster_no", "features", (1 / F.col("chance")).alias("weight"))
+        .select("point_id", "cluster_no", "features", (1 / F.col("chance")).alias("weight"))
     )
 
 
-def _silhouette_against(sample: pa.Table, sizes: np.ndarray, width: int) -> Column:
-    """A point's score, with its mean distances estimated from the sample."""
-    members = blocks.to_block(sample["features"].combine_chunks(), width)
-    labels, weights = sample["cluster_no"].to_numpy(), sample["weight"].to_numpy()
-    shares = np.zeros((len(labels), len(sizes)))
-    shares[np.arange(len(labels)), labels] = weights / np.bincount(labels, weights)[labels]
-
-    @F.arrow_udf("double")
-    def silhouette(features: pa.Array, cluster_no: pa.Array) -> pa.Array:
-        points, own = blocks.to_block(features, width).T, cluster_no.to_numpy()
-        means = np.empty((len(sizes), len(points)))
-        for strip in blocks.strips(len(points), len(shares)):
-            means[:, strip] = (np.sqrt(blocks.squared_distances(members, points[strip])) @ shares).T
-        means[sizes == 0] = np.inf
-        means[own, np.arange(len(own))] *= sizes[own] / np.maximum(sizes[own] - 1, 1)
-        return pa.array(np.nan_to_num(blocks.silhouettes(means, own)) * (sizes[own] > 1))
-
-    return silhouette("features", "cluster_no")
+def _mean_distances(sample: DataFrame, n_tiles: np.ndarray, width: int) -> DataFrame:
+    """Each sampled point with its weighted mean ``distance`` to each ``other_cluster_no``.
+
+    Cluster ``c`` is dealt into ``n_tiles[c]`` tiles, and every tile is joined to every other.
+    """
+    first_tile = for_cluster(np.cumsum(n_tiles) - n_tiles)
+    tile_no = (first_tile + F.pmod(F.hash("point_id"), for_cluster(n_tiles))).cast("int")
+    members = F.collect_list(F.struct("point_id", "cluster_no", "weight", "features"))
+    tiles = checkpoint(sample.groupBy(tile_no.alias("tile_no")).agg(members.alias("others")))
+    every_tile = F.explode(F.sequence(F.lit(0), F.lit(int(n_tiles.sum()) - 1)))
+    visitors = tiles.select(F.col("others").alias("points"), every_tile.alias("tile_no"))
+    n_tasks = sample.sparkSession.sparkContext.defaultParallelism
+    pairs = visitors.join(tiles, "tile_no").select("points", "others").repartition(n_tasks)
+
+    def compare(batches):
+        for batch in batches:
+            for pair in zip(batch["points"], batch["others"]):
+                points, others = (pa.RecordBatch.from_struct_array(tile.values) for tile in pair)
+                left, right = (blocks.to_block(t["features"], width) for t in (points, others))
+                weights = others["weight"].to_numpy()
+                yield pa.record_batch(
+                    {
+                        **{name: points[name] for name in ("point_id", "cluster_no", "weight")},
+                        "other_cluster_no": pa.repeat(others["cluster_no"][0], len(points)),
+                        "dist_sum": np.sqrt(blocks.squared_distances(right, left.T)) @ weights,
+                        "weight_sum": np.full(len(points), weights.sum()),
+                    }
+                )
+
+    sums = pairs.mapInArrow(
+        compare,
+        "point_id bigint, cluster_no int, weight double, "
+        "other_cluster_no int, dist_sum double, weight_sum double",
+    )
+    return sums.groupBy("point_id", "cluster_no", "weight", "other_cluster_no").agg(
+        (F.sum("dist_sum") / F.sum("weight_sum")).alias("distance")
+    )

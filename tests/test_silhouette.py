@@ -175,6 +175,27 @@ def test_the_euclidean_estimate_does_not_miss_a_few_far_points(clustering_of):
     np.testing.assert_allclose(estimate, brute_euclidean_silhouettes(points, labels), atol=0.05)
 
 
+def test_the_euclidean_estimate_takes_wide_points_and_fetches_none(clustering_of, monkeypatch):
+    random, labels = np.random.default_rng(2), np.arange(1500) % 10
+    points = random.normal(size=(1500, 128)) + random.normal(size=(10, 128))[labels]
+    clustering = clustering_of(points, labels)
+    expected = brute_euclidean_silhouettes(points, labels)
+
+    def without_points(fetch):
+        def guarded(rows):
+            assert "array" not in rows.schema.simpleString()
+            return fetch(rows)
+
+        return guarded
+
+    frame = type(clustering.points)
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, name, without_points(getattr(frame, name)))
+    for t, allowed in [(2000, 1e-9), (20, 0.05)]:
+        estimate = sorted(euclidean_silhouettes(clustering, t).collect())
+        np.testing.assert_allclose(estimate, expected, atol=allowed)
+
+
 def test_a_single_cluster_has_no_euclidean_score(clustering_of):
     alone = clustering_of([[0.0], [1.0]], [1, 1], k=3)
     assert_same_rows(euclidean_silhouettes(alone).collect(), [(1, 2, nan)])
