@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymeans.functions.vectors import with_center_distances
 from tallymeans.operators.clusters import MAX_SUMMARY_VALUES, require_small_summary
-from tallymeans.sources.tables import collect_small, small_table
+from tallymeans.sources.tables import collect_small, small_table, write_table
 
 CENTERS_SCHEMA = "cluster_no int, center array<double>"
 
@@ -67,8 +67,8 @@ class KMeansModel:
         return small_table(spark, enumerate(self.centers.tolist()), CENTERS_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the centres, bit for bit, as a new Parquet table."""
-        self.to_table(spark).coalesce(1).write.parquet(path)
+        """Write the centres, bit for bit, as a Parquet table in place of an earlier model."""
+        write_table(self.to_table(spark).coalesce(1), path)
 
     def shift_from(self, earlier: Self) -> float:
         """The longest plain Euclidean distance between a centre and its earlier position."""

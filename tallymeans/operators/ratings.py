@@ -9,7 +9,7 @@ compare verbatim, and one NaN rating makes its user's mean NaN.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_non_negative
@@ -17,7 +17,8 @@ from tallymeans.functions.draws import DEFAULT_SEED
 from tallymeans.functions.numbers import is_finite, is_positive, without_noise
 from tallymeans.functions.rows import merge_group
 from tallymeans.operators.ranking import rank_all, top_per_group, top_rows
-from tallymeans.operators.skew import salt_buckets, with_group_aggregates
+from tallymeans.operators.skew import hot_keys, salt_buckets, with_group_aggregates
+from tallymeans.sources.reuse import checkpoint
 
 # Scores that agree to this many decimals are tied, and are then ordered by product id.
 SCORE_DECIMALS = 9
@@ -50,14 +51,19 @@ def user_means(reviews: DataFrame) -> DataFrame:
     )
 
 
-def user_totals(reviews: DataFrame) -> DataFrame:
-    """``user_id, n_reviews, rating_sum, best_rating`` and a hash of the ``best_product``."""
-    return reviews.groupBy("user_id").agg(
+def rating_totals() -> list[Column]:
+    """The aggregates ``n_reviews, rating_sum, best_rating``."""
+    return [
         F.count("*").alias("n_reviews"),
         F.sum("rating").alias("rating_sum"),
         F.max("rating").alias("best_rating"),
-        F.max_by(F.xxhash64("product_id"), "rating").alias("best_product"),
-    )
+    ]
+
+
+def user_totals(reviews: DataFrame) -> DataFrame:
+    """``user_id, n_reviews, rating_sum, best_rating`` and a hash of the ``best_product``."""
+    best_product = F.max_by(F.xxhash64("product_id"), "rating").alias("best_product")
+    return reviews.groupBy("user_id").agg(*rating_totals(), best_product)
 
 
 def center_ratings(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -85,6 +91,33 @@ def product_scores(centered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def score_products(reviews: DataFrame) -> DataFrame:
+    """``product_scores`` of freshly read reviews, in one scan after the one that finds hot users.
+
+    Ordinary users are centred in a window. A hot user's reviews pass through it in many tasks and
+    uncentred, and are reduced to totals per product. Those give the mean, which is taken off last.
+    """
+    hot = hot_keys(reviews, ["user_id"])
+    if hot is None:
+        mean = F.avg("rating").over(Window.partitionBy("user_id"))
+        return product_scores(_subtract_means(reviews.withColumn("mean_rating", mean)))
+
+    is_hot = F.isnotnull("hot_user")
+    hot_users = F.broadcast(hot.select("user_id", F.col("user_id").alias("hot_user")))
+    marked = reviews.join(hot_users, "user_id", "left")
+    salted = marked.withColumn("salt", F.when(is_hot, F.spark_partition_id()))
+    mean = F.avg("rating").over(Window.partitionBy("user_id", "salt"))
+    shifted = salted.withColumn("rating", F.col("rating") - F.when(is_hot, 0.0).otherwise(mean))
+    relevant = shifted.where(is_hot | is_positive(F.col("rating")))
+    totals = checkpoint(relevant.groupBy("product_id", "hot_user").agg(*rating_totals()))
+
+    hot_mean = (F.sum("rating_sum") / F.sum("n_reviews")).alias("hot_mean")
+    hot_means = F.broadcast(totals.where(is_hot).groupBy("hot_user").agg(hot_mean))
+    joined = totals.join(hot_means, "hot_user", "left")
+    lead = F.col("best_rating") - F.coalesce("hot_mean", F.lit(0.0))
+    return product_scores(joined.withColumn("norm_rating", lead))
+
+
 def product_scores_salted(
     centered: DataFrame, n_buckets: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:

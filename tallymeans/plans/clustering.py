@@ -1,6 +1,6 @@
 """Clustering jobs that take several steps or leave tables behind.
 
-They take usable points with ``point_id`` and ``features``, and write below new paths.
+They take usable points with ``point_id`` and ``features``. A rerun replaces what they store.
 """
 
 import math
@@ -91,13 +91,10 @@ def refine_and_save(
 
     Given the path of a run that was stopped, it goes on from the last finished iteration.
     """
-    folder, name = Folder(points.sparkSession, path), f"centers-{iterations}"
+    progress = Folder(points.sparkSession, path) / "progress"
     with PointSet(points, start.width) as cached:
-        model = kmeans.refine_resumably(cached, start, iterations, folder / "progress")
-    if name not in folder.names():
-        draft = folder.new_child(".draft")
-        model.save(points.sparkSession, draft.path)
-        draft.move_to(folder / name)
+        model = kmeans.refine_resumably(cached, start, iterations, progress)
+    model.save(points.sparkSession, f"{path}/centers-{iterations}")
     return model
 
 
@@ -149,7 +146,7 @@ def choose_k(
 ) -> KMeansModel:
     """The refined start with the best silhouette. Writes ``scores`` and the winning ``model``."""
     scores = compare_starts(points, starts, iterations)
-    score_table(points.sparkSession, scores).coalesce(1).write.parquet(f"{path}/scores")
+    write_table(score_table(points.sparkSession, scores).coalesce(1), f"{path}/scores")
     winner = kmeans.best_scored(scores).model
     winner.save(points.sparkSession, f"{path}/model")
     return winner

@@ -12,9 +12,10 @@ from tallymeans.plans.jobs import RANKING_LINE
 from tallymeans.queries.inputs import reviews
 from tallymeans.sources import records
 from tallymeans.sources.folders import new_work_path
-from tallymeans.sources.reports import TextExport, render
+from tallymeans.sources.reports import render
 from tallymeans.sources.reuse import checkpoint
 from tallymeans.sources.tables import read_table, write_table
+from tallymeans.sources.text import write_lines
 
 _REVIEW = ("product_id", "user_id", "rating")
 
@@ -39,7 +40,7 @@ def filter_positive_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_norm_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's score: its largest centred rating above 0."""
-    return ratings.product_scores(_centered(spark, data_dir))
+    return ratings.score_products(reviews(spark, data_dir).select(*_REVIEW))
 
 
 def max_norm_rating_salted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def ranking_report_lines(spark: SparkSession, data_dir: str, path: str | None =
     """Every product's score, exported as a labelled line of text."""
     path = path or new_work_path(spark, "ranking-report")
     lines = checkpoint(max_norm_rating(spark, data_dir)).withColumn("line", render(RANKING_LINE))
-    TextExport(spark, path).replace(lines)
+    write_lines(lines, path)
     return lines
 
 

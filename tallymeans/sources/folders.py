@@ -4,17 +4,21 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import SparkSession
 
+# An entry of this name marks a folder that ``publish`` wrote, and so may later set aside.
+_PUBLISHED = "_published"
+
 
 @dataclass(frozen=True)
 class Folder:
     """A folder named by a Hadoop path, such as ``hdfs://...`` or a local one.
 
-    It has no way to delete or overwrite: the library only ever adds files.
+    It has no way to delete or overwrite: the library only adds files and renames its own.
     """
 
     spark: SparkSession
@@ -31,6 +35,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def exists(self) -> bool:
+        file_system, path = self._locate()
+        return file_system.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         file_system, path = self._locate()
@@ -59,6 +67,25 @@ class Folder:
         if not file_system.rename(source, destination):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def publish(self, append: Callable[[str], None]) -> None:
+        """Fill the folder with what ``append(path)`` writes, in place of what it was given before.
+
+        A new edition is written beside the earlier one, and the two then swap places, so a failed
+        write leaves the earlier in force. Earlier editions are kept in ``.<name>.editions`` next
+        to the folder. A folder that holds anything else is refused.
+        """
+        names = self.names()
+        if names and _PUBLISHED not in names:
+            raise FileExistsError(f"{self.path} holds files that this library did not write")
+        parent = self.path.rstrip("/").removesuffix(self.name)
+        editions = type(self)(self.spark, f"{parent}.{self.name}.editions")
+        target = editions.new_child("draft") if names else self
+        (target / _PUBLISHED).create()
+        append(target.path)
+        if names:
+            self.move_to(editions.new_child("earlier"))
+            target.move_to(self)
+
     def write_note(self, name: str, text: str = "") -> None:
         """Add a small text file, which appears whole or not at all."""
         draft = self.new_child(".draft")

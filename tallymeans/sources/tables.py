@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymeans.sources.folders import Folder
+
 # Declared schemas spare every read a job that infers them. Timestamps are UTC, without a zone.
 _RAW_LINES = "line_id bigint, file_name string, line string"
 SCHEMAS = {
@@ -37,8 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new Parquet table and return it as read from there."""
-    rows.write.parquet(path, partitionBy=partition_by)
+    """Store a Parquet table, in place of that of an earlier run, and return it as read back."""
+    writer = rows.write.mode("append")
+    Folder(rows.sparkSession, path).publish(lambda to: writer.parquet(to, partitionBy=partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymeans.functions.rows import place_in_partition
+from tallymeans.sources.folders import Folder
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -24,10 +25,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(rows: DataFrame, path: str, compression: str = "none") -> None:
-    """Write the ``line`` column to a new folder of UTF-8 text files, without header or quoting."""
+    """Write the ``line`` column as a folder of UTF-8 text files, without header or quoting.
+
+    They take the place of those of an earlier run.
+    """
     line = F.col("line")
     # Readers drop a byte order mark that opens a file, so a first line that starts with that
     # character needs a second one in front.
     at_risk = (place_in_partition() == 0) & line.startswith(_BYTE_ORDER_MARK)
     protected = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    rows.select(protected.alias("line")).write.text(path, compression=compression)
+    writer = rows.select(protected.alias("line")).write.mode("append")
+    Folder(rows.sparkSession, path).publish(writer.option("compression", compression).text)

@@ -10,11 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallymeans.queries import files
+from tallymeans.queries import files, kmeans, ratings, words
 from tallymeans.sources import records
 from tallymeans.sources.folders import Folder, new_work_path, shared_root
 from tallymeans.sources.ingest import store_records
-from tallymeans.sources.reports import TextExport, report_lines
+from tallymeans.sources.reports import report_lines
 from tallymeans.sources.shards import spread, write_shards
 from tallymeans.sources.tables import collect_small, read_table
 from tallymeans.sources.text import read_lines, write_lines
@@ -134,13 +134,41 @@ def test_report_lines_follow_their_templates(table):
     assert [row.line for row in lines.collect()] == ["a scores  1.0E-7", "note = null!"]
 
 
-def test_a_rerun_replaces_an_export_but_a_failed_one_does_not(spark, raw, tmp_path):
-    TextExport(spark, str(tmp_path)).replace(raw("old", "older"))
-    export = TextExport(spark, str(tmp_path))
-    export.replace(raw("new"))
+def test_a_rerun_replaces_an_export_but_a_failed_one_does_not(spark, data_dir, odd_dir, tmp_path):
+    path = str(tmp_path / "export")
+    n_earlier = ratings.ranking_report_lines(spark, data_dir, path).count()
+    latest = ratings.ranking_report_lines(spark, odd_dir, path)
     with pytest.raises(PySparkException):
-        export.replace(spark.range(1).select(F.raise_error("stop").cast("string").alias("line")))
-    assert rows_of(export.read()) == [("new",)]
+        write_lines(spark.range(1).select(F.raise_error("stop").cast("string").alias("line")), path)
+    assert rows_of(spark.read.text(path)) == rows_of(latest.select("line"))
+    assert read_lines(spark, str(tmp_path)).count() == latest.count()
+    set_aside = tmp_path.glob(".export.editions/earlier-*/part-*")
+    assert sum(file.read_bytes().count(b"\n") for file in set_aside) == n_earlier
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        files.scan_text_lines,
+        files.scan_reviews,
+        files.rebalance_reviews,
+        words.approx_vocabulary_size,
+        ratings.products_by_rating,
+        kmeans.kmeans_fit,
+        kmeans.best_k_clustering,
+        kmeans.cluster_export_and_evaluate,
+    ],
+)
+def test_a_query_that_stores_a_table_can_be_retried_on_its_path(spark, odd_dir, tmp_path, query):
+    first = query(spark, odd_dir, str(tmp_path / "stored")).collect()
+    assert_same_rows(query(spark, odd_dir, str(tmp_path / "stored")).collect(), first)
+
+
+def test_a_folder_with_other_files_is_left_alone(raw, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_lines(raw("new"), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["precious.txt"]
 
 
 def test_notes_are_never_overwritten(spark, tmp_path):
