@@ -77,8 +77,9 @@ def test_top_products_equal_the_head_of_the_full_ranking(table, monkeypatch, max
         (queries.normalized_ratings, ratings_sql.NORMALIZED_RATINGS),
         (queries.top_products_per_month, ratings_sql.TOP_PRODUCTS_PER_MONTH),
         (queries.alternating_rating_centering, ratings_sql.PRODUCT_EFFECTS),
+        (queries.max_norm_rating, ratings_sql.MAX_NORM_RATING),
     ],
-    ids=["centring", "monthly", "alternating"],
+    ids=["centring", "monthly", "alternating", "scores"],
 )
 def test_the_route_for_hot_keys_gives_the_same_rows(spark, filled_dir, monkeypatch, query, sql):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 5)
@@ -111,6 +112,18 @@ def test_salting_shares_a_hot_user_among_tasks(skewed_reviews):
     assert largest_partition(user.lay_out(skewed_reviews, spread_by="product_id")) < 100_000
 
 
+def test_scores_take_two_scans_even_with_a_hot_user(spark, skewed_reviews):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    ratings.score_products(skewed_reviews.mapInArrow(count, REVIEWS)).collect()
+    assert n_read.value == 2 * skewed_reviews.count()
+
+
 @pytest.mark.usefixtures("small_keys_are_hot")
 @pytest.mark.parametrize("max_broadcast_keys", [1, 100])
 def test_dropping_keys_by_broadcast_or_by_salted_join(table, monkeypatch, max_broadcast_keys):
