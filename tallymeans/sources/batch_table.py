@@ -1,8 +1,9 @@
 """A stored table that takes each named batch exactly once."""
 
-from collections.abc import Mapping
-from typing import NamedTuple, Self
-from urllib.parse import quote, unquote
+import json
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,28 +12,19 @@ from pyspark.sql.types import StructType
 from tallymeans.sources.folders import Folder
 from tallymeans.sources.tables import small_table
 
-# A reader never has to merge more folders than this.
+# A reader never has to open more folders than this.
 MAX_LIVE_FOLDERS = 32
 
-# The keys of recent batches are broadcast only while those batches' files are this small.
+# The keys of recent batches are broadcast only while they, and their files, are this small.
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 class _Commit(NamedTuple):
-    """One finished write. ``whole`` commits hold the entire table, others only a batch."""
+    """The state after ``number`` batches: the last one's name, and the live folders' bytes."""
 
-    folder: str
-    whole: bool
-    batch: str
-
-    @classmethod
-    def from_name(cls, name: str) -> Self:
-        folder, kind, batch = name.split(".", 2)
-        return cls(folder, kind == "whole", unquote(batch))
-
-    @property
-    def name(self) -> str:
-        return f"{self.folder}.{'whole' if self.whole else 'batch'}.{quote(self.batch, safe='')}"
+    number: int
+    batch: str | None
+    live: dict[str, int]
 
 
 def summed(*columns: str) -> dict[str, Column]:
@@ -40,43 +32,69 @@ def summed(*columns: str) -> dict[str, Column]:
     return {name: F.sum(name) for name in columns}
 
 
+def content_name(rows: DataFrame) -> str:
+    """A batch name that is the same for the same rows, in any order."""
+    n_rows, digest = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
+    return f"{n_rows}_{digest}"
+
+
 class BatchTable:
-    """Parquet folders below ``path``, of which only those with a commit marker count.
+    """Parquet folders below ``path``, of which only those in the latest commit marker count.
 
     Every write goes to a new folder and its marker follows, so a run that stops halfway changes
-    nothing, and a batch that is offered again is recognised by its name. There must be one
-    writer at a time; readers need no coordination.
+    nothing, and a batch that is offered again is recognised by its name. Markers are numbered and
+    never listed. There must be one writer at a time; readers need no coordination.
 
     ``merge`` gives an aggregate for some columns, and the others are the key. The aggregates must
     give the same result however the rows are bracketed, as sums and latest-wins rules do. Without
-    ``merge``, batches are simply appended.
+    ``merge``, batches are simply appended. Files are sorted by ``sort_by``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Mapping[str, Column] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Mapping[str, Column] | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._root = Folder(spark, path)
         self._markers = self._root / "_commits"
         self._schema = StructType.fromDDL(schema)
         self._merge = merge or {}
+        self._sort_by = sort_by
         self._keys = [name for name in self._schema.names if name not in self._merge]
+        self._known = _Commit(0, None, {})
+
+    def n_batches(self) -> int:
+        """How many batches were taken so far."""
+        return self._latest().number
+
+    def last_batch(self) -> str | None:
+        """The name of the latest batch, if there is one."""
+        return self._latest().batch
+
+    def has(self, batch: str | int) -> bool:
+        """Whether the batch was taken."""
+        return str(batch) == self.last_batch() or self._receipt(batch).exists()
 
     def batches(self) -> list[str]:
-        """The names of the batches taken so far, oldest first."""
-        return [commit.batch for commit in self._commits()]
+        """The names of the batches taken so far, oldest first. This reads every marker."""
+        return [self._commit(number + 1).batch for number in range(self.n_batches())]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame that is returned."""
-        live = _live(self._commits())
+        live = self._latest().live
+        names, sizes = list(live), list(live.values())
         if not self._merge or len(live) < 2:
-            return self._scan(live)
-        base_bytes, recent_bytes = self._weigh(live)
-        if recent_bytes > MAX_BROADCAST_BYTES or base_bytes < 4 * recent_bytes:
-            return self._merged(self._scan(live))
+            return self._scan(names)
+        small = sum(sizes[1:]) <= min(MAX_BROADCAST_BYTES, sizes[0] / 4)
+        if not small or self._key_bytes(names[1:]) > MAX_BROADCAST_BYTES:
+            return self._merged(self._scan(names))
 
         # Only the rows that small batches touch are merged; the others are never shuffled.
-        base, recent = self._scan(live[:1]), self._scan(live[1:])
+        base, recent = self._scan(names[:1]), self._scan(names[1:])
         touched = F.broadcast(recent.select(*self._keys))
         same_key = [base[key].eqNullSafe(touched[key]) for key in self._keys]
         changed = self._merged(base.join(touched, same_key, "left_semi").unionByName(recent))
@@ -85,63 +103,84 @@ class BatchTable:
     def add(self, batch: str | int, rows: DataFrame) -> bool:
         """Merge in a batch of one row per key, unless it was taken before; tell if it was new.
 
-        A batch is first stored beside the table and merged by readers. The table is rewritten
-        only once such batches outweigh it, so a small batch does not pay for a large table.
+        A batch is first stored beside the table. A folder is rewritten only once the later ones
+        outweigh it, so a small batch does not pay for a large table.
         """
-        commits = self._commits()
-        if any(commit.batch == str(batch) for commit in commits):
+        if self.has(batch):
             return False
-        live = _live(commits)
-        rewrite = self._is_due_for_rewrite(live)
-        if rewrite:
-            rows = self._merged(self._scan(live).unionByName(rows.to(self._schema)))
-        self._write(len(commits), batch, rows, whole=rewrite)
+        live = self._latest().live
+        n_kept = self._n_folders_to_keep(list(live.values()))
+        if folded := list(live)[n_kept:]:
+            rows = self._merged(self._scan(folded).unionByName(rows.to(self._schema)))
+        self._write(batch, rows, n_kept)
         return True
 
     def replace(self, batch: str | int, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table, unless the batch was taken before; tell if it was new."""
-        taken = self.batches()
-        if str(batch) in taken:
+        if self.has(batch):
             return False
-        self._write(len(taken), batch, rows, whole=True)
+        self._write(batch, rows, n_kept=0)
         return True
 
     def superseded_paths(self) -> list[str]:
         """Folders that only older readers can still need, for a retention job to expire."""
-        commits = self._commits()
-        old = commits[: len(commits) - len(_live(commits))]
-        return [(self._root / commit.folder).path for commit in old]
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.from_name(name) for name in self._markers.notes()]
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+        number, _, live = self._latest()
+        older = (name for name in self._root.notes() if name < _numbered(number))
+        return [(self._root / name).path for name in older if name not in live]
+
+    def _latest(self) -> _Commit:
+        """Gallop ahead from the last known marker, which takes one look if there is no newer."""
+        number, step = self._known.number, 1
+        while step:
+            found = (self._markers / _numbered(number + step)).exists()
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number > self._known.number:
+            self._known = self._commit(number)
+        return self._known
+
+    def _commit(self, number: int) -> _Commit:
+        return _Commit(*json.loads(self._markers.read_note(_numbered(number))))
+
+    def _receipt(self, batch: str | int) -> Folder:
+        """Exists for every batch that was taken, except perhaps the latest."""
+        return self._root / "_taken" / f"batch-{quote(str(batch), safe='')}"
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        if not names:
             return small_table(self._spark, [], self._schema.toDDL())
-        paths = [(self._root / commit.folder).path for commit in commits]
+        paths = [(self._root / name).path for name in names]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
+        if not self._merge:
+            return rows
         aggregates = [aggregate.alias(name) for name, aggregate in self._merge.items()]
         return rows.groupBy(*self._keys).agg(*aggregates).select(*self._schema.names)
 
-    def _weigh(self, live: list[_Commit]) -> tuple[int, int]:
-        """The bytes of the oldest live folder, and of all later ones together."""
-        base, *recent = [(self._root / commit.folder).n_bytes() for commit in live]
-        return base, sum(recent)
-
-    def _is_due_for_rewrite(self, live: list[_Commit]) -> bool:
-        if not self._merge or len(live) < 2:
-            return False
-        base_bytes, recent_bytes = self._weigh(live)
-        return recent_bytes >= base_bytes or len(live) >= MAX_LIVE_FOLDERS
-
-    def _write(self, commit_no: int, batch: str | int, rows: DataFrame, whole: bool) -> None:
-        folder = self._root.new_child(f"{commit_no:010d}")
-        rows.to(self._schema).write.parquet(folder.path)
-        self._markers.write_note(_Commit(folder.name, whole, str(batch)).name)
-
-
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The last commit that holds the whole table, and all later ones."""
-    return commits[max((i for i, commit in enumerate(commits) if commit.whole), default=0) :]
+    def _key_bytes(self, names: list[str]) -> int:
+        size = F.octet_length(F.concat_ws("", *self._keys)) + 16 * len(self._keys)
+        return self._scan(names).agg(F.sum(size)).first()[0] or 0
+
+    def _n_folders_to_keep(self, sizes: list[int]) -> int:
+        """Those before the first that is outweighed. Appended rows wait until the limit is near."""
+        if not self._merge and len(sizes) < MAX_LIVE_FOLDERS:
+            return len(sizes)
+        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        return min(next(outweighed, len(sizes)), MAX_LIVE_FOLDERS - 1)
+
+    def _write(self, batch: str | int, rows: DataFrame, n_kept: int) -> None:
+        number, previous, live = self._latest()
+        folder, rows = self._root.new_child(_numbered(number)), rows.to(self._schema)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._sort_by)
+        rows.write.parquet(folder.path)
+        if previous is not None:
+            self._receipt(previous).create()
+        live = dict(list(live.items())[:n_kept]) | {folder.name: folder.n_bytes()}
+        commit = _Commit(number + 1, str(batch), live)
+        self._markers.write_note(_numbered(commit.number), json.dumps(commit))
+        self._known = commit
+
+
+def _numbered(number: int) -> str:
+    return f"{number:010d}"

@@ -10,15 +10,20 @@ from tallymeans.arguments import require_positive
 from tallymeans.functions.times import unix_seconds
 from tallymeans.sources.folders import Folder
 
+# Spark skips files that are this much older than the newest, by default a week. None may be.
+_MAX_FILE_AGE = f"{1000 * 365}d"
+
 
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None
 ) -> DataFrame:
     """Stream the files of all subfolders of ``path``, with a declared schema.
 
-    ``max_files`` cuts a backlog into batches of that many files, oldest first.
+    Every file is read once, whatever its modification time, so the stream remembers the names of
+    all files. ``max_files`` cuts a backlog into batches of that many files, oldest first.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

@@ -88,7 +88,7 @@ class OnlineKMeans(StreamJob):
         self._centers.replace(batch_no, self._table(centers, counts).coalesce(1))
 
     def read(self) -> DataFrame:
-        if self._centers.batches():
+        if self._centers.n_batches():
             return self._centers.read()
         return self._table(self._start.centers, np.zeros(self._start.k, dtype=np.int64))
 

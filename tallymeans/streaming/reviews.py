@@ -70,14 +70,18 @@ class TopProducts(StreamJob):
 
     A new review shifts its user's mean and with it earlier scores, so the reviews are kept. Running
     totals per user tell whose reviews can reach the top, and only those are centred again. The
-    files are sorted by user, so finding them reads a few pages of each, not the whole history.
+    reviews lie in a bounded number of folders and are sorted by user within each file, so finding
+    them reads a few pages of each file, not the whole history.
     """
 
     def __init__(self, spark: SparkSession, path: str, limit: int):
         super().__init__(spark, path)
         self._limit = limit
         self._reviews = BatchTable(
-            spark, f"{path}/reviews", "product_id string, user_id string, rating double"
+            spark,
+            f"{path}/reviews",
+            "product_id string, user_id string, rating double",
+            sort_by=["user_id"],
         )
         self._users = BatchTable(
             spark,
@@ -98,7 +102,7 @@ class TopProducts(StreamJob):
         return ratings.complete_reviews(stream).select("product_id", "user_id", "rating")
 
     def take(self, batch: DataFrame, batch_no: int) -> None:
-        self._reviews.add(batch_no, batch.sortWithinPartitions("user_id"))
+        self._reviews.add(batch_no, batch)
         self._users.add(batch_no, ratings.user_totals(batch))
         top = ratings.top_products(self._reviews.read(), self._limit, self._users.read())
         self._top.replace(batch_no, top)

@@ -1,14 +1,23 @@
 import datetime
+import os
+import random
+import time
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tallymeans.operators.kmeans import KMeansModel
+from tallymeans.operators.ratings import top_products
 from tallymeans.queries import clusters, streams
 from tallymeans.queries.inputs import map_clustering, start_centers, vectors
 from tallymeans.queries.ratings_sql import USER_MEAN_RATING
+from tallymeans.sources.batch_table import MAX_LIVE_FOLDERS
 from tallymeans.sources.folders import Folder
 from tallymeans.sources.shards import deal
 from tallymeans.sources.tables import read_table
@@ -40,8 +49,8 @@ def test_a_stop_inside_a_batch_loses_and_repeats_nothing(
 ):
     commit = Folder.write_note
 
-    def commit_then_stop(folder, name):
-        commit(folder, name)
+    def commit_then_stop(*arguments):
+        commit(*arguments)
         raise InterruptedError("stopped after the first table of a batch")
 
     def job(name):
@@ -93,6 +102,46 @@ def test_a_score_can_fall_and_vanish(spark, table, tmp_path):
     assert seen == [[(1, "first", 1.0)], [(1, "second", 2.0)]]
 
 
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, table, tmp_path, monkeypatch):
+    costs, draw = [], random.Random(0)
+
+    def count_calls(owner, name, cost):
+        def counted(*arguments, original=getattr(owner, name)):
+            result = original(*arguments)
+            costs[-1][name] += cost(arguments, result)
+            return result
+
+        monkeypatch.setattr(owner, name, counted)
+
+    count_calls(DataFrameReader, "parquet", lambda arguments, _: len(arguments) - 1)
+    count_calls(Folder, "names", lambda _, listed: len(listed))
+    count_calls(Folder, "exists", lambda *_: 1)
+    count_calls(Folder, "read_note", lambda *_: 1)
+
+    schema = "product_id string, user_id string, rating double"
+    reviews = [(f"p{draw.randrange(50)}", f"u{draw.randrange(40)}", i % 9 / 2) for i in range(400)]
+    job = TopProducts(spark, str(tmp_path), 10)
+    for batch_no in range(100):
+        costs.append(Counter())
+        job.take(table(reviews[batch_no::100], schema).coalesce(1), batch_no)
+    assert max(cost["parquet"] for cost in costs) <= 2 * MAX_LIVE_FOLDERS
+    assert max(cost["names"] + cost["exists"] + cost["read_note"] for cost in costs) <= 20
+    expected = top_products(table(reviews, schema), 10).drop("user_id", "user_reviews")
+    assert_same_rows(TopProducts(spark, str(tmp_path), 10).read().collect(), expected.collect())
+
+
+def test_a_file_far_older_than_the_others_is_read_once(spark, tmp_path):
+    job, inbox = ReviewIngest(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    stream = read_inbox(spark, str(inbox), "line_id bigint, file_name string, line string")
+    for line_id, age_in_days in enumerate([0, 31, 0, 10_000]):
+        file, modified = inbox / f"{line_id}.parquet", time.time() - 86_400 * age_in_days
+        pq.write_table(pa.table({"line_id": [line_id], "line": ["p,u,4"]}), file)
+        os.utime(file, (modified, modified))
+        job.drain(stream)
+    assert rows_of(job.read().select("line_id")) == [(0,), (1,), (2,), (3,)]
+
+
 def test_every_line_lands_in_exactly_one_table(spark, odd_dir, tmp_path):
     lines, job = read_table(spark, odd_dir, "review_lines"), ReviewIngest(spark, str(tmp_path))
     for stream in replay(lines, deal(2), str(tmp_path / "input")):
@@ -135,7 +184,7 @@ def test_time_slices_follow_arrival(spark, data_dir):
     spans = rows.groupBy(time_slices(rows, "loaded_at", 12).alias("slice")).agg(
         F.min("loaded_at"), F.max("loaded_at")
     )
-    bounds = [time for _, *span in sorted(spans.collect()) for time in span]
+    bounds = [bound for _, *span in sorted(spans.collect()) for bound in span]
     assert len(bounds) == 24
     assert bounds == sorted(bounds)
 
