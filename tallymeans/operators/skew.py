@@ -105,16 +105,23 @@ class SaltedKey:
         return counted.withColumn("_salt", salt(F.coalesce("_n_salts", F.lit(1)))).drop("_n_salts")
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The freshly read rows whose ``key`` occurs in ``wanted``."""
+    return _match_keys(rows, wanted, key, "left_semi")
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """The freshly read rows whose ``key`` does not occur in ``unwanted``.
+    """The freshly read rows whose ``key`` does not occur in ``unwanted``."""
+    return _match_keys(rows, unwanted, key, "left_anti")
 
-    The unwanted keys are counted first: few are broadcast, and many go through a salted join.
-    """
-    keys = unwanted.select(key).distinct()
+
+def _match_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    """The other keys are counted first: few are broadcast, and many go through a salted join."""
+    keys = others.select(key).distinct()
     if keys.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), key, "left_anti")
+        return rows.join(F.broadcast(keys), key, how)
     salted_key = SaltedKey.of(rows, key)
-    return salted_key.join(salted_key.salt(rows, F.spark_partition_id()), keys, "left_anti")
+    return salted_key.join(salted_key.salt(rows, F.spark_partition_id()), keys, how)
 
 
 def salt_buckets(

@@ -8,55 +8,81 @@ from pyspark.sql import functions as F
 from tallymeans.functions.numbers import NOISE
 from tallymeans.functions.times import month_of
 from tallymeans.operators import ratings, words
-from tallymeans.operators.skew import without_keys
-from tallymeans.sources.batch_table import BatchTable
+from tallymeans.operators.skew import SaltedKey, with_keys, without_keys
+from tallymeans.sources.batch_table import BatchTable, content_name, summed
 from tallymeans.sources.folders import new_work_path
+from tallymeans.sources.reuse import checkpoint
 from tallymeans.sources.tables import write_table
 
 
 class MonthlyWordCounts:
-    """``word, n, first_month, last_month`` over all months of documents merged so far."""
+    """``word, n, first_month, last_month`` over all months of documents merged so far.
+
+    The newest month of a growing table may not be over. So it is stored apart, as the open month,
+    and counted anew on each run until a later month exists.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(
-            spark,
-            path,
-            "word string, n bigint, first_month date, last_month date",
-            {
-                "n": F.sum("n"),
-                "first_month": F.min("first_month"),
-                "last_month": F.max("last_month"),
-            },
-        )
+        schema = "word string, n bigint, first_month date, last_month date"
+        self._merge = {
+            "n": F.sum("n"),
+            "first_month": F.min("first_month"),
+            "last_month": F.max("last_month"),
+        }
+        self._closed = BatchTable(spark, f"{path}/closed", schema, self._merge)
+        self._open = BatchTable(spark, f"{path}/open", schema)
 
     def read(self) -> DataFrame:
         """The stored counts."""
-        return self._table.read()
+        if self._open_month() is None:
+            return self._closed.read()
+        both = self._closed.read().unionByName(self._open.read())
+        return both.groupBy("word").agg(*(total.alias(name) for name, total in self._merge.items()))
 
     def add_month(self, month: datetime.date, docs: DataFrame) -> bool:
-        """Merge all documents of one month. A month that was merged before changes nothing."""
-        return self._add_counts(month.replace(day=1), words.word_count(docs))
+        """Merge all documents of a month that is over. A month that is stored changes nothing."""
+        month = month.replace(day=1)
+        return month != self._open_month() and self._close(month, words.word_count(docs))
 
     def catch_up(self, docs: DataFrame) -> list[datetime.date]:
-        """Merge the whole months of ``loaded_at`` that are missing, oldest first; return them.
+        """Merge the months of ``loaded_at`` that are missing or have grown; return them.
 
         The documents are read once, however many months they span.
         """
-        merged = [datetime.date.fromisoformat(batch) for batch in self._table.batches()]
+        closed = [datetime.date.fromisoformat(batch) for batch in self._closed.batches()]
         dated = docs.withColumn("month", month_of("loaded_at"))
         counts = write_table(
-            words.word_count(dated.where(~F.col("month").isin(merged)), by=["month"]),
+            words.word_count(dated.where(~F.col("month").isin(closed)), by=["month"]),
             new_work_path(docs.sparkSession, "monthly-counts"),
             partition_by="month",
         )
-        months = sorted(month for (month,) in counts.select("month").distinct().collect())
-        for month in months:
-            self._add_counts(month, counts.where(F.col("month") == month))
-        return months
+        months = [month for (month,) in counts.select("month").distinct().collect()]
+        pending = {month: counts.where(F.col("month") == month) for month in months}
+        if open_month := self._open_month():
+            pending.setdefault(open_month, self._open.read())
 
-    def _add_counts(self, month: datetime.date, counts: DataFrame) -> bool:
-        dated = counts.withColumns({"first_month": F.lit(month), "last_month": F.lit(month)})
-        return self._table.add(month.isoformat(), dated)
+        changed = []
+        for month in sorted(pending):
+            store = self._close if month < max(pending) else self._keep_open
+            if store(month, pending[month]):
+                changed.append(month)
+        return changed
+
+    def _open_month(self) -> datetime.date | None:
+        day = (self._open.last_batch() or "").partition(" ")[0]
+        return datetime.date.fromisoformat(day) if day and not self._closed.has(day) else None
+
+    def _close(self, month: datetime.date, counts: DataFrame) -> bool:
+        return self._closed.add(month.isoformat(), _in_month(counts, month))
+
+    def _keep_open(self, month: datetime.date, counts: DataFrame) -> bool:
+        rows = _in_month(counts, month)
+        return self._open.replace(f"{month.isoformat()} {content_name(rows)}", rows)
+
+
+def _in_month(counts: DataFrame, month: datetime.date) -> DataFrame:
+    months = {"first_month": F.lit(month), "last_month": F.lit(month)}
+    return counts.select("word", "n").withColumns(months)
 
 
 class LatestReviews:
@@ -84,9 +110,10 @@ class LatestReviews:
         """Store the latest archived review of every pair, unless that was done before."""
         self._table.add("archive", self._latest(reviews, is_new=False))
 
-    def upsert(self, reviews: DataFrame) -> None:
-        """Insert or update the pairs that the new reviews rate."""
-        self._table.add(len(self._table.batches()), self._latest(reviews, is_new=True))
+    def upsert(self, reviews: DataFrame) -> bool:
+        """Insert or update the pairs that the reviews rate, unless just these were taken before."""
+        name = content_name(reviews.select("product_id", "user_id", "rating", "review_time"))
+        return self._table.add(name, self._latest(reviews, is_new=True))
 
     def _latest(self, reviews: DataFrame, is_new: bool) -> DataFrame:
         return (
@@ -100,18 +127,21 @@ class ProductScores:
     """``product_id, max_norm_rating`` over a fixed archive and the review files added since.
 
     A new review shifts its user's mean, so scores can also fall or vanish, even those of products
-    that the new files do not mention. A busy user or product links nearly all others in two steps,
-    so scores are worked out from all reviews, and only the changes are written.
+    that the new files do not mention. So each user's sum and count and each pair's best rating are
+    stored, and only the products that the new files' users ever rated are scored again. The
+    archive is revision 0 and is read once; each delivery of files is a further revision.
     """
 
     def __init__(self, path: str, archive: DataFrame):
         spark = archive.sparkSession
-        self._archive = archive.select("product_id", "user_id", "rating")
-        self._added = BatchTable(
+        self._archive = archive.withColumn("file_name", F.lit(None).cast("string"))
+        totals = "user_id string, n_reviews bigint, rating_sum double"
+        self._pairs = BatchTable(
             spark,
-            f"{path}/reviews",
-            "file_name string, product_id string, user_id string, rating double",
+            f"{path}/pairs",
+            f"revision int, file_name string, product_id string, {totals}, best_rating double",
         )
+        self._users = BatchTable(spark, f"{path}/users", totals, summed("n_reviews", "rating_sum"))
         self._scores = BatchTable(
             spark,
             f"{path}/scores",
@@ -125,35 +155,56 @@ class ProductScores:
         return current.select("product_id", F.col("new_score").alias("max_norm_rating"))
 
     def last_changes(self) -> DataFrame:
-        """``product_id, old_score, new_score`` of the latest refresh that had something to do.
+        """``product_id, old_score, new_score`` for the files added last; no rows if none were.
 
         An inserted score has a null old score, and a deleted one a null new score.
         """
-        revision = max(map(int, self._scores.batches()), default=0)
+        revision = max(self._scores.n_batches() - 1, 1)
         return self._scores.read().where(F.col("revision") == revision).drop("revision")
 
     def add_files(self, reviews: DataFrame) -> bool:
         """Take the reviews of each ``file_name`` not yet known, and refresh; tell if any were."""
-        fresh = without_keys(reviews, self._added.read(), "file_name")
-        any_fresh = not fresh.isEmpty()
-        if any_fresh:
-            self._added.add(len(self._added.batches()), fresh)
         self.refresh()
-        return any_fresh
+        added = self._pairs.read().where(F.col("revision") > 0)
+        fresh = without_keys(reviews, added, "file_name")
+        if fresh.isEmpty():
+            return False
+        self._take(self._pairs.n_batches(), fresh)
+        self.refresh()
+        return True
 
     def refresh(self) -> None:
         """Insert, update and delete stored scores to match the reviews, if they are behind.
 
-        After a stop between taking files and storing their scores, this finishes the work.
+        The first call loads the archive. After a stop halfway, a call finishes the work.
         """
-        revision = len(self._added.batches())
-        if str(revision) in self._scores.batches():
+        self._take(0, self._archive)
+        revision = self._pairs.n_batches() - 1
+        if self._scores.has(revision):
             return
-        reviews = self._archive.unionByName(self._added.read().drop("file_name"))
-        scores = ratings.product_scores(ratings.center_ratings(reviews))
-        changes = score_changes(self.read(), scores)
+        pairs, old = self._pairs.read(), self.read()
+        latest = pairs.where(F.col("revision") == revision)
+        sums = (total.alias(name) for name, total in summed("n_reviews", "rating_sum").items())
+        self._users.add(revision, latest.groupBy("user_id").agg(*sums))
+        if revision > 0:
+            rated = checkpoint(with_keys(pairs, latest, "user_id").select("product_id").distinct())
+            pairs = with_keys(pairs, rated, "product_id")
+            old = old.join(rated, "product_id", "left_semi")
+        changes = score_changes(old, self._score(pairs))
         self._scores.add(revision, changes.withColumn("revision", F.lit(revision)))
 
+    def _take(self, revision: int, reviews: DataFrame) -> None:
+        pairs = reviews.groupBy("file_name", "product_id", "user_id").agg(*ratings.rating_totals())
+        self._pairs.add(revision, pairs.withColumn("revision", F.lit(revision)))
+
+    def _score(self, pairs: DataFrame) -> DataFrame:
+        mean = (F.col("rating_sum") / F.col("n_reviews")).alias("mean_rating")
+        means = self._users.read().select("user_id", mean)
+        user = SaltedKey.of(self._pairs.read(), "user_id")
+        joined = user.join(user.salt(pairs, "product_id"), means)
+        lead = F.col("best_rating") - F.col("mean_rating")
+        return ratings.product_scores(joined.withColumn("norm_rating", lead))
+
 
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """``product_id, old_score, new_score`` where one is missing or they differ beyond noise."""

@@ -1,15 +1,21 @@
 import datetime
+import math
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallymeans.operators import skew
+from tallymeans.operators.ratings import score_products
 from tallymeans.plans.incremental import LatestReviews, MonthlyWordCounts, ProductScores
 from tallymeans.queries import kmeans, ratings, streams, words
+from tallymeans.queries.inputs import corpus
+from tallymeans.queries.words_sql import WORD_COUNT_WITH_MONTHS
 from tallymeans.sources.batch_table import BatchTable, summed
 from tallymeans.sources.folders import Folder
-from tests.helpers import assert_same_rows, plan_of, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 COUNTS = "key string, n bigint"
 REVIEWS = "product_id string, user_id string, rating double"
@@ -49,6 +55,15 @@ def test_batches_are_folded_in_once_they_outweigh_the_table(table, counts):
     assert len(in_use | superseded) == len(in_use) + len(superseded) == 6
 
 
+def test_long_keys_that_compress_well_are_not_broadcast(spark, counts):
+    def rows(n, key):
+        return spark.range(n, numPartitions=1).select(key.alias("key"), F.lit(1).alias("n"))
+
+    counts.add("large", rows(200_000, F.sha2(F.col("id").cast("string"), 256)))
+    counts.add("long", rows(6000, F.rpad("id", 3000, "x")))
+    assert "Broadcast" not in plan_of(counts.read())
+
+
 def test_a_small_batch_is_merged_without_shuffling_the_table(spark, table, counts):
     key = F.when(F.col("id") > 0, F.col("id").cast("string")).alias("key")
     counts.add("large", spark.range(50_000).select(key, F.lit(1).alias("n")))
@@ -75,6 +90,26 @@ def test_word_counts_resume_with_the_first_missing_month(spark, table, tmp_path)
     ]
 
 
+def test_a_month_that_grows_between_runs_is_counted_in_full(spark, data_dir, tmp_path):
+    for day in ("2024-05-10", "2024-06-15"):
+        so_far = corpus(spark, data_dir).where(F.col("loaded_at") < day)
+        MonthlyWordCounts(spark, str(tmp_path)).catch_up(so_far)
+    files_after = []
+    for _ in range(2):
+        result = words.word_count_incremental(spark, data_dir, str(tmp_path))
+        assert_matches_sql(result, WORD_COUNT_WITH_MONTHS, data_dir)
+        files_after.append(sorted(tmp_path.rglob("*")))
+    assert files_after[0] == files_after[1]
+
+
+def test_an_open_month_is_kept_when_its_documents_have_expired(spark, table, tmp_path):
+    counts = MonthlyWordCounts(spark, str(tmp_path))
+    for month in (1, 2):
+        rows = [("a", datetime.datetime(2024, month, 9))]
+        counts.catch_up(table(rows, "line string, loaded_at timestamp_ntz"))
+    assert rows_of(counts.read()) == [("a", 2, JANUARY, FEBRUARY)]
+
+
 def test_the_latest_review_wins_however_often_it_is_offered(spark, table, tmp_path):
     schema = f"{REVIEWS}, review_time bigint"
     old = [("later", "u", 1.0, 20), ("tie", "u", 5.0, 10), ("undated", "u", 5.0, None)]
@@ -90,6 +125,7 @@ def test_the_latest_review_wins_however_often_it_is_offered(spark, table, tmp_pa
             ("tie", "u", 2.0, 10, True),
             ("undated", "u", 1.0, -5, True),
         ]
+    assert len(Folder(spark, f"{tmp_path}/_commits").notes()) == 2
 
 
 @pytest.fixture
@@ -128,11 +164,34 @@ def test_scores_catch_up_after_a_stop_even_if_more_files_came(scores, july, tabl
     assert dict(scores.read().collect()) == {"falls": 1.0, "appears": 3.0, "stays": 2.0}
 
 
+@pytest.mark.usefixtures("small_keys_are_hot")
+@pytest.mark.parametrize("max_broadcast_keys", [2, skew.MAX_BROADCAST_KEYS])
+def test_refreshes_need_no_archive_and_equal_a_full_run(
+    table, tmp_path, monkeypatch, max_broadcast_keys
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    draw = random.Random(0)
+
+    def reviews(n):
+        ids = (f"{draw.randrange(80) * draw.randrange(2)}" for _ in range(2 * n))
+        return [(product, user, draw.randint(1, 5) * 1.0) for product, user in zip(ids, ids)]
+
+    so_far = reviews(300) + [("1", "1", math.nan)]
+    ProductScores(str(tmp_path), table(so_far, REVIEWS)).refresh()
+    gone = table(so_far, REVIEWS).where(F.raise_error("the archive was read").isNull())
+    for name, new in {"july": reviews(10), "august": [("5", "0", math.nan), *reviews(5)]}.items():
+        stored = ProductScores(str(tmp_path), gone)
+        stored.add_files(table(new, REVIEWS).withColumn("file_name", F.lit(name)))
+        so_far += new
+        assert_same_rows(stored.read().collect(), score_products(table(so_far, REVIEWS)).collect())
+
+
 @pytest.mark.parametrize(
     ("query", "n_commits"),
     [
         (words.word_count_incremental, 2),
         (ratings.ranking_refresh, 2),
+        (ratings.ranking_refresh, 4),
         (ratings.latest_review_upsert, 1),
         (kmeans.kmeans_from_centers, 4),
         (streams.stream_word_count, 0),
