@@ -10,6 +10,4 @@ def session_builder(app_name: str = "tallymeans") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # A task that spills a cache holds on to this many batches; the default is 100.
-        .config("spark.serializer.objectStreamReset", "4")
     )

@@ -7,6 +7,26 @@ from pyspark.sql import DataFrame
 
 from tallymeans.sources.folders import shared_root
 
+_CACHE_BATCH_ROWS = "spark.sql.inMemoryColumnarStorage.batchSize"
+
+# A task that spills a cache, or reads it back, holds 100 of its batches at once.
+_CACHE_BATCH_BYTES = 2**17
+
+
+def persist_long_rows(rows: DataFrame, row_bytes: int) -> None:
+    """Cache rows of about ``row_bytes`` in batches that are small enough to spill safely.
+
+    Spark takes the batch size from the session when ``persist`` is called, so the setting is
+    changed for just that call.
+    """
+    settings = rows.sparkSession.conf
+    original = settings.get(_CACHE_BATCH_ROWS)
+    settings.set(_CACHE_BATCH_ROWS, max(_CACHE_BATCH_BYTES // row_bytes, 1))
+    try:
+        rows.persist()
+    finally:
+        settings.set(_CACHE_BATCH_ROWS, original)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
