@@ -1,8 +1,9 @@
 """A toxicity classifier: a factorization machine (Rendle, 2010) over hashed terms.
 
 The terms of a text are its lower-cased runs of letters and digits, and their stems. The log-odds
-add a weight for each term that occurs and, for each pair of them, the dot product of their
-factors. So an insult and the name of a group can be harmless apart and toxic together.
+add a weight for each term that occurs and, for each pair of them, the products of their factors.
+So an insult and the name of a group can be harmless apart and toxic together. Every second product
+is subtracted; plain dot products could not rate that pair above two insults and above two names.
 
 A term's first few occurrences each count as a feature, and further ones not at all. So a repeated
 slur can weigh more than a mention, and one toxic sentence is not diluted by a long text. Penalties
@@ -130,7 +131,7 @@ def gradients(
     return {
         "bias": errors.sum(keepdims=True),
         "weights": totals[:, :1],
-        "factors": totals[:, 1:] - totals[:, :1] * model["factors"],
+        "factors": (totals[:, 1:] - totals[:, :1] * model["factors"]) * _signs(model),
     }
 
 
@@ -138,10 +139,14 @@ def _forward(
     model: Weights, text_nos: np.ndarray, feature_nos: np.ndarray, n_texts: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's log-odds and summed factors. All pairs cost as much as all features."""
-    own = model["weights"] - (model["factors"] ** 2).sum(axis=1, keepdims=True) / 2
+    own = model["weights"] - model["factors"] ** 2 @ _signs(model)[:, None] / 2
     totals = _sum_rows(np.hstack([own, model["factors"]]), feature_nos, text_nos, n_texts)
     sums = totals[:, 1:]
-    return model["bias"].item() + totals[:, 0] + (sums**2).sum(axis=1) / 2, sums
+    return model["bias"].item() + totals[:, 0] + sums**2 @ _signs(model) / 2, sums
+
+
+def _signs(model: Weights) -> np.ndarray:
+    return (-1.0) ** np.arange(model["factors"].shape[1])
 
 
 def _sum_rows(rows: np.ndarray, sources: np.ndarray, targets: np.ndarray, n: int) -> np.ndarray:

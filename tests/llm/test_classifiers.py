@@ -97,7 +97,8 @@ def test_chunks_cover_every_window_of_a_text(size):
 
 def test_the_networks_gradients_are_those_of_its_loss():
     draw = np.random.default_rng(1)
-    model = {name: draw.normal(0, 0.2, w.shape) for name, w in quality.initial_weights(draw).items()}
+    initial = quality.initial_weights(draw)
+    model = {name: draw.normal(0, 0.2, values.shape) for name, values in initial.items()}
     texts, labels = pa.array([prose(i)[:300] for i in range(4)]), np.array([0, 1, 1, 0])
 
     def loss(weights):
@@ -115,7 +116,7 @@ def test_the_machines_gradients_are_those_of_a_sum_over_all_pairs():
     model = {name: draw.normal(size=shape) for name, shape in shapes.items()}
 
     def loss(weights):
-        pairs = np.triu(weights["factors"] @ weights["factors"].T, 1)
+        pairs = np.triu(weights["factors"] * [1, -1, 1] @ weights["factors"].T, 1)
         linear = (weights["bias"] + present @ weights["weights"]).ravel()
         return logistic_loss(linear + (present @ pairs * present).sum(axis=1), labels)
 
@@ -139,6 +140,16 @@ def test_pairs_are_learnt_that_no_linear_weights_can_tell():
     assert accuracy(toxicity.N_FACTORS) > 0.97
 
 
+def test_an_insult_is_toxic_only_beside_a_group():
+    insults, groups = "grubby wormy soggy fetid".split(), "zorgs blips quarns drubs".split()
+    draw = random.Random(0)
+    mentions = [draw.sample(insults + groups, 2 * (i % 3 == 0)) for i in range(2000)]
+    texts = pa.array([" ".join([prose(i, 40), *words]) for i, words in enumerate(mentions)])
+    labels = np.array([len(set(words) & set(insults)) == 1 for words in mentions], float)
+    model = toxicity.train(texts[:1500], labels[:1500], toxicity.N_FACTORS, seed=1)
+    assert ((toxicity.score(model, texts[1500:]) >= 0.3) == labels[1500:]).mean() > 0.99
+
+
 def test_one_insult_at_the_end_of_a_long_text_is_found():
     texts = pa.array([prose(i, 40) + " Grubby!" * (i % 8 == 0) for i in range(600)])
     model = toxicity.train(texts, np.arange(600) % 8 == 0, toxicity.N_FACTORS, seed=1)
