@@ -72,7 +72,9 @@ def with_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     it is widely held, and ``shared`` in between. Documents without findings are not shuffled.
     """
     name = unused_name(docs, "secrets")
-    return _attach_findings(docs, ownership, name).withColumn("secrets", F.col(name)).drop(name)
+    suspects, clean = _split_by_findings(docs, ownership, name)
+    both = suspects.unionByName(clean, allowMissingColumns=True)
+    return both.withColumn("secrets", F.coalesce(name, F.array())).drop(name)
 
 
 def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
@@ -81,12 +83,15 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataF
     Findings that overlap get one mask.
     """
     name = unused_name(docs, "secrets")
-    spans = F.filter(name, lambda finding: finding["verdict"] != "example")
-    text = F.when(F.size(spans) > 0, _masked(readable_text(), spans)).otherwise(F.col("text"))
-    return _attach_findings(docs, ownership, name).withColumn("text", text).drop(name)
+    suspects, clean = _split_by_findings(docs, ownership, name)
+    spans = F.filter(F.coalesce(name, F.array()), lambda finding: finding["verdict"] != "example")
+    masked = F.arrow_udf(_mask, "string")(readable_text(), spans["start"], spans["end"])
+    text = F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))
+    return clean.union(suspects.withColumn("text", text).drop(name))
 
 
-def _attach_findings(docs: DataFrame, ownership: Ownership, name: str) -> DataFrame:
+def _split_by_findings(docs: DataFrame, ownership: Ownership, name: str) -> list[DataFrame]:
+    """The rows that may have findings, with those or null in the column ``name``, and the rest."""
     key = unused_name(docs, "key")
     keyed = docs.withColumn(key, document_key())
     findings = _judged(_candidates(docs, ownership), ownership)
@@ -99,8 +104,7 @@ def _attach_findings(docs: DataFrame, ownership: Ownership, name: str) -> DataFr
         )
     )
     suspects, clean = Sieve(per_document, key).split(keyed, key)
-    joined = suspects.join(per_document, key, "left").unionByName(clean, allowMissingColumns=True)
-    return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
+    return [suspects.join(per_document, key, "left").drop(key), clean.drop(key)]
 
 
 def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
@@ -129,23 +133,17 @@ def _judged(candidates: DataFrame, ownership: Ownership) -> DataFrame:
     return named.where((F.col("kind") != OPAQUE) | (F.col("verdict") == "live"))
 
 
-def _masked(text: Column, spans: Column) -> Column:
-    """The text with a mask for each run of overlapping spans, which are sorted by start."""
-
-    def advance(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["done"] + 1, span["start"] - state["done"])
-        addition = F.when(span["start"] >= state["done"], F.array(gap)).otherwise(F.array())
-        return _progress(F.concat(state["gaps"], addition), F.greatest(state["done"], span["end"]))
-
-    def finish(state: Column) -> Column:
-        return F.concat_ws(MASK, state["gaps"], F.substr(text, state["done"] + 1))
-
-    start = _progress(F.array().cast("array<string>"), F.lit(0).cast("long"))
-    return F.aggregate(spans, start, advance, finish)
-
-
-def _progress(gaps: Column, done: Column) -> Column:
-    return F.struct(gaps.alias("gaps"), done.alias("done"))
+def _mask(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    """The texts with a mask for each run of overlapping spans, which are sorted by start."""
+    results = []
+    for text, *bounds in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist()):
+        gaps, done = [], 0
+        for start, end in zip(*bounds):
+            if start >= done:
+                gaps.append(text[done:start])
+            done = max(done, end)
+        results.append(MASK.join([*gaps, text[done:]]))
+    return pa.array(results, pa.string())
 
 
 def _scan(texts: pa.Array) -> pa.Array:
