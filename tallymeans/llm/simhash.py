@@ -15,7 +15,7 @@ smallest ``doc_id``; null ids are passed over, and a component with no other is
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,9 @@ ZONE_SIZE = 2**15
 # Tiles are compared in strips of about this many pairs, which stay in the CPU cache.
 _STRIP_PAIRS = 2**16
 
+# The bits of a long text's hashes are counted for this many hashes at a time.
+_VOTES_AT_ONCE = 2**12
+
 _CELL = ["zone", "n_ones"]
 _TILE = [*_CELL, "tile_no"]
 
@@ -96,7 +99,9 @@ def with_components(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     smallest fingerprint, which names it even where ids are null or repeated.
     """
     require_non_negative(radius=radius)
-    copies = SaltedGroups(checkpoint(prints), ["fingerprint"], "doc_id")
+    # A checkpoint's partitions are fixed, so they can spread copies that have no ids of their own.
+    origin = F.struct("doc_id", F.spark_partition_id())
+    copies = SaltedGroups(checkpoint(prints), ["fingerprint"], origin)
     distinct = checkpoint(copies.totals(first_id=F.min("doc_id"), n_rows=F.count("*")))
     roots = component_roots(_links(distinct.select("fingerprint"), radius))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -110,15 +115,14 @@ def with_components(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 def _links(prints: DataFrame, radius: int) -> DataFrame:
     """Enough pairs of distinct fingerprints to connect all that are within the radius."""
     tiles = checkpoint(_tiles(prints, radius))
+    origin = F.struct("n_ones", "tile_no").alias("origin")
+    within_radius = F.explode(F.sequence("n_ones", F.col("n_ones") + radius)).alias("n_ones")
     cells = tiles.select(*_CELL, "n_tiles").distinct()
-    left = tiles.select(
-        "zone",
-        F.struct("n_ones", "tile_no").alias("origin"),
-        F.col("members").alias("left"),
-        F.explode(F.sequence("n_ones", F.col("n_ones") + radius)).alias("n_ones"),
-    )
+    visits = tiles.select("zone", origin, within_radius).join(cells, _CELL)
+    # Only the names of tiles meet by cell. Each tile is copied to its partners by its own task.
     addressed = (
-        left.join(cells, _CELL)
+        tiles.select("zone", origin, F.col("members").alias("left"))
+        .join(visits, ["zone", "origin"])
         .withColumn("tile_no", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .where(F.col("origin") <= F.struct("n_ones", "tile_no"))
     )
@@ -182,8 +186,10 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    windows = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, windows), repeat(HASH_SEED))
-    bits = np.unpackbits(np.fromiter(hashes, "<u8").view(np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int(np.packbits(majority).view("<i8")[0])
+    windows = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
+    digests = map(xxhash.xxh64_intdigest, map(b" ".join, windows), repeat(HASH_SEED))
+    hashes, votes = np.fromiter(digests, "<u8"), np.zeros(64, np.int64)
+    for first in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
