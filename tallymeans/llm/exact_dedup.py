@@ -2,7 +2,8 @@
 
 Texts are grouped by length. Those that share a length are grouped by a hash of their first bytes,
 and only those that still share a group are hashed whole, with SHA-256. Each step shuffles counts,
-not texts, and hands its surviving groups to the next scan as a sieve of bounded size.
+not texts, and hands its surviving groups to the next scan as a sieve of bounded size. If ``length``
+names a column that is equal for equal texts, the first step uses it and reads no text at all.
 
 Texts are equal if their bytes are; null equals empty. Of equal texts, the row with the largest
 ``doc_id`` stays, a null id being the smallest. A repeated row is a copy like any other, so
@@ -21,13 +22,13 @@ PREFIX_BYTES = 128
 
 
 def exact_duplicates(
-    docs: DataFrame, *carry: Column, prefix_bytes: int = PREFIX_BYTES
+    docs: DataFrame, *carry: Column, prefix_bytes: int = PREFIX_BYTES, length: str | None = None
 ) -> DataFrame:
     """Per input row: ``doc_id``, the ``carry`` columns, ``keep_id``, ``group_size`` and ``kept``.
 
     ``keep_id`` is the id of the row that stays for this text, and ``group_size`` counts its rows.
     """
-    survivors, start = _refine(docs, prefix_bytes)
+    survivors, start = _refine(docs, prefix_bytes, length)
     survives, digest, row_no, keeper = (
         unused_name(docs, label) for label in ("survives", "digest", "row_no", "keeper")
     )
@@ -49,17 +50,19 @@ def exact_duplicates(
     return alone.unionByName(grouped).withColumns(verdict).drop(digest, row_no, keeper)
 
 
-def drop_exact_duplicates(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, prefix_bytes: int = PREFIX_BYTES, length: str | None = None
+) -> DataFrame:
     """The rows that stay, with all their columns. Only texts of surviving groups are shuffled."""
-    survivors, start = _refine(docs, prefix_bytes)
+    survivors, start = _refine(docs, prefix_bytes, length)
     suspects, unique = survivors.split(docs, start)
     return unique.union(first_document_per_group(suspects, _full_hash(), F.desc("doc_id")))
 
 
-def _refine(docs: DataFrame, prefix_bytes: int) -> tuple[Sieve, Column]:
+def _refine(docs: DataFrame, prefix_bytes: int, stored: str | None) -> tuple[Sieve, Column]:
     """A sieve for the texts that share both length and prefix with another, and its key."""
     require_positive(prefix_bytes=prefix_bytes)
-    length = F.octet_length(text_or_empty())
+    length = F.col(stored) if stored else F.octet_length(text_or_empty())
     start = F.xxhash64(length, F.substring(text_or_empty().cast("binary"), 1, prefix_bytes))
     equally_long, _ = _shared(docs, length).split(docs, length)
     return _shared(equally_long, start), start
