@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallymeans.llm.corpus import unused_name
 from tallymeans.sources.reuse import checkpoint
 
+# A group that holds a third of the rows is cut into shares of less than 0.01% of them.
+N_SALTS = 2**12
+
 # A sieve has at most this many rows of two longs, whatever the number of keys.
 SIEVE_WORDS = 2**21
 
@@ -15,16 +18,15 @@ SIEVE_WORDS = 2**21
 class SaltedGroups:
     """The groups of a table, for totalling them and handing results back to their rows.
 
-    Rows are dealt among as many salts as there are shuffle partitions, by ``spread_by``. A group's
-    result is repeated once for each salt that the group uses, so its rows never meet in one task
-    and small groups cost nothing extra. Keys must not be null. The rows are read twice.
+    Rows are dealt among the salts by ``spread_by``. A group's result is repeated once for each salt
+    that the group uses, so its rows never meet in one task and small groups cost little extra.
+    Keys must not be null. The rows are read twice.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Column | str):
-        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._keys = list(keys)
         self._salt = unused_name(rows, "salt")
-        self._rows = rows.withColumn(self._salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+        self._rows = rows.withColumn(self._salt, F.pmod(F.xxhash64(spread_by), F.lit(N_SALTS)))
 
     def totals(self, **aggregates: Column) -> DataFrame:
         """One row per group: its keys, the named aggregates, and a column that ``join`` needs."""
