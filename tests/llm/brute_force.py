@@ -8,6 +8,8 @@ from collections import Counter
 import numpy as np
 import xxhash
 
+ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+
 
 def words_of(text: str) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -71,8 +73,7 @@ def hamming_components(prints: list[int], radius: int) -> list[int]:
 
 
 def known_secrets(text: str) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    assigned = re.finditer(assignment, text, re.IGNORECASE | re.ASCII)
+    assigned = re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII)
     spans = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
