@@ -5,13 +5,16 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds th
 empty and repeated rows are those of the operators in ``tallymeans.llm``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymeans.llm import exact_dedup, packing, quality, secret_scan, simhash
-from tallymeans.llm.corpus import read_documents, read_labels
+from tallymeans.llm.corpus import read_documents, read_labels, unused_name
 from tallymeans.llm.queries import PACKING_END_ID, QUALITY_FOLD, TOKENIZER
 from tallymeans.llm.tokens import tokenizer_path
+from tallymeans.session import session_builder
 from tallymeans.sources.folders import new_work_path
 from tallymeans.sources.tables import write_table
 
@@ -36,9 +39,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all credentials but widely copied examples, and count the characters anew."""
-    masked = secret_scan.redact_secrets(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask all credentials but widely copied examples, and adjust ``n_chars`` if there is one."""
+    if "n_chars" not in docs.columns:
+        return secret_scan.redact_secrets(docs)
+    before = unused_name(docs, "before")
+    masked = secret_scan.redact_secrets(docs.withColumn(before, F.length("text")))
+    n_chars = F.coalesce(F.nullif(F.length("text"), F.col(before)), "n_chars")
+    return masked.withColumn("n_chars", n_chars).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{path}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the documents and their labels")
+    parser.add_argument("output", help="the folder for each stage's result")
+    arguments = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
