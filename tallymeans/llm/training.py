@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_positive
 from tallymeans.llm.tasks import readable_text
+from tallymeans.sources.reuse import checkpoint
 
 Weights = dict[str, np.ndarray]
 
@@ -54,7 +55,8 @@ def fit_on_sample(
     valid = labels.select("doc_id", F.col("label").cast("double")).where(binary)
     agreed = valid.groupBy("doc_id").agg(F.avg("label").alias("label")).where(binary)
     present = agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    # Without the checkpoint, the broadcast would first fetch the top ids of every partition.
+    chosen = checkpoint(present.orderBy(F.xxhash64("doc_id")).limit(max_documents))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = sample.select(readable_text().alias("text"), "label")
     drawn = sample.withColumn("draw", F.xxhash64("text"))
