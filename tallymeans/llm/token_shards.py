@@ -21,6 +21,7 @@ from tallymeans.arguments import require_non_negative, require_positive
 from tallymeans.llm.grammar import Grammar, compress, symbol_type
 from tallymeans.llm.tasks import PerWorker, pack, readable_text, slices, starts_of
 from tallymeans.llm.tokens import DocumentEncoder, read_tokenizer
+from tallymeans.sources.folders import Folder
 from tallymeans.sources.tables import collect_small, small_table
 
 SHARD_TOKENS = 2**19
@@ -41,7 +42,7 @@ _ROW_GROUPS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1
 def write_token_shards(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = SHARD_TOKENS
 ) -> None:
-    """Encode all texts, end each with ``end_id``, and store them in the new folder ``path``."""
+    """Encode all texts, end each with ``end_id``, and store them in place of an earlier store."""
     require_non_negative(end_id=end_id)
     require_positive(shard_tokens=shard_tokens)
     spark = docs.sparkSession
@@ -51,12 +52,7 @@ def write_token_shards(
     ordered = texts.orderBy("doc_id", F.xxhash64("text"))
     numbered = ordered.withColumn("part_no", F.spark_partition_id())
     shards = numbered.mapInArrow(partial(_compress_part, encoder, shard_tokens), _SHARDS)
-    shards.write.options(**_ROW_GROUPS).parquet(f"{path}/shards")
-
-    sizes = _table(spark, path, "shards", _SHARDS).groupBy("part_no").agg(F.sum("n_tokens"))
-    parts = sorted(collect_small(sizes, MAX_PARTS, "parts"))
-    starts = zip([no for no, _ in parts], starts_of([size for _, size in parts]).tolist())
-    small_table(spark, starts, _PARTS).coalesce(1).write.parquet(f"{path}/parts")
+    Folder(spark, path).publish(partial(_write_tables, shards))
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -91,6 +87,15 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return shards.mapInArrow(extract, "start long, ids binary")
 
 
+def _write_tables(shards: DataFrame, path: str) -> None:
+    spark = shards.sparkSession
+    shards.write.options(**_ROW_GROUPS).parquet(f"{path}/shards")
+    sizes = _table(spark, path, "shards", _SHARDS).groupBy("part_no").agg(F.sum("n_tokens"))
+    parts = sorted(collect_small(sizes, MAX_PARTS, "parts"))
+    starts = zip([no for no, _ in parts], starts_of([size for _, size in parts]).tolist())
+    small_table(spark, starts, _PARTS).coalesce(1).write.parquet(f"{path}/parts")
+
+
 def _table(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/{name}")
 
