@@ -17,8 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Work is cut into strips whose matrices have about this many values, and stay in the CPU cache.
 STRIP_VALUES = 2**16
 
-# Packed rows are about this long. Longer ones would be fewer, but Spark caches, spills and sends
-# rows 10,000 at a time, and each such batch must fit in memory many times over.
+# Packed rows are about this long. Longer ones would be fewer, but Spark sends rows to Python
+# 10,000 at a time, and each such batch must fit in memory many times over.
 PACKED_ROW_BYTES = 256
 
 

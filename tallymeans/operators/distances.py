@@ -29,9 +29,10 @@ def distance_sums(points: DataFrame, sample: Clustering) -> DataFrame:
 def sample_distances(clustering: Clustering, sample: DataFrame) -> DataFrame:
     """``point_id, other_id, cluster_no, other_cluster_no, sqdist`` per point and sample member.
 
-    This lists single distances, for inspection; no score in the library is built on it. The
-    sample is cut into slices of bounded size. One slice is broadcast. Several are joined tile by
-    tile, each tile being one slice and an even share of the points.
+    This is a cross join, bounded by the size of the sample. It lists single distances, for
+    inspection; no score in the library is built on it. The sample is cut into slices of bounded
+    size. One slice is broadcast. Several are joined tile by tile, each tile being one slice and an
+    even share of the points.
     """
     members = sample.select(
         F.col("point_id").alias("other_id"),

@@ -14,7 +14,7 @@ from tallymeans.functions import blocks
 from tallymeans.operators.array_sums import sum_arrays
 from tallymeans.operators.clusters import Moments
 from tallymeans.operators.kmeans.model import KMeansModel
-from tallymeans.sources.reuse import persist_long_rows
+from tallymeans.sources.reuse import persist
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,7 +83,7 @@ class PointSet:
         ).mapInArrow(pack, "packed binary")
 
     def __enter__(self) -> Self:
-        persist_long_rows(self._packed, max(blocks.PACKED_ROW_BYTES, 8 * self.width))
+        persist(self._packed, max(blocks.PACKED_ROW_BYTES, 8 * self.width))
         return self
 
     def __exit__(self, *exception) -> None:

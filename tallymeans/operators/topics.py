@@ -130,7 +130,7 @@ def _positions(docs: DataFrame, n_features: int, max_axes: int, seed: int) -> tu
     """Each document's unit vector along the principal axes, and the number of axes."""
     spelt = F.array_remove(F.coalesce(words("line"), F.array()), "")
     hashed = F.transform(spelt, lambda word: F.pmod(F.hash(word), F.lit(n_features)))
-    with cached(docs.select(hashed.alias("hashed"))) as bags:
+    with cached(docs.select(hashed.alias("hashed")), row_bytes=1024) as bags:
         tally = _weigher(np.ones(n_features))
 
         def count(batch):

@@ -13,10 +13,10 @@ _CACHE_BATCH_ROWS = "spark.sql.inMemoryColumnarStorage.batchSize"
 _CACHE_BATCH_BYTES = 2**17
 
 
-def persist_long_rows(rows: DataFrame, row_bytes: int) -> None:
+def persist(rows: DataFrame, row_bytes: int) -> None:
     """Cache rows of about ``row_bytes`` in batches that are small enough to spill safely.
 
-    Spark takes the batch size from the session when ``persist`` is called, so the setting is
+    Spark takes the batch size from the session when the cache is declared, so the setting is
     changed for just that call.
     """
     settings = rows.sparkSession.conf
@@ -29,12 +29,12 @@ def persist_long_rows(rows: DataFrame, row_bytes: int) -> None:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, row_bytes: int = 64) -> Iterator[DataFrame]:
     """Keep the rows in memory or on disk for the span of a ``with`` statement.
 
     They keep their lineage, so the share of a lost executor is simply computed again.
     """
-    rows.persist()
+    persist(rows, row_bytes)
     try:
         yield rows
     finally:
