@@ -15,6 +15,7 @@ import json
 import math
 import re
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 
 from tallymeans.llm.corpus import unused_name
 from tallymeans.llm.tasks import PerWorker, readable_text, sliced_function, unpack
-from tallymeans.llm.tokens import ID_TYPE, batch_encoder, read_tokenizer
+from tallymeans.llm.tokens import ID_TYPE, batch_encoder, latin_splitter, read_tokenizer
 
 # The last character of a word is moved up by this much, so word-final tokens match only there.
 _FINAL_SHIFT = 0x1000
@@ -152,6 +153,7 @@ class Codec:
         self._names = pa.array(map(names.get, range(max(names) + 1)), pa.string())
         bare = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         self._steps = Tokenizer.from_str(json.dumps(bare))
+        self._split_latin = latin_splitter(spec)
         self.encode = batch_encoder(self._encode_text)
 
     def decode(self, codes: pa.Array) -> pa.Array:
@@ -163,6 +165,8 @@ class Codec:
         return pa.array(map(self._steps.decoder.decode, tokens.to_pylist()), pa.string())
 
     def _encode_text(self, text: str) -> list[int]:
+        if (pieces := self._split_latin(text)) is not None:
+            return list(chain.from_iterable(map(self._encode_word, pieces.split())))
         ids = []
         for part in filter(None, self._at_special.split(text)):
             if part in self._special:

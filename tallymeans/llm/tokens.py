@@ -4,7 +4,9 @@ A document's ids travel as one binary value of little-endian unsigned integers,
 and stores far faster than an array of numbers.
 """
 
+import json
 import os
+import re
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -12,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tallymeans.llm.tasks import PerWorker, WordMemo, pack, readable_text, sliced_function, unpack
 
@@ -24,6 +26,21 @@ ID_TYPE = "<u4"
 _WORDS_PER_CALL = 64
 _DIVIDER = "\x01"
 
+# The steps of an uncased tokenizer with word ends, as its file states them.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_UNCASED_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_UNCASED_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# The letters, numbers and white space of Latin-1.
+_LATIN_SETS = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9²³¹¼-¾", r"\s": r"\t-\r \x85\xA0"}
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one in ``$TOKENIZER_DIR``."""
@@ -60,10 +77,17 @@ class DocumentEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        bare = Tokenizer(tokenizer.model)
+        bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        split_latin = latin_splitter(json.loads(tokenizer_json))
+
+        def encode(text: str) -> list[int]:
+            pieces = split_latin(text)
+            chosen, given = (tokenizer, text) if pieces is None else (bare, pieces)
+            return chosen.encode_batch_fast([given], add_special_tokens=False)[0].ids
+
         self._end_id = end_id
-        self._encode = batch_encoder(
-            lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        )
+        self._encode = batch_encoder(encode)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids start and the last end."""
@@ -71,6 +95,33 @@ class DocumentEncoder:
         return np.insert(ids, starts[1:], self._end_id), starts + np.arange(len(starts))
 
 
+def latin_splitter(spec: dict) -> Callable[[str], str | None]:
+    """A function from a text to the pieces that the tokenizer's model gets, joined by spaces.
+
+    The library spends most of its time tracking offsets while it normalises and splits. For the
+    uncased steps and Latin-1 text without special tokens, those come down to lower-casing and one
+    pattern. In any other case the function gives ``None``, and the library has to do it.
+    """
+    if (spec["normalizer"] or {}).get("normalizers") != _UNCASED_NORMALIZERS:
+        return lambda text: None
+    if (spec["pre_tokenizer"] or {}).get("pretokenizers") != _UNCASED_PRE_TOKENIZERS:
+        return lambda text: None
+    special = [token["content"].lower() for token in spec["added_tokens"]]
+    latin = re.compile(r"[\x00-\xFF]*")
+    piece = re.compile(re.sub(r"\\p\{.\}|\\s", lambda name: _LATIN_SETS[name[0]], _PIECE))
+    byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    spellings = [byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(256)]
+    spellings[ord(" ")] = " "
+
+    def split(text: str) -> str | None:
+        lowered = text.lower()
+        if not latin.fullmatch(text) or any(token in lowered for token in special):
+            return None
+        return " ".join(piece.findall(lowered)).translate(spellings)
+
+    return split
+
+
 def batch_encoder(encode: Encoder) -> Callable[[pa.Array], pa.Array]:
     """Turn an encoder of one string into one that gives a binary value for each of many texts.
 
