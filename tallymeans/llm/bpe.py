@@ -154,7 +154,7 @@ class Codec:
         bare = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         self._steps = Tokenizer.from_str(json.dumps(bare))
         self._split_latin = latin_splitter(spec)
-        self.encode = batch_encoder(self._encode_text)
+        self.encode = batch_encoder(spec, self._encode_text)
 
     def decode(self, codes: pa.Array) -> pa.Array:
         """One text per binary value of ids. Without a decoder, tokens are joined by spaces."""

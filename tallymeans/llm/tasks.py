@@ -79,11 +79,19 @@ class PerWorker:
         return slot["built"]
 
 
+def encode_by_word(encode_words: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Each text as the binary codes of its words, end to end; a distinct word is encoded once."""
+    words = pc.ascii_split_whitespace(texts)
+    distinct = words.flatten().dictionary_encode()
+    per_word = encode_words(distinct.dictionary).take(distinct.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"")
+
+
 class WordMemo:
     """Encodes texts word by word, and calls ``encode_words`` only for words it does not know.
 
-    A text's code is the codes of its words, end to end. When the memo is full it forgets the
-    newer half of its words, since frequent words turn up early. That costs time, not accuracy.
+    When the memo is full it forgets the newer half of its words, since frequent words turn up
+    early. That costs time, not accuracy.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
@@ -93,13 +101,10 @@ class WordMemo:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary code per text."""
-        words = pc.ascii_split_whitespace(texts)
-        distinct = words.flatten().dictionary_encode()
-        codes = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        per_word = pa.array(codes, pa.binary()).take(distinct.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"")
+        return encode_by_word(self._look_up, texts)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         codes = list(map(self._codes.get, words))
         places = [place for place, code in enumerate(codes) if code is None]
         new_words = [words[place] for place in places]
@@ -111,7 +116,7 @@ class WordMemo:
         while self._n_bytes > MEMO_BYTES:
             self._codes = dict(islice(self._codes.items(), len(self._codes) // 2))
             self._n_bytes = _size_of(self._codes)
-        return codes
+        return pa.array(codes, pa.binary())
 
 
 def _size_of(codes: dict[str, bytes]) -> int:

@@ -13,10 +13,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallymeans.llm.tasks import PerWorker, WordMemo, pack, readable_text, sliced_function, unpack
+from tallymeans.llm.tasks import (
+    PerWorker,
+    WordMemo,
+    encode_by_word,
+    pack,
+    readable_text,
+    sliced_function,
+    unpack,
+)
 
 Encoder = Callable[[str], list[int]]
 
@@ -40,6 +49,10 @@ _UNCASED_PRE_TOKENIZERS = [
 
 # The letters, numbers and white space of Latin-1.
 _LATIN_SETS = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9²³¹¼-¾", r"\s": r"\t-\r \x85\xA0"}
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+
+# Marks that always start a new piece after a letter.
+_CLOSING_MARKS = '.,;:!?)"'
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -79,7 +92,8 @@ class DocumentEncoder:
         tokenizer.no_padding()
         bare = Tokenizer(tokenizer.model)
         bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        split_latin = latin_splitter(json.loads(tokenizer_json))
+        spec = json.loads(tokenizer_json)
+        split_latin = latin_splitter(spec)
 
         def encode(text: str) -> list[int]:
             pieces = split_latin(text)
@@ -87,7 +101,7 @@ class DocumentEncoder:
             return chosen.encode_batch_fast([given], add_special_tokens=False)[0].ids
 
         self._end_id = end_id
-        self._encode = batch_encoder(encode)
+        self._encode = batch_encoder(spec, encode)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids start and the last end."""
@@ -102,9 +116,7 @@ def latin_splitter(spec: dict) -> Callable[[str], str | None]:
     uncased steps and Latin-1 text without special tokens, those come down to lower-casing and one
     pattern. In any other case the function gives ``None``, and the library has to do it.
     """
-    if (spec["normalizer"] or {}).get("normalizers") != _UNCASED_NORMALIZERS:
-        return lambda text: None
-    if (spec["pre_tokenizer"] or {}).get("pretokenizers") != _UNCASED_PRE_TOKENIZERS:
+    if not _has_uncased_steps(spec):
         return lambda text: None
     special = [token["content"].lower() for token in spec["added_tokens"]]
     latin = re.compile(r"[\x00-\xFF]*")
@@ -122,17 +134,34 @@ def latin_splitter(spec: dict) -> Callable[[str], str | None]:
     return split
 
 
-def batch_encoder(encode: Encoder) -> Callable[[pa.Array], pa.Array]:
+def batch_encoder(spec: dict, encode: Encoder) -> Callable[[pa.Array], pa.Array]:
     """Turn an encoder of one string into one that gives a binary value for each of many texts.
 
-    If the tokenizer drops the white space between words, each distinct word is encoded once.
+    The uncased steps never look across white space, so with them each distinct word is encoded
+    once. Any other tokenizer gets the texts whole.
     """
-    words = ["It's", "3.5", "née", _DIVIDER, "(so)", "on", "."]
-    spaced = "".join(space + word for space, word in zip(" \t\n\v\f\r ", words))
-    divider = encode(_DIVIDER)
-    if len(divider) == 1 and encode(spaced) == [i for word in words for i in encode(word)]:
-        return WordMemo(partial(_encode_words, encode, divider[0])).encode
-    return lambda texts: pa.array([_code(encode(text)) for text in texts.to_pylist()], pa.binary())
+    if not _has_uncased_steps(spec):
+        return lambda texts: pa.array(map(_code, map(encode, texts.to_pylist())), pa.binary())
+    [divider] = encode(_DIVIDER)
+    memo = WordMemo(partial(_encode_words, encode, divider))
+    return partial(encode_by_word, lambda words: memo.encode(_respell(words)))
+
+
+def _has_uncased_steps(spec: dict) -> bool:
+    """Whether the tokenizer has those steps, and no added token that plain words could be."""
+    return (
+        (spec["normalizer"] or {}).get("normalizers") == _UNCASED_NORMALIZERS
+        and (spec["pre_tokenizer"] or {}).get("pretokenizers") == _UNCASED_PRE_TOKENIZERS
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in spec["added_tokens"])
+    )
+
+
+def _respell(words: pa.Array) -> pa.Array:
+    """Write ``Word,`` as ``word ,``, which has the same ids, so that fewer words are distinct."""
+    stems, marks = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.utf8_ltrim(words, _LATIN_LETTERS)
+    n_bytes = pc.add(pc.binary_length(stems), pc.binary_length(marks))
+    respelt = pc.binary_join_element_wise(pc.utf8_lower(stems), marks, " ")
+    return pc.if_else(pc.equal(n_bytes, pc.binary_length(words)), respelt, words)
 
 
 def _encode_words(encode: Encoder, divider: int, words: list[str]) -> list[bytes]:

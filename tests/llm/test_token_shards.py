@@ -1,4 +1,5 @@
 import json
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -88,6 +89,16 @@ def test_all_pairs_of_latin_characters_are_split_as_by_the_library(tokenizer, to
     assert split("e\u0301") is None and split("a<|endoftext|>") is None
 
 
+def test_random_mixes_of_letters_and_marks_get_the_librarys_ids(tokenizer, tokenizer_file):
+    draw = random.Random(0)
+    parts = [*map(chr, range(256)), *"aSÉß.,!?)\"' " * 40]
+    parts += ["\N{COMBINING CARON}", "'s", "<|endoftext|>"] * 10
+    texts = ["".join(draw.choices(parts, k=12)) for _ in range(10_000)]
+    ids, starts = DocumentEncoder(read_tokenizer(tokenizer_file), end_id=5).encode(pa.array(texts))
+    got = [part.tolist() for part in np.split(ids, starts[1:-1])]
+    assert got == [ids_of(tokenizer, text) + [5] for text in texts]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_the_librarys_even_when_the_memo_keeps_overflowing(name, monkeypatch):
     monkeypatch.setattr(tasks, "MEMO_BYTES", 2000)
