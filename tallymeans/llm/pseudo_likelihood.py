@@ -94,7 +94,7 @@ def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The frequent words, and per token its number of distinct words and of occurrences."""
     partial_counts = texts.mapInArrow(_count_words, "word string, n long")
     counted = checkpoint(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-    frequent = counted.orderBy(F.desc("n"), "word").limit(N_TOKENS - N_RARE_TOKENS).collect()
+    frequent = _most_frequent(counted, N_TOKENS - N_RARE_TOKENS)
     rare_token = F.crc32(F.right("word", F.lit(ENDING_CHARS))) % N_RARE_TOKENS
 
     totals = np.zeros((N_TOKENS, 2), np.int64)
@@ -106,6 +106,18 @@ def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     return [word for word, _ in frequent], totals[:, 0].clip(1), totals[:, 1]
 
 
+def _most_frequent(counted: DataFrame, limit: int) -> list[tuple[str, int]]:
+    """The top words and their counts. A histogram of magnitudes first rules out most others."""
+    magnitude = F.floor(F.log2("n"))
+    floor, n_above = 0, 0
+    for floor, n_words in sorted(counted.groupBy(magnitude).count().collect(), reverse=True):
+        n_above += n_words
+        if n_above >= limit:
+            break
+    top = counted.where(magnitude >= floor).orderBy(F.desc("n"), "word").limit(limit).toArrow()
+    return list(zip(*top.to_pydict().values()))
+
+
 def _count_words(batches):
     for batch in batches:
         for texts in slices(batch["text"], _COUNTING_BYTES):
