@@ -43,8 +43,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     if "n_chars" not in docs.columns:
         return secret_scan.redact_secrets(docs)
     before = unused_name(docs, "before")
-    masked = secret_scan.redact_secrets(docs.withColumn(before, F.length("text")))
-    n_chars = F.coalesce(F.nullif(F.length("text"), F.col(before)), "n_chars")
+    masked = secret_scan.redact_secrets(docs.withColumn(before, F.xxhash64("text")))
+    changed = F.xxhash64("text") != F.col(before)
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars).drop(before)
 
 
