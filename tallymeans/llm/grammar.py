@@ -55,18 +55,25 @@ def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs of symbols by new symbols, round after round.
 
     A round replaces all frequent pairs at once. Where two overlap, the more frequent goes first,
-    as it would if pairs were replaced one at a time.
+    as it would if pairs were replaced one at a time. A pair that is rare once stays rare, so each
+    round counts only the places where a pair was frequent or is new.
     """
     first_rule = int(ids.max(initial=0)) + 1
     symbols = ids.astype(symbol_type(first_rule))
     rules = np.empty((0, 2), symbols.dtype)
     sizes = np.ones(first_rule, "<u4")
+    open_places = np.arange(len(symbols) - 1)
     while True:
         room = np.iinfo(symbols.dtype).max - len(sizes)
-        places, rule_nos, new_rules = _choose_pairs(symbols, room)
+        frequent, ranks, candidates = _frequent_pairs(symbols, open_places)
+        places, rule_nos, new_rules = _choose_pairs(frequent, ranks, candidates, room)
         n_before = len(symbols)
         symbols[places] = len(sizes) + rule_nos
-        symbols = np.delete(symbols, places + 1)
+        is_open, stays = np.zeros(n_before, bool), np.ones(n_before, bool)
+        is_open[frequent] = is_open[places - 1] = True
+        stays[places + 1] = False
+        kept = np.flatnonzero(stays)
+        symbols, open_places = symbols.take(kept), np.flatnonzero(is_open.take(kept[:-1]))
         rules = np.concatenate([rules, new_rules])
         sizes = np.concatenate([sizes, sizes[new_rules].sum(axis=1, dtype=sizes.dtype)])
         if len(places) <= MIN_ROUND_GAIN * n_before:
@@ -78,29 +85,37 @@ def symbol_type(first_rule: int) -> np.dtype:
     return np.dtype("<u2" if first_rule + _LEAST_RULES < 2**16 else "<u4")
 
 
-def _choose_pairs(symbols: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places of disjoint frequent pairs, the new rule for each, and at most ``room`` rules."""
-    pairs = np.column_stack([symbols[:-1], symbols[1:]]).view(f"<u{2 * symbols.itemsize}").ravel()
-    distinct, counts = np.unique(pairs, return_counts=True)
-    frequent = np.flatnonzero(counts >= MIN_USES)
+def _frequent_pairs(symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Those of the places where a frequent pair starts, its rank at each, and the pairs by rank."""
+    pair_type = np.dtype(f"<u{2 * symbols.itemsize}")
+    every_pair = np.ndarray(max(len(symbols) - 1, 0), pair_type, symbols, strides=symbols.strides)
+    pairs = every_pair.take(places)
+    ordered = np.sort(pairs)
+    # In sorted order, a pair is frequent if it is still the same MIN_USES - 1 places on.
+    later = ordered[MIN_USES - 1 :]
+    distinct, surplus = np.unique(later[later == ordered[: len(later)]], return_counts=True)
     # Ties fall in a scrambled order: in sorted order, a run of rising ids would lose one a round.
-    frequent = np.random.default_rng(0).permutation(frequent)
-    candidates = distinct[frequent[np.argsort(-counts[frequent], kind="stable")]]
-    ranks = pc.index_in(pairs, pa.array(candidates)).fill_null(len(candidates)).to_numpy()
+    scrambled = np.random.default_rng(0).permutation(len(distinct))
+    candidates = distinct[scrambled[np.argsort(-surplus[scrambled], kind="stable")]]
+    ranks = pc.index_in(pairs, pa.array(candidates)).fill_null(-1).to_numpy()
+    found = np.flatnonzero(ranks >= 0)
+    return places.take(found), ranks.take(found), candidates.view(symbols.dtype).reshape(-1, 2)
 
+
+def _choose_pairs(
+    places: np.ndarray, ranks: np.ndarray, candidates: np.ndarray, room: int
+) -> tuple[np.ndarray, ...]:
+    """The places of disjoint pairs, the new rule for each, and at most ``room`` rules."""
     # Within a run of one pair, those at even places go first.
-    order = ranks * 2
-    order[1::2] += 1
-    wins = ranks < len(candidates)
-    wins[1:] &= order[1:] < order[:-1]
-    wins[:-1] &= order[:-1] < order[1:]
-    places = np.flatnonzero(wins)
-    ranks = ranks.take(places)
+    order = 2 * ranks + (places & 1)
+    apart, wins = np.diff(places) > 1, np.ones(len(places), bool)
+    wins[1:] &= apart | (order[1:] < order[:-1])
+    wins[:-1] &= apart | (order[:-1] < order[1:])
+    places, ranks = places.compress(wins), ranks.compress(wins)
 
     accepted = np.flatnonzero(np.bincount(ranks) >= MIN_USES)[:room]
     rule_nos = np.full(len(candidates), -1, np.int32)
     rule_nos[accepted] = np.arange(len(accepted))
     rule_nos = rule_nos.take(ranks)
     used = np.flatnonzero(rule_nos >= 0)
-    new_rules = candidates[accepted].view(symbols.dtype).reshape(-1, 2)
-    return places.take(used), rule_nos.take(used), new_rules
+    return places.take(used), rule_nos.take(used), candidates[accepted]
