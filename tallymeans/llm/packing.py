@@ -4,8 +4,10 @@
 offset, and ``assemble_sequences`` joins their ids. Only the histogram of lengths is fetched.
 
 A null or empty text is one piece, the end id. A long document is cut into whole windows and a
-rest. Repeated rows and null ids are packed like any others. Pieces of one length are placed in a
-fixed order by id and start, so the result does not depend on partitioning.
+rest. Where a length has too few partners, as with many copies of a text just over half a window,
+its surplus is cut once more, at points that spread it over all shorter lengths. Repeated rows and
+null ids are packed like any others. Cuts and the order within a length follow from id and start,
+so the result does not depend on partitioning.
 """
 
 from collections import Counter
@@ -17,15 +19,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_non_negative, require_positive
+from tallymeans.functions.draws import DEFAULT_SEED, uniform
 from tallymeans.llm.corpus import unused_name
-from tallymeans.llm.packing_plan import Pattern, plan_patterns
+from tallymeans.llm.packing_plan import Pattern, awkward_shares, plan_patterns
 from tallymeans.llm.tasks import starts_of
 from tallymeans.llm.tokens import ID_TYPE, token_ids
-from tallymeans.sources.reuse import checkpoint
+from tallymeans.sources.folders import new_work_path
 from tallymeans.sources.tables import small_table
 
 WINDOW = 2048
 
+# Pieces that fit a window stay whole unless more than this share of all places would be padding.
+MAX_PADDING = 0.01
+
 # Pieces are numbered in about this many lanes of equal size, so a frequent length is shared among
 # many tasks. With the window, this bounds every table that is fetched or broadcast here.
 N_LANES = 2**15
@@ -35,13 +41,23 @@ _SLOTS = (
     "first_sequence long, first_offset long"
 )
 
+# A task holds a whole row group of pieces while it writes or reads them.
+_ROW_GROUP_BYTES = 2**24
+
 
 def cut_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW, id_type: str = ID_TYPE
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    window: int = WINDOW,
+    id_type: str = ID_TYPE,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Per piece: ``doc_id``, ``start`` in its document, ``length``, ``doc_tokens`` and ``ids``.
 
     A document is its token ids, then ``end_id``. ``ids`` is a binary of the NumPy type ``id_type``.
+    With a ``max_padding`` of 1, only documents longer than the window are cut. The ids are stored
+    by column in the shared folder, so that later passes over the lengths do not read them.
     """
     require_positive(window=window)
     require_non_negative(end_id=end_id)
@@ -50,32 +66,29 @@ def cut_documents(
     encoded = docs.select("doc_id", ids.alias("ids"))
     counted = encoded.withColumn("doc_tokens", (F.length("ids") / id_bytes).cast("long"))
     starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(window))
-    return counted.withColumn("start", F.explode(starts)).select(
+    pieces = counted.withColumn("start", F.explode(starts)).select(
         "doc_id",
         "start",
         F.least(F.col("doc_tokens") - F.col("start"), F.lit(window)).alias("length"),
         "doc_tokens",
         F.substring("ids", F.col("start") * id_bytes + 1, F.lit(window * id_bytes)).alias("ids"),
     )
+    path = new_work_path(docs.sparkSession, "pieces")
+    pieces.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    stored = docs.sparkSession.read.schema(pieces.schema).parquet(path)
+    return _cut_again(stored, awkward_shares(_histogram(stored, window), max_padding), id_bytes)
 
 
 def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces from ``cut_documents``.
 
-    Only ``doc_id``, ``start`` and ``length`` are needed; other columns are carried along.
+    Only ``doc_id``, ``start`` and ``length`` are needed; other columns are carried along. Those
+    three are read three times, so pieces from another source should be stored first.
     """
     require_positive(window=window)
     piece = unused_name(pieces, "piece")
-    in_range = F.col("length").between(1, window)
-    length = F.when(in_range, F.col("length")).otherwise(
-        F.raise_error(f"the length of a piece must be from 1 to {window}")
-    )
-    rows = checkpoint(
-        pieces.select(F.struct("*").alias(piece), "doc_id", "start", length.alias("length"))
-    )
-    histogram = np.zeros(window + 1, np.int64)
-    for size, count in rows.groupBy("length").count().collect():
-        histogram[size] = count
+    rows = pieces.select(F.struct("*").alias(piece), "doc_id", "start", "length")
+    histogram = _histogram(rows, window)
 
     slots = small_table(pieces.sparkSession, _slots(plan_patterns(histogram)), _SLOTS)
     placed = _ranked(rows, histogram).join(F.broadcast(slots), "length")
@@ -109,6 +122,42 @@ def assemble_sequences(
     )
 
 
+def _histogram(pieces: DataFrame, window: int) -> np.ndarray:
+    """The number of pieces of each length from 0 to the window."""
+    length = F.when(F.col("length").between(1, window), F.col("length")).otherwise(
+        F.raise_error(f"the length of a piece must be from 1 to {window}")
+    )
+    histogram = np.zeros(window + 1, np.int64)
+    for size, count in pieces.select(length.alias("length")).groupBy("length").count().collect():
+        histogram[size] = count
+    return histogram
+
+
+def _cut_again(pieces: DataFrame, shares: np.ndarray, id_bytes: int) -> DataFrame:
+    """Cut about ``shares[length]`` of the pieces of each length in two, at evenly drawn points."""
+    by_length = small_table(
+        pieces.sparkSession, enumerate(shares.tolist()), "length long, share double"
+    )
+    whether, where = (uniform(DEFAULT_SEED + no, "doc_id", "start") for no in range(2))
+    chosen = (whether < F.col("share")) & (F.col("length") > 1)
+    point = F.when(chosen, F.ceil(where * (F.col("length") - 1)))
+    bounds = F.array_compact(F.array(F.lit(0), point, "length"))
+    parts = (
+        pieces.join(F.broadcast(by_length), "length")
+        .withColumn("bounds", bounds)
+        .withColumn("part_no", F.explode(F.sequence(F.lit(0), F.size("bounds") - 2)))
+    )
+    first = F.col("bounds")[F.col("part_no")]
+    length = F.col("bounds")[F.col("part_no") + 1] - first
+    return parts.select(
+        "doc_id",
+        (F.col("start") + first).alias("start"),
+        length.alias("length"),
+        "doc_tokens",
+        F.substring("ids", first * id_bytes + 1, length * id_bytes).alias("ids"),
+    )
+
+
 def _ranked(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Add ``rank``, which numbers the pieces of each length from 0."""
     spark = rows.sparkSession

@@ -31,6 +31,25 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     return [*solved_patterns(left), *greedy_patterns(left)]
 
 
+def awkward_shares(histogram: np.ndarray, max_padding: float) -> np.ndarray:
+    """Per length, the share of its pieces whose sequence would be over ``max_padding`` padding.
+
+    All shares are 0 if the plan as a whole, less one sequence, keeps to that limit.
+    """
+    window = len(histogram) - 1
+    n_awkward, n_padding, n_places = np.zeros(window + 1), 0, 0
+    for pieces, n_sequences in plan_patterns(histogram):
+        gap = window - sum(length * n for length, n in pieces.items())
+        n_padding += gap * n_sequences
+        n_places += window * n_sequences
+        if gap > max_padding * window:
+            for length, n in pieces.items():
+                n_awkward[length] += n * n_sequences
+    if n_padding - window <= max_padding * n_places:
+        return np.zeros(window + 1)
+    return n_awkward / np.maximum(histogram, 1)
+
+
 def solved_patterns(left: np.ndarray) -> Iterator[Pattern]:
     """The patterns that least squares finds; their pieces are taken out of ``left``."""
     window = len(left) - 1

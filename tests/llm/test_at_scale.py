@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -34,6 +35,14 @@ def after_each_action(monkeypatch, effect) -> None:
     for name in ("checkpoint", "collect", "count", "toArrow"):
         monkeypatch.setattr(DataFrame, name, followed(getattr(DataFrame, name)))
 
+    write = DataFrameWriter.parquet
+
+    def write_and_follow(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        effect(writer._df)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_follow)
+
 
 @pytest.mark.parametrize("query", PYTHON_PASSES)
 def test_no_plan_crosses_tables_or_repeats_python_work(spark, awkward_dir, monkeypatch, query):

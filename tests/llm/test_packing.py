@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tallymeans.llm import packing, packing_plan, queries
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from tests.llm.brute_force import as_bytes, ids_of
 from tests.llm.made_up import prose
 
@@ -49,6 +49,33 @@ def test_assembled_sequences_give_the_documents_back(documents, tokenizer, token
         assert joined == ids_of(tokenizer, text or "") + [1]
 
 
+@pytest.mark.parametrize("n_others", [0, 600])
+def test_copies_just_over_half_a_window_leave_little_padding(
+    documents, tokenizer, tokenizer_file, n_others
+):
+    copy = " ".join(str(i * i % 1009 % 10) for i in range(1099))
+    texts = [copy] * 300 + [None, "", *(prose(i, 1 + i % 90) for i in range(n_others))]
+    docs = documents(texts)
+    placed = packing.place_pieces(packing.cut_documents(docs, tokenizer_file, 1))
+    rows = placed.collect()
+    filled = filled_lengths(rows, 2048)
+    assert len(filled) <= 1.01 * sum(filled) / 2048 + 1
+
+    found = defaultdict(bytes)
+    for row in sorted(rows, key=lambda row: row.start):
+        assert (len(found[row.doc_id]), len(row.ids)) == (4 * row.start, 4 * row.length)
+        found[row.doc_id] += row.ids
+    assert found == {i: as_bytes(ids_of(tokenizer, t or "") + [1]) for i, t in enumerate(texts)}
+    again = packing.place_pieces(packing.cut_documents(docs.repartition(3), tokenizer_file, 1))
+    assert rows_of(again) == rows_of(placed)
+
+
+def test_pieces_stay_whole_if_any_padding_is_allowed(documents, tokenizer_file):
+    pieces = packing.cut_documents(documents(["a " * 32] * 50), tokenizer_file, 1, 64, "<u2", 1)
+    assert [row.length for row in pieces.collect()] == [33] * 50
+    assert "ids" not in plan_of(pieces.select("length")).partition("ReadSchema")[2].split("\n")[0]
+
+
 def test_a_hot_length_is_placed_alike_under_any_partitioning(table, monkeypatch):
     monkeypatch.setattr(packing, "N_LANES", 16)
     rows = [(i, 0, 30 if i % 2 else 1 + i % 100, "old") for i in range(3000)]
