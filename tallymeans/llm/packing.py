@@ -41,8 +41,8 @@ _SLOTS = (
     "first_sequence long, first_offset long"
 )
 
-# A task holds a whole row group of pieces while it writes or reads them.
-_ROW_GROUP_BYTES = 2**24
+# A task holds a whole row group of pieces at once. Zstandard packs ids far better than Snappy.
+_STORAGE = {"parquet.block.size": 2**24, "compression": "zstd"}
 
 
 def cut_documents(
@@ -74,7 +74,7 @@ def cut_documents(
         F.substring("ids", F.col("start") * id_bytes + 1, F.lit(window * id_bytes)).alias("ids"),
     )
     path = new_work_path(docs.sparkSession, "pieces")
-    pieces.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    pieces.write.options(**_STORAGE).parquet(path)
     stored = docs.sparkSession.read.schema(pieces.schema).parquet(path)
     return _cut_again(stored, awkward_shares(_histogram(stored, window), max_padding), id_bytes)
 
