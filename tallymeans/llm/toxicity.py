@@ -28,8 +28,10 @@ from tallymeans.llm.training import Weights, fit_on_sample, sigmoid
 
 N_FACTORS = 4
 
-# A word's first so many characters are terms too, which lets inflected forms share a weight.
-STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A word less a short ending is a term too. Inflected forms then share a weight, which a longer
+# word that merely starts alike does not get.
+MAX_ENDING_CHARS = 3
+MIN_STEM_CHARS = 3
 
 # Term ``t`` has the features from ``t * N_COUNTED``, one for each of its first occurrences.
 N_COUNTED = 3
@@ -194,7 +196,11 @@ def _hash_terms(words: list[str]) -> list[bytes]:
     codes = []
     for word in words:
         runs = _TERM.findall(word.lower())
-        stems = [run[:n] + "-" for run in runs for n in STEM_LENGTHS if n < len(run)]
+        stems = [
+            run[:n] + "-"
+            for run in runs
+            for n in range(max(MIN_STEM_CHARS, len(run) - MAX_ENDING_CHARS), len(run))
+        ]
         hashes = [zlib.crc32(term.encode()) for term in runs + stems]
         codes.append(pack(f"<{len(hashes)}I", *hashes))
     return codes

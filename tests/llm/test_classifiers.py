@@ -158,6 +158,15 @@ def test_one_insult_at_the_end_of_a_long_text_is_found():
     assert clean < 0.3 < toxic
 
 
+def test_an_unseen_ending_is_toxic_but_a_longer_word_that_starts_alike_is_not():
+    endings = ["s", "ed", "ing", "ish", "y"]
+    texts = [prose(i, 40) + f" grubwort{endings[i % 5]}" * (i % 8 == 0) for i in range(600)]
+    model = toxicity.train(pa.array(texts), np.arange(600) % 8 == 0, toxicity.N_FACTORS, seed=1)
+    unseen = [f"{prose(1000, 40)} {word}" for word in ("grubwortou", "grubwortgarden")]
+    inflected, compound = toxicity.score(model, pa.array(unseen))
+    assert compound < 0.3 < inflected
+
+
 def test_models_without_labels_give_their_stated_scores(documents, table):
     docs, labels = documents(["some text", None]), table([], "doc_id long, label int")
     good = quality.with_quality_score(docs, quality.fit_quality_model(docs, labels))
