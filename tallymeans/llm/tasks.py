@@ -24,12 +24,16 @@ def readable_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
-def sliced_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:
+def sliced_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Callable:
     """A column function that applies ``compute`` to slices of non-null strings or binaries."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch))
+            yield from map(compute, slices(batch, slice_bytes))
+        # The worker outlives the task, and Arrow would keep the freed memory for it.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 

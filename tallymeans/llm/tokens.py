@@ -31,6 +31,9 @@ Encoder = Callable[[str], list[int]]
 
 ID_TYPE = "<u4"
 
+# Encoding takes many times a slice's size, beside the memory of the tokenizer and the memo.
+_SLICE_BYTES = 2**20
+
 # New words are encoded this many at a time, with a word between them that texts rarely hold.
 _WORDS_PER_CALL = 64
 _DIVIDER = "\x01"
@@ -78,7 +81,7 @@ def token_ids(spark: SparkSession, path: str, end_id: int, id_type: str = ID_TYP
             raise ValueError(f"id {ids.max()} does not fit the type {id_type}")
         return pack(ids.astype(id_type, copy=False), starts)
 
-    return sliced_function(compute, "binary")(readable_text())
+    return sliced_function(compute, "binary", _SLICE_BYTES)(readable_text())
 
 
 class DocumentEncoder:
