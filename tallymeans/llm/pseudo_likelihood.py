@@ -4,12 +4,14 @@ Every word is hidden in turn and predicted from the words on both sides of it; a
 is the sum of these log-probabilities. The network is learnt from the corpus itself, by Spark jobs:
 
 - All words of all documents are counted. The most frequent are tokens of their own. Every other
-  word shares a token, and that token's probability, with the rare words whose endings hash alike.
+  word shares a token with the rare words whose endings hash alike, and gets a part of that token's
+  probability in proportion to its own smoothed count. A token's unseen words count as one word.
 - Training makes one pass over all documents, in rounds. In a round, each task trains the current
   weights on its share, with a fraction of the words masked, and the results are averaged.
 
-Only the weights and the vocabulary are fetched, and both have a fixed size. The weights depend on
-how the documents are partitioned. Repeated rows count as often as they occur.
+Only the weights and the frequent words are fetched, and both have a fixed size; the counts of all
+words stay a distributed table. The weights depend on how the documents are partitioned. Repeated
+rows count as often as they occur.
 """
 
 import zlib
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 
 from tallymeans.arguments import require_positive
 from tallymeans.functions.draws import DEFAULT_SEED, bucket
-from tallymeans.llm.corpus import unused_name
-from tallymeans.llm.tasks import PerWorker, WordMemo, readable_text, sliced_function, slices, unpack
+from tallymeans.llm.corpus import text_or_empty, unused_name
+from tallymeans.llm.tasks import PerWorker, readable_text, sliced_function, slices, starts_of
 from tallymeans.llm.training import Adam, Weights
 from tallymeans.llm.window_network import N_TOKENS, Prediction, initial_weights, lay_out
 from tallymeans.operators.array_sums import sum_arrays
@@ -38,16 +40,23 @@ N_ROUNDS = 4
 N_RARE_TOKENS = 1024
 ENDING_CHARS = 3
 
+# Added to the count of every rare word, as the network adds it to the count of every token.
+SMOOTHING = 0.01
+
 _BATCH_TOKENS = 512
 _LEARNING_RATE = 0.01
 _COUNTING_BYTES = 2**24
 
 
 class MaskedModel(NamedTuple):
-    """The words that have a token of their own, how many words share each token, and weights."""
+    """The words that have a token of their own, the counts of all words, and weights.
+
+    ``word_counts`` has ``word`` and ``n``; ``rare_totals`` has each shared token's smoothed count.
+    """
 
     words: list[str]
-    n_sharing: np.ndarray
+    word_counts: DataFrame
+    rare_totals: np.ndarray
     weights: Weights
 
 
@@ -60,40 +69,72 @@ def fit_masked_model(
     """Learn the vocabulary and the network from all documents."""
     require_positive(n_rounds=n_rounds)
     texts = docs.select(bucket(n_rounds, seed, "doc_id").alias("round_no"), "text")
-    words, n_sharing, counts = _vocabulary(texts.select(readable_text().alias("text")))
+    word_counts = _word_counts(texts.select(readable_text().alias("text")))
+    words, n_sharing, counts = _vocabulary(word_counts)
+    rare_totals = (counts + SMOOTHING * (n_sharing + 1))[:N_RARE_TOKENS]
     weights = initial_weights(counts, seed)
-    memo = PerWorker(docs.sparkSession, _token_memo, words)
+    frequent = PerWorker(docs.sparkSession, pa.array, words, pa.string())
     for round_no in range(n_rounds):
         share = texts.where(F.col("round_no") == round_no).select(readable_text().alias("text"))
-        train = partial(_train_locally, memo, weights, mask_rate, [seed, round_no])
+        train = partial(_train_locally, frequent, weights, mask_rate, [seed, round_no])
         n_masked, *changes = sum_arrays(share, train, [1, *(w.size for w in weights.values())])
         weights = {
             name: (w + change.reshape(w.shape) / max(n_masked.item(), 1)).astype(w.dtype)
             for (name, w), change in zip(weights.items(), changes)
         }
-    return MaskedModel(words, n_sharing, weights)
+    return MaskedModel(words, word_counts, rare_totals, weights)
 
 
 def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, their summed ``log_likelihood`` in nats, and ``perplexity`` per token.
 
-    A text without words has 0 tokens, a log-likelihood of 0 and a null perplexity. Nothing is
-    shuffled.
+    A text without words has 0 tokens, a log-likelihood of 0 and a null perplexity. The rows are
+    read twice, and shuffled once by ``doc_id`` and text to meet the counts of their rare words.
     """
-    memo = PerWorker(docs.sparkSession, _token_memo, model.words)
-    compute = partial(_score, memo, model.weights, np.log(model.n_sharing))
-    scores = sliced_function(compute, "n_tokens long, log_likelihood double")(readable_text())
-    both = unused_name(docs, "both")
-    n_tokens, total = F.col(both)["n_tokens"], F.col(both)["log_likelihood"]
+    frequent = PerWorker(docs.sparkSession, pa.array, model.words, pa.string())
+    compute = partial(_score, frequent, model.weights, np.log(model.rare_totals))
+    scores = sliced_function(compute, "n_tokens long, n_rare long, total double")(readable_text())
+    keys = {
+        unused_name(docs, "id"): F.xxhash64("doc_id"),
+        unused_name(docs, "content"): F.xxhash64(text_or_empty()),
+    }
+    keyed = docs.withColumns(keys)
+    parts, mean = unused_name(docs, "parts"), unused_name(docs, "mean")
+    means = _mean_log_counts(keyed, list(keys), frequent, model.word_counts).toDF(*keys, mean)
+    joined = keyed.withColumn(parts, scores).join(means, list(keys), "left")
+
+    n_tokens = F.col(parts)["n_tokens"]
+    total = F.col(parts)["total"] + F.col(parts)["n_rare"] * F.coalesce(mean, F.lit(0.0))
     perplexity = F.exp(F.try_divide(-total, n_tokens))
     results = {"n_tokens": n_tokens, "log_likelihood": total, "perplexity": perplexity}
-    return docs.withColumn(both, scores).withColumns(results).drop(both)
+    return joined.withColumns(results).drop(*keys, parts, mean)
 
 
-def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The frequent words, and per token its number of distinct words and of occurrences."""
+def _mean_log_counts(
+    docs: DataFrame, keys: list[str], frequent: PerWorker, word_counts: DataFrame
+) -> DataFrame:
+    """Per key, the mean logarithm of its rare words' smoothed counts, which repeated rows share.
+
+    The frequent words never enter the join, so none of its keys is hot in the fitted corpus.
+    """
+    compute = partial(_rare_words, frequent)
+    listed = sliced_function(compute, "array<struct<word: string, times: long>>")(readable_text())
+    rare = docs.select(*keys, F.inline(listed))
+    log_count = F.log(F.coalesce("n", F.lit(0)) + SMOOTHING)
+    # A key of one number is sorted by radix. The range keeps the match exact, outside the key.
+    word, known = F.col("word"), F.col("known")
+    same = (F.xxhash64(word) == F.xxhash64(known)) & word.between(known, known)
+    counted = rare.join(word_counts.withColumnRenamed("word", "known"), same, "left")
+    return counted.groupBy(*keys).agg(F.sum(F.col("times") * log_count) / F.sum("times"))
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
     partial_counts = texts.mapInArrow(_count_words, "word string, n long")
-    counted = checkpoint(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+    return checkpoint(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _vocabulary(counted: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The frequent words, and per token its number of distinct words and of occurrences."""
     frequent = _most_frequent(counted, N_TOKENS - N_RARE_TOKENS)
     rare_token = F.crc32(F.right("word", F.lit(ENDING_CHARS))) % N_RARE_TOKENS
 
@@ -103,7 +144,7 @@ def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     for token, (word, n) in enumerate(frequent, N_RARE_TOKENS):
         totals[token] = 1, n
         totals[_rare_token(word)] -= totals[token]
-    return [word for word, _ in frequent], totals[:, 0].clip(1), totals[:, 1]
+    return [word for word, _ in frequent], totals[:, 0], totals[:, 1]
 
 
 def _most_frequent(counted: DataFrame, limit: int) -> list[tuple[str, int]]:
@@ -129,20 +170,46 @@ def _rare_token(word: str) -> int:
     return zlib.crc32(word[-ENDING_CHARS:].encode()) % N_RARE_TOKENS
 
 
-def _token_memo(words: list[str]) -> WordMemo:
-    own = {word: token for token, word in enumerate(words, N_RARE_TOKENS)}
-    codes = [token.to_bytes(2, "little") for token in range(N_TOKENS)]
-    return WordMemo(lambda new: [codes[own.get(word) or _rare_token(word)] for word in new])
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in order, and the number of each one's text."""
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.flatten()
+    filled = pc.not_equal(words, "")
+    return words.filter(filled), lists.value_parent_indices().filter(filled).to_numpy()
+
+
+def _tokens(frequent: PerWorker, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all words, and where each text's tokens start and the last end."""
+    words, text_nos = _split(texts)
+    ranks = pc.index_in(words, frequent.get())
+    rare = ranks.is_null()
+    endings = pc.utf8_slice_codeunits(words.filter(rare), -ENDING_CHARS).dictionary_encode()
+    shared = np.array([_rare_token(ending) for ending in endings.dictionary.to_pylist()], int)
+    tokens = ranks.fill_null(0).to_numpy() + N_RARE_TOKENS
+    tokens[rare.to_numpy(zero_copy_only=False)] = shared.take(endings.indices.to_numpy())
+    return tokens, np.searchsorted(text_nos, np.arange(len(texts) + 1))
+
+
+def _rare_words(frequent: PerWorker, texts: pa.Array) -> pa.Array:
+    """Per text, its distinct words that share a token, and how many times it has each."""
+    words, text_nos = _split(texts)
+    rare = ~pc.is_in(words, frequent.get()).to_numpy(zero_copy_only=False)
+    distinct = words.filter(rare).dictionary_encode()
+    width = max(len(distinct.dictionary), 1)
+    held, times = np.unique(text_nos[rare] * width + distinct.indices, return_counts=True)
+    holders, word_nos = np.divmod(held, width)
+    rows = pc.make_struct(distinct.dictionary.take(word_nos), times, field_names=["word", "times"])
+    return pa.ListArray.from_arrays(starts_of(np.bincount(holders, minlength=len(texts))), rows)
 
 
 def _train_locally(
-    memo: PerWorker, start: Weights, mask_rate: float, seeds: list[int], batch: pa.RecordBatch
+    frequent: PerWorker, start: Weights, mask_rate: float, seeds: list[int], batch: pa.RecordBatch
 ) -> list[np.ndarray]:
     """The number of masked words, and the change of each weight times that number."""
     weights = {name: values.copy() for name, values in start.items()}
     optimiser, random, n_masked = Adam(weights), np.random.default_rng(seeds), 0
     for texts in slices(batch["text"]):
-        stream, places = lay_out(*unpack(memo.get().encode(texts), "<u2"))
+        stream, places = lay_out(*_tokens(frequent, texts))
         masked = random.permutation(places[random.random(len(places)) < mask_rate])
         n_masked += len(masked)
         for chosen in _batches(masked):
@@ -150,14 +217,19 @@ def _train_locally(
     return [np.array([n_masked]), *((weights[name] - start[name]) * n_masked for name in start)]
 
 
-def _score(memo: PerWorker, weights: Weights, log_sharing: np.ndarray, texts: pa.Array) -> pa.Array:
-    tokens, starts = unpack(memo.get().encode(texts), "<u2")
+def _score(
+    frequent: PerWorker, weights: Weights, log_totals: np.ndarray, texts: pa.Array
+) -> pa.Array:
+    """Per text, its numbers of words and rare words, and its score if those had counts of 1."""
+    tokens, starts = _tokens(frequent, texts)
     stream, places = lay_out(tokens, starts)
     parts = [Prediction(weights, stream, chosen).log_probabilities() for chosen in _batches(places)]
-    per_word = np.concatenate([[], *parts]) - log_sharing.take(tokens)
+    per_word, rare = np.concatenate([[], *parts]), np.flatnonzero(tokens < N_RARE_TOKENS)
+    per_word[rare] -= log_totals.take(tokens[rare])
     n_tokens = np.diff(starts)
-    totals = np.bincount(np.arange(len(texts)).repeat(n_tokens), per_word, len(texts))
-    return pa.StructArray.from_arrays([n_tokens, totals * 1.0], ["n_tokens", "log_likelihood"])
+    n_rare = np.diff(np.searchsorted(rare, starts))
+    totals = np.bincount(np.arange(len(texts)).repeat(n_tokens), per_word, len(texts)) * 1.0
+    return pa.StructArray.from_arrays([n_tokens, n_rare, totals], ["n_tokens", "n_rare", "total"])
 
 
 def _batches(places: np.ndarray) -> list[np.ndarray]:

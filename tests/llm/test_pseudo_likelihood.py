@@ -53,6 +53,24 @@ def test_the_probabilities_of_all_words_add_up_to_one(documents):
     assert np.exp(scores(documents(words), model)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_rare_words_with_one_ending_are_scored_by_their_own_counts(documents, table):
+    # All words here, and the junk, are made up for the test.
+    counts = {"station": 9, "émotion": 3, "lotion": 1, "xqzkion": 0}
+    commoner = " ".join(f"w{i}" for i in range(N_TOKENS))
+    rare = " ".join(word for word, n in counts.items() for _ in range(n))
+    model = fit_masked_model(documents([commoner] * 10 + [rare]), n_rounds=1)
+    assert not set(counts) & set(model.words)
+
+    texts = [f"w1 {word} w2 {word} lotion" for word in counts]
+    found = scores(documents(texts), model)
+    assert found[0] > found[1] > found[2] > found[3]
+    assert found - found[3] == pytest.approx([2 * math.log(1 + n / 0.01) for n in counts.values()])
+
+    rows = [(doc_id, text) for doc_id in (None, None, 7, 7, 7) for text in texts]
+    repeated = with_pseudo_likelihood(table(rows, "doc_id long, text string"), model).collect()
+    assert sorted(row.log_likelihood for row in repeated) == pytest.approx(sorted([*found] * 5))
+
+
 def test_windows_stop_at_the_ends_of_documents():
     stream, places = lay_out(np.array([5, 6, 7]), np.array([0, 2, 2, 3]))
     assert stream.tolist() == [EDGE, EDGE, 5, 6, EDGE, EDGE, EDGE, EDGE, 7, EDGE, EDGE]
