@@ -10,6 +10,10 @@ slur can weigh more than a mention, and one toxic sentence is not diluted by a l
 drive the weights and factors of idle features to zero. An empty or null text gets the score of the
 bias, and a model that saw no labelled row scores every text 0.1. Only the text is an input, so
 equal texts get equal scores.
+
+Every term of the training texts can get a weight and factors, and only the penalties decide which
+do. Since most stay at zero, the descent runs on a working set. That set is widened, without limit,
+for as long as the gradient of a new feature outweighs its penalty.
 """
 
 import re
@@ -36,17 +40,18 @@ MIN_STEM_CHARS = 3
 # Term ``t`` has the features from ``t * N_COUNTED``, one for each of its first occurrences.
 N_COUNTED = 3
 
-# The model learns the terms whose presence says most about the labels, and at least MIN_GAIN nats.
-# It also learns the most common terms, which may say nothing alone and much in a pair.
-N_TELLING_TERMS = 1000
-MIN_GAIN = 7
-N_COMMON_TERMS = 100
-
 _TERM = re.compile(r"[^\W_]+")
 
 _N_STEPS = 100
 _PENALTIES = {"bias": 0.0, "weights": 0.1, "factors": 0.5}
 
+# The working set grows by this many features at a time, or doubles if that is more.
+_N_ENTERING = 256
+
+# Until the factors have formed, a feature enters only if its gradient is this many times its
+# penalty. Rare terms would otherwise memorise their texts and leave no error for pairs to explain.
+_EARLY_MARGIN = 20
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -75,20 +80,109 @@ def score(model: Weights, texts: pa.Array, memo: WordMemo | None = None) -> np.n
 
 
 def train(texts: pa.Array, labels: np.ndarray, n_factors: int, seed: int) -> Weights:
-    """Fit the weights alone and then all together, so that pairs explain only what terms cannot."""
-    memo = WordMemo(_hash_terms)
-    terms = _choose_terms(texts, labels, memo)
-    found = _features(texts, terms, memo)
+    """Fit the clearest weights, then pairs for what those cannot explain, and then all together."""
+    terms, found = _all_features(texts)
     prior = (float(labels.sum()) + 0.1) / (len(labels) + 1)
-    weights = np.zeros((len(terms) * N_COUNTED, 1))
-    model = {"terms": terms, "bias": np.log([[prior / (1 - prior)]]), "weights": weights}
-    for width in (0, n_factors):
-        model["factors"] = np.random.default_rng(seed).normal(0, 0.02, (len(weights), width))
-        _descend(model, *found, labels)
+    fit = _Fit(*found, labels, np.log([[prior / (1 - prior)]]), n_factors)
+    fit.settle(_EARLY_MARGIN)
+    fit.start_factors(seed)
+    fit.settle()
+
+    term_nos, seen = np.divmod(fit.features, N_COUNTED)
+    used, places = np.unique(term_nos, return_inverse=True)
+    model = {"terms": terms[used], "bias": fit.model["bias"]}
+    for name in ("weights", "factors"):
+        model[name] = np.zeros((len(used) * N_COUNTED, fit.model[name].shape[1]))
+        model[name][places * N_COUNTED + seen] = fit.model[name]
     return model
 
 
-def _descend(model: Weights, text_nos: np.ndarray, feature_nos: np.ndarray, labels: np.ndarray):
+class _Fit:
+    """A machine in training. ``model`` has a row for each of ``features``; all others are zero."""
+
+    def __init__(
+        self,
+        text_nos: np.ndarray,
+        feature_nos: np.ndarray,
+        labels: np.ndarray,
+        bias: np.ndarray,
+        n_factors: int,
+    ):
+        self._text_nos, self._feature_nos, self._labels = text_nos, feature_nos, labels
+        self._noise = np.sqrt(np.bincount(feature_nos) + 1)
+        self.features = np.empty(0, int)
+        self.model = {"bias": bias, "weights": np.zeros((0, 1))}
+        self.model["factors"] = np.zeros((0, n_factors))
+
+    def settle(self, margin: float = 1) -> None:
+        """Let in the features whose gradients outweigh their penalties, until no new one does."""
+        tried = np.zeros(len(self._noise), bool)
+        while True:
+            errors, sums = self._errors_and_sums()
+            pulls = np.abs(self._per_feature(errors)) / _PENALTIES["weights"]
+            squares = sum(self._per_feature(errors * s) ** 2 for s in sums.T if s.any())
+            pulls = np.maximum(pulls, np.sqrt(squares) / _PENALTIES["factors"])
+            pulls[self.features] = 0
+            pulled = np.flatnonzero(pulls > margin)
+            if tried[pulled].all():
+                return
+            new = self._strongest(pulled[~tried[pulled]], pulls)
+            tried[new] = True
+            self._widen(pulled[tried[pulled]])
+            self._improve()
+
+    def start_factors(self, seed: int) -> None:
+        """Give factors a start where the weights leave most error, since at zero none has a slope.
+
+        Errors of both signs count, so a term that is neutral alone starts like any other. Further
+        features get their start for as long as the number of those that keep factors grows.
+        """
+        random, n_paired = np.random.default_rng(seed), -1
+        while (n_now := self.model["factors"].any(axis=1).sum()) > n_paired:
+            n_paired = n_now
+            unexplained = self._per_feature(np.abs(self._errors_and_sums()[0]))
+            unexplained[self.features] = 0
+            self._widen(self._strongest(np.flatnonzero(unexplained), unexplained))
+            factors = self.model["factors"]
+            idle = ~factors.any(axis=1)
+            factors[idle] = random.normal(0, 0.02, factors[idle].shape)
+            self._improve(lenient=True)
+
+    def _strongest(self, features: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+        order = np.argsort(-strengths[features], kind="stable")
+        return features[order[: max(_N_ENTERING, len(self.features))]]
+
+    def _widen(self, features: np.ndarray) -> None:
+        self.features = np.concatenate([self.features, features])
+        for name in ("weights", "factors"):
+            self.model[name] = np.pad(self.model[name], ((0, len(features)), (0, 0)))
+
+    def _improve(self, lenient: bool = False) -> None:
+        _descend(self.model, *self._working_cells(), self._labels, lenient)
+        used = self.model["weights"].any(axis=1) | self.model["factors"].any(axis=1)
+        self.features = self.features[used]
+        self.model |= {name: self.model[name][used] for name in ("weights", "factors")}
+
+    def _working_cells(self) -> tuple[np.ndarray, np.ndarray]:
+        row_of = np.full(len(self._noise), -1, np.int32)
+        row_of[self.features] = np.arange(len(self.features))
+        rows = row_of[self._feature_nos]
+        places = np.flatnonzero(rows >= 0)
+        return self._text_nos[places].astype(int), rows[places].astype(int)
+
+    def _errors_and_sums(self) -> tuple[np.ndarray, np.ndarray]:
+        logits, sums = _forward(self.model, *self._working_cells(), len(self._labels))
+        return sigmoid(logits) - self._labels, sums
+
+    def _per_feature(self, per_text: np.ndarray) -> np.ndarray:
+        """For every feature, the sum over its texts in units of its noise."""
+        totals = np.bincount(self._feature_nos, per_text[self._text_nos], len(self._noise))
+        return totals / self._noise
+
+
+def _descend(
+    model: Weights, text_nos: np.ndarray, feature_nos: np.ndarray, labels: np.ndarray, lenient: bool
+):
     """Accelerated proximal gradient steps (Beck and Teboulle, 2009) on the penalised loss.
 
     The penalty is on the norm of each feature's row, and grows as the noise in its gradient does.
@@ -103,7 +197,7 @@ def _descend(model: Weights, text_nos: np.ndarray, feature_nos: np.ndarray, labe
     ahead, rate = dict(model), 1.0
     for step in range(_N_STEPS):
         # Factors only grow in pairs, so they get time to find each other before they are taxed.
-        strictness = min(1, 4 * step / _N_STEPS)
+        strictness = min(1, 4 * step / _N_STEPS) if lenient else 1
         level, slopes = loss(ahead), gradients(ahead, text_nos, feature_nos, labels)
         while True:
             trial, bound = {}, level + 1e-9
@@ -153,29 +247,18 @@ def _signs(model: Weights) -> np.ndarray:
 
 def _sum_rows(rows: np.ndarray, sources: np.ndarray, targets: np.ndarray, n: int) -> np.ndarray:
     """``n`` rows, in which ``rows[sources[i]]`` is added to row ``targets[i]``."""
-    return np.array([np.bincount(targets, column.take(sources), n) for column in rows.T], float).T
-
+    totals = np.zeros((rows.shape[1], n))
+    for column in np.flatnonzero(rows.any(axis=0)):
+        totals[column] = np.bincount(targets, rows[:, column].take(sources), n)
+    return totals.T
 
-def _choose_terms(texts: pa.Array, labels: np.ndarray, memo: WordMemo) -> np.ndarray:
-    """The hashes of the terms with most mutual information with the label, or most texts."""
-    per_label = []
-    for label in (0, 1):
-        codes = map(memo.encode, slices(texts.filter(labels == label)))
-        hashes = (np.frombuffer(code, "<u4") for part in codes for code in part.to_pylist())
-        per_label.append(np.concatenate([np.empty(0, "<u4"), *map(pc.unique, hashes)]))
-    terms, n_texts = np.unique(np.concatenate(per_label), return_counts=True)
-    n_toxic = np.bincount(np.searchsorted(terms, np.sort(per_label[1])), minlength=len(terms))
 
-    def log_likelihood(toxic, total) -> np.ndarray:
-        counts = toxic, total - toxic
-        return sum(n * np.log(np.maximum(n, 1) / np.maximum(total, 1)) for n in counts)
-
-    all_toxic = int(labels.sum())
-    gains = log_likelihood(n_toxic, n_texts) - log_likelihood(all_toxic, len(labels))
-    gains += log_likelihood(all_toxic - n_toxic, len(labels) - n_texts)
-    telling = np.argsort(-gains, kind="stable")[:N_TELLING_TERMS]
-    common = np.argsort(-n_texts, kind="stable")[:N_COMMON_TERMS]
-    return terms[np.union1d(telling[gains[telling] >= MIN_GAIN], common)]
+def _all_features(texts: pa.Array) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The hashes of all terms of the texts, and which texts have which of their features."""
+    memo = WordMemo(_hash_terms)
+    parts = [unpack(memo.encode(part), "<u4")[0] for part in slices(texts)]
+    terms = np.sort(pa.chunked_array(parts, pa.uint32()).unique().to_numpy())
+    return terms, _features(texts, terms, memo)
 
 
 def _features(texts: pa.Array, terms: np.ndarray, memo: WordMemo) -> tuple[np.ndarray, ...]:
@@ -189,7 +272,8 @@ def _features(texts: pa.Array, terms: np.ndarray, memo: WordMemo) -> tuple[np.nd
         held, counts = np.unique(text_nos * width + numbers[places], return_counts=True)
         cells += [held[counts > seen] * N_COUNTED + seen for seen in range(N_COUNTED)]
         n_done += len(part)
-    return np.divmod(np.concatenate(cells), width * N_COUNTED)
+    cells = np.concatenate(cells)
+    return np.divmod(cells, width * N_COUNTED, out=tuple(np.empty((2, len(cells)), np.int32)))
 
 
 def _hash_terms(words: list[str]) -> list[bytes]:

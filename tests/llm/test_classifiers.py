@@ -150,6 +150,43 @@ def test_an_insult_is_toxic_only_beside_a_group():
     assert ((toxicity.score(model, texts[1500:]) >= 0.3) == labels[1500:]).mean() > 0.99
 
 
+def among_commoner_words(mentions, seed):
+    """Each mention amid 60 of 2,000 filler words, each of which is thus in 3% of the texts."""
+    draw, fillers = random.Random(seed), [f"{i:03x}" for i in range(2000)]
+    return pa.array([" ".join([*draw.sample(fillers, 60), mention]) for mention in mentions])
+
+
+@pytest.mark.parametrize(
+    "toxic, clean",
+    [
+        ({"grubby zorgs": 26, "fetid": 1294}, {"grubby": 214, "zorgs": 214, "": 10_252}),
+        (
+            {"grubby zorgs": 60, "wormy blips": 60, "fetid": 2880},
+            {"grubby blips": 60, "wormy zorgs": 60, "": 2880},
+        ),
+    ],
+    ids=["one pair", "crossed pairs"],
+)
+def test_uncommon_words_that_are_neutral_alone_are_toxic_together(toxic, clean):
+    """Each word of a pair is in 2% of the texts, and those are toxic as often as all others."""
+    counts = Counter(toxic | clean)
+    labels = np.array([mention in toxic for mention in counts.elements()], float)
+    texts = among_commoner_words(counts.elements(), seed=0)
+    model = toxicity.train(texts, labels, toxicity.N_FACTORS, seed=1)
+    for mention in counts:
+        scores = toxicity.score(model, among_commoner_words([mention] * 100, seed=1))
+        assert ((scores >= 0.3) == (mention in toxic)).mean() >= 0.95
+
+
+def test_there_is_no_limit_to_the_number_of_insults():
+    insults = [f"{i:03x}" for i in range(1500)]
+    texts = pa.array(insults * 6 + [""] * 60_000)
+    model = toxicity.train(texts, np.arange(len(texts)) < 9000, toxicity.N_FACTORS, seed=1)
+    assert (toxicity.score(model, pa.array(insults)) >= 0.3).all()
+    assert (toxicity.score(model, pa.array(["", "kind words"])) < 0.3).all()
+    assert len(model["terms"]) >= len(insults)
+
+
 def test_one_insult_at_the_end_of_a_long_text_is_found():
     texts = pa.array([prose(i, 40) + " Grubby!" * (i % 8 == 0) for i in range(600)])
     model = toxicity.train(texts, np.arange(600) % 8 == 0, toxicity.N_FACTORS, seed=1)
