@@ -105,7 +105,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's credentials, with each document as a repository and its source as owner."""
+    """Every document's credentials, with each document as a repository and its source as owner.
+
+    Spans are whole matches, so that of an assignment runs from its keyword to the value's end.
+    """
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda finding: finding[field].isin(*values))
@@ -115,7 +118,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     kinds = list(secret_scan.KNOWN_FORMS)
-    return secret_scan.with_secrets(read_documents(spark, data_dir)).select(
+    return secret_scan.with_secrets(read_documents(spark, data_dir), whole_match=True).select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listing(having("kind", *kinds)), 256).alias("base_sha256"),

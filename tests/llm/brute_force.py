@@ -74,7 +74,7 @@ def hamming_components(prints: list[int], radius: int) -> list[int]:
 
 def known_secrets(text: str) -> list[tuple[str, int, int]]:
     assigned = re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII)
-    spans = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in assigned if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])

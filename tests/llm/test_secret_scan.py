@@ -4,6 +4,7 @@ from tallymeans.llm import queries
 from tallymeans.llm.secret_scan import Ownership, redact_secrets, with_secrets
 from tests.helpers import assert_same_rows
 from tests.llm.brute_force import known_secrets, sha256
+from tests.llm.made_up import write_corpus
 
 OPAQUE = "q7Zt2LmX9vKp4Rw8Ns3Bd6Hy1"
 OTHER_OPAQUE = "Gf5Jc0Ue8Ta2Mo7Xi4Wk9Pz3V"
@@ -19,6 +20,28 @@ def test_the_known_forms_equal_brute_force(spark, corpus_dir, corpus):
     assert_same_rows([r[:6] for r in queries.secret_spans(spark, corpus_dir).collect()], expected)
 
 
+def test_the_query_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = [
+        ("token=abcdef", (1, 0, 0), "assign:0:12"),
+        ("password=abcde", (0, 0, 0), ""),
+        ("\U0001f600 my_API_KEY' : 'sesame42'", (1, 0, 0), "assign:5:25"),
+        (f"secret={'0f' * 12}", (1, 0, 1), "assign:0:31,hex:7:31"),
+        (f"{'0f' * 12}apikey=AKIA{'7' * 16}", (1, 1, 1), "hex:0:25,assign:24:51,access:31:51"),
+    ]
+    folder = write_corpus(tmp_path, [(i, case[0], "host") for i, case in enumerate(cases)])
+    expected = [(i, *counts, sha256(spans), spans) for i, (_, counts, spans) in enumerate(cases)]
+    assert_same_rows([r[:6] for r in queries.secret_spans(spark, folder).collect()], expected)
+
+
+def test_whole_matches_are_still_judged_by_their_values(documents):
+    docs = documents([f"{OPAQUE}token=sesame42", "secret: sesame42"], ["a", "b"])
+    rows = with_secrets(docs, whole_match=True).orderBy("doc_id").collect()
+    assert [[(s.kind, s.start, s.end, s.verdict) for s in row.secrets] for row in rows] == [
+        [("opaque", 0, 30, "live"), ("assign", 25, 39, "shared")],
+        [("assign", 0, 16, "shared")],
+    ]
+
+
 def test_owners_and_not_copies_make_an_example(table):
     held = [("token=changeme", f"repo{i}", f"owner{i % 6}") for i in range(12)]
     held += [("password=sesame42", f"repo{i % 20}", "owner0") for i in range(40)]
