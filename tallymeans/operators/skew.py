ranking_refresh: stop reading the stored tables again and again

Symptom: ranking_refresh read 26.1M rows in 19 Parquet scans to process 3M rows of input.
Evidence: Its stages showed three full scans of the stored pairs only to find hot users, a delivery's users grouped three times, and all scores merged again to list the last changes.
Fix: Take hot users from the stored user totals once per refresh, group a delivery's users once and reuse them, and open only the folders of the revisions that are asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 1138 s, shuffle 4.65 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.72 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 361 -> 340 MB; at 6 GB of input CPU 4497 -> 3890 s, shuffle 29.83 -> 24.83 GB, spill 0.00 -> 0.00 GB, read 24.63 -> 16.29 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 982 -> 949 s, shuffle 3.89 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.26 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -1,7 +1,7 @@
 """Finding hot keys and keeping their rows out of any single task.
 
-Hot keys are found from a sample. The sample only chooses the route that a key's rows take: both
-routes see all of the key's rows and give the same result.
+Hot keys are found from a sample or from stored counts. These only choose the route that a key's
+rows take: both routes see all of the key's rows and give the same result.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,13 +25,21 @@ MAX_SALTS = 10_000
 SAMPLE_RATE = 0.002
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], counts: str | None = None) -> DataFrame | None:
     """The heaviest keys with their ``estimated_rows``, or ``None`` if no key is hot.
 
     The list is fixed by this call, so every use of it agrees, even after lost executors.
+
+    If the rows are subtotals, a few per key, name their column of row ``counts``. They then take
+    the sample's place, apart from those too small to expect a single sampled row.
     """
-    sample = rows.select(*keys).sample(SAMPLE_RATE, DEFAULT_SEED).dropna()
-    weighed = sample.groupBy(*keys).agg((F.count("*") / SAMPLE_RATE).alias("estimated_rows"))
+    if counts is None:
+        sample = rows.select(*keys).sample(SAMPLE_RATE, DEFAULT_SEED)
+        estimate = F.count("*") / SAMPLE_RATE
+    else:
+        sample = rows.where(F.col(counts) >= round(1 / SAMPLE_RATE))
+        estimate = F.sum(counts)
+    weighed = sample.dropna(subset=list(keys)).groupBy(*keys).agg(estimate.alias("estimated_rows"))
     hot = weighed.where(F.col("estimated_rows") >= HOT_ROWS)
     heaviest = hot.orderBy(F.desc("estimated_rows")).limit(MAX_BROADCAST_KEYS).toArrow()
     return rows.sparkSession.createDataFrame(heaviest) if len(heaviest) else None
@@ -72,9 +80,9 @@ class SaltedKey:
     salt_counts: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, name: str) -> Self:
-        """The key ``name``, salted for the values that are hot in ``rows``."""
-        hot = hot_keys(rows, [name])
+    def of(cls, rows: DataFrame, name: str, counts: str | None = None) -> Self:
+        """The key ``name``, salted for the values that are hot in ``rows`` (see ``hot_keys``)."""
+        hot = hot_keys(rows, [name], counts)
         if hot is None:
             return cls(name, None)
         n_salts = F.least(F.ceil(2 * F.col("estimated_rows") / HOT_ROWS), F.lit(MAX_SALTS))
@@ -105,9 +113,15 @@ class SaltedKey:
         return counted.withColumn("_salt", salt(F.coalesce("_n_salts", F.lit(1)))).drop("_n_salts")
 
 
-def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The freshly read rows whose ``key`` occurs in ``wanted``."""
-    return _match_keys(rows, wanted, key, "left_semi")
+def with_keys(
+    rows: DataFrame, wanted: DataFrame, key: str | SaltedKey, unique: bool = False
+) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``.
+
+    The rows may be read once more to find their hot keys, unless ``key`` is a ``SaltedKey``.
+    Pass ``unique`` if ``wanted`` has one row per key, which saves grouping it.
+    """
+    return _match_keys(rows, wanted, key, "left_semi", unique)
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
@@ -115,12 +129,15 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return _match_keys(rows, unwanted, key, "left_anti")
 
 
-def _match_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+def _match_keys(
+    rows: DataFrame, others: DataFrame, key: str | SaltedKey, how: str, unique: bool = False
+) -> DataFrame:
     """The other keys are counted first: few are broadcast, and many go through a salted join."""
-    keys = others.select(key).distinct()
+    name = key if isinstance(key, str) else key.name
+    keys = others.select(name) if unique else others.select(name).distinct()
     if keys.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), key, how)
-    salted_key = SaltedKey.of(rows, key)
+        return rows.join(F.broadcast(keys), name, how)
+    salted_key = SaltedKey.of(rows, key) if isinstance(key, str) else key
     return salted_key.join(salted_key.salt(rows, F.spark_partition_id()), keys, how)
 
 

@@ -160,12 +160,12 @@ class ProductScores:
         An inserted score has a null old score, and a deleted one a null new score.
         """
         revision = max(self._scores.n_batches() - 1, 1)
-        return self._scores.read().where(F.col("revision") == revision).drop("revision")
+        return _from_revision(self._scores, revision).drop("revision")
 
     def add_files(self, reviews: DataFrame) -> bool:
         """Take the reviews of each ``file_name`` not yet known, and refresh; tell if any were."""
         self.refresh()
-        added = self._pairs.read().where(F.col("revision") > 0)
+        added = _from_revision(self._pairs, 1)
         fresh = without_keys(reviews, added, "file_name")
         if fresh.isEmpty():
             return False
@@ -183,29 +183,39 @@ class ProductScores:
         if self._scores.has(revision):
             return
         pairs, old = self._pairs.read(), self.read()
-        latest = pairs.where(F.col("revision") == revision)
         sums = (total.alias(name) for name, total in summed("n_reviews", "rating_sum").items())
-        self._users.add(revision, latest.groupBy("user_id").agg(*sums))
+        touched = _from_revision(self._pairs, revision).groupBy("user_id").agg(*sums)
         if revision > 0:
-            rated = checkpoint(with_keys(pairs, latest, "user_id").select("product_id").distinct())
-            pairs = with_keys(pairs, rated, "product_id")
+            touched = checkpoint(touched)
+        self._users.add(revision, touched)
+
+        # A user has at most as many pairs as reviews, so the totals show who is hot in the pairs.
+        user = SaltedKey.of(self._users.unmerged(), "user_id", counts="n_reviews")
+        if revision > 0:
+            shifted = with_keys(pairs, touched, user, unique=True)
+            rated = checkpoint(shifted.select("product_id").distinct())
+            pairs = with_keys(pairs, rated, "product_id", unique=True)
             old = old.join(rated, "product_id", "left_semi")
-        changes = score_changes(old, self._score(pairs))
+        changes = score_changes(old, self._score(pairs, user))
         self._scores.add(revision, changes.withColumn("revision", F.lit(revision)))
 
     def _take(self, revision: int, reviews: DataFrame) -> None:
         pairs = reviews.groupBy("file_name", "product_id", "user_id").agg(*ratings.rating_totals())
         self._pairs.add(revision, pairs.withColumn("revision", F.lit(revision)))
 
-    def _score(self, pairs: DataFrame) -> DataFrame:
+    def _score(self, pairs: DataFrame, user: SaltedKey) -> DataFrame:
         mean = (F.col("rating_sum") / F.col("n_reviews")).alias("mean_rating")
         means = self._users.read().select("user_id", mean)
-        user = SaltedKey.of(self._pairs.read(), "user_id")
         joined = user.join(user.salt(pairs, "product_id"), means)
         lead = F.col("best_rating") - F.col("mean_rating")
         return ratings.product_scores(joined.withColumn("norm_rating", lead))
 
 
+def _from_revision(table: BatchTable, revision: int) -> DataFrame:
+    """The rows of this and later revisions, in a table that takes one batch per revision."""
+    return table.unmerged(since=revision).where(F.col("revision") >= revision)
+
+
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """``product_id, old_score, new_score`` where one is missing or they differ beyond noise."""
     both = old.withColumnRenamed("max_norm_rating", "old_score").join(

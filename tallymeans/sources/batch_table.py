@@ -100,6 +100,13 @@ class BatchTable:
         changed = self._merged(base.join(touched, same_key, "left_semi").unionByName(recent))
         return base.join(touched, same_key, "left_anti").unionByName(changed)
 
+    def unmerged(self, since: int = 0) -> DataFrame:
+        """The rows after the first ``since`` batches, as stored: a key can recur in each folder.
+
+        Rows of those first batches come too if they were folded into one folder with later ones.
+        """
+        return self._scan([name for name in self._latest().live if name >= _numbered(since)])
+
     def add(self, batch: str | int, rows: DataFrame) -> bool:
         """Merge in a batch of one row per key, unless it was taken before; tell if it was new.
 

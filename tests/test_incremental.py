@@ -13,6 +13,7 @@ from tallymeans.plans.incremental import LatestReviews, MonthlyWordCounts, Produ
 from tallymeans.queries import kmeans, ratings, streams, words
 from tallymeans.queries.inputs import corpus
 from tallymeans.queries.words_sql import WORD_COUNT_WITH_MONTHS
+from tallymeans.sources import batch_table
 from tallymeans.sources.batch_table import BatchTable, summed
 from tallymeans.sources.folders import Folder
 from tests.helpers import assert_matches_sql, assert_same_rows, plan_of, rows_of
@@ -55,6 +56,14 @@ def test_batches_are_folded_in_once_they_outweigh_the_table(table, counts):
     assert len(in_use | superseded) == len(in_use) + len(superseded) == 6
 
 
+def test_later_batches_are_read_without_the_earlier_folders(table, counts):
+    counts.add("first", table([("x", 1)], COUNTS))
+    counts.add("second", table([("x", 2)], COUNTS))
+    assert rows_of(counts.unmerged()) == [("x", 1), ("x", 2)]
+    assert rows_of(counts.unmerged(since=1)) == [("x", 2)]
+    assert rows_of(counts.unmerged(since=2)) == []
+
+
 def test_long_keys_that_compress_well_are_not_broadcast(spark, counts):
     def rows(n, key):
         return spark.range(n, numPartitions=1).select(key.alias("key"), F.lit(1).alias("n"))
@@ -186,6 +195,60 @@ def test_refreshes_need_no_archive_and_equal_a_full_run(
         assert_same_rows(stored.read().collect(), score_products(table(so_far, REVIEWS)).collect())
 
 
+@pytest.fixture(params=[1, skew.MAX_BROADCAST_KEYS], ids=["many_keys", "few_keys"])
+def either_route(request, monkeypatch):
+    """Has keys matched by a salted join, and by broadcast."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", request.param)
+
+
+def test_a_delivery_reads_the_archived_pairs_twice(spark, scores, july, monkeypatch):
+    n_read, scan = spark.sparkContext.accumulator(0), BatchTable._scan
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch["revision"].to_pylist().count(0))
+            yield batch
+
+    def counted_scan(self, names):
+        rows = scan(self, names)
+        return rows.mapInArrow(count, rows.schema) if "best_rating" in rows.columns else rows
+
+    monkeypatch.setattr(BatchTable, "_scan", counted_scan)
+    scores.add_files(july)
+    assert n_read.value == 2 * 6
+
+
+def test_the_last_changes_are_listed_without_a_shuffle(scores, july):
+    scores.add_files(july)
+    assert "Exchange" not in plan_of(scores.last_changes())
+
+
+@pytest.mark.usefixtures("small_keys_are_hot", "either_route")
+def test_deliveries_with_null_ids_and_repeats(table, tmp_path):
+    archive = [("a", "hot", 5.0), ("", "hot", 1.0)] * 20
+    archive += [(None, "u", 4.0), ("b", "u", 2.0), ("b", None, 9.0)]
+    archive += [("c", "v", 3.0), ("a", "v", 1.0)]
+    new = [("", "hot", 9.0)] * 20
+    new += [(None, "u", 0.0), ("b", "u", -2.0), ("c", None, 7.0), ("d", "w", None)]
+    stored = ProductScores(str(tmp_path), table(archive, REVIEWS))
+    assert not stored.add_files(table([], f"file_name string, {REVIEWS}"))
+    assert rows_of(stored.last_changes()) == []
+
+    assert stored.add_files(table(new, REVIEWS).withColumn("file_name", F.lit("july")))
+    assert rows_of(stored.last_changes()) == [("", None, 4.0), ("a", 2.0, None), ("b", None, 1.0)]
+    assert dict(stored.read().collect()) == {None: 1.0, "": 4.0, "b": 1.0, "c": 1.0}
+
+
+def test_revisions_stay_apart_in_folded_tables(scores, july, table, monkeypatch):
+    monkeypatch.setattr(batch_table, "MAX_LIVE_FOLDERS", 1)
+    august = table([("august", "x", "u3", -1.0)], f"file_name string, {REVIEWS}")
+    assert scores.add_files(july)
+    assert scores.add_files(july.union(august))
+    assert not scores.add_files(july)
+    assert rows_of(scores.last_changes()) == [("stays", 1.0, 2.0)]
+    assert dict(scores.read().collect()) == {"falls": 1.0, "appears": 3.0, "stays": 2.0}
+
+
 @pytest.mark.parametrize(
     ("query", "n_commits"),
     [

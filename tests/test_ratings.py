@@ -112,6 +112,13 @@ def test_salting_shares_a_hot_user_among_tasks(skewed_reviews):
     assert largest_partition(user.lay_out(skewed_reviews, spread_by="product_id")) < 100_000
 
 
+def test_subtotals_show_the_hot_keys(table):
+    half = skew.HOT_ROWS // 2
+    subtotals = [("split", half), ("split", half), ("warm", half), (None, 4 * half), ("rare", 1)]
+    hot = skew.hot_keys(table(subtotals, "key string, n bigint"), ["key"], counts="n")
+    assert rows_of(hot) == [("split", skew.HOT_ROWS)]
+
+
 def test_scores_take_two_scans_even_with_a_hot_user(spark, skewed_reviews):
     n_read = spark.sparkContext.accumulator(0)
 
