ranking_refresh: pick a large delivery's products after scoring

Symptom: When new files touched most products, ranking_refresh read and shuffled all stored pairs an extra time.
Evidence: The product filter sampled 2,709,834 pairs for hot keys, then shuffled and sorted them by product, and kept 2,699,951.
Fix: If the touched products are too many to broadcast and at least as many as ever had a score, filter the score changes instead of the pairs. Smaller deliveries still filter first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 1138 s, shuffle 4.65 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.72 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 361 -> 340 MB; at 6 GB of input CPU 4497 -> 3890 s, shuffle 29.83 -> 24.83 GB, spill 0.00 -> 0.00 GB, read 24.63 -> 16.29 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 982 -> 949 s, shuffle 3.89 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.26 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -114,14 +114,14 @@ class SaltedKey:
 
 
 def with_keys(
-    rows: DataFrame, wanted: DataFrame, key: str | SaltedKey, unique: bool = False
+    rows: DataFrame, wanted: DataFrame, key: str | SaltedKey, n_keys: int | None = None
 ) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``.
 
     The rows may be read once more to find their hot keys, unless ``key`` is a ``SaltedKey``.
-    Pass ``unique`` if ``wanted`` has one row per key, which saves grouping it.
+    If ``wanted`` has one row per key, passing their number saves grouping and counting them.
     """
-    return _match_keys(rows, wanted, key, "left_semi", unique)
+    return _match_keys(rows, wanted, key, "left_semi", n_keys)
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
@@ -130,12 +130,15 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
 
 
 def _match_keys(
-    rows: DataFrame, others: DataFrame, key: str | SaltedKey, how: str, unique: bool = False
+    rows: DataFrame, others: DataFrame, key: str | SaltedKey, how: str, n_keys: int | None = None
 ) -> DataFrame:
     """The other keys are counted first: few are broadcast, and many go through a salted join."""
     name = key if isinstance(key, str) else key.name
-    keys = others.select(name) if unique else others.select(name).distinct()
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    keys = others.select(name)
+    if n_keys is None:
+        keys = keys.distinct()
+        n_keys = keys.count()
+    if n_keys <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(keys), name, how)
     salted_key = SaltedKey.of(rows, key) if isinstance(key, str) else key
     return salted_key.join(salted_key.salt(rows, F.spark_partition_id()), keys, how)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymeans.functions.numbers import NOISE
 from tallymeans.functions.times import month_of
-from tallymeans.operators import ratings, words
+from tallymeans.operators import ratings, skew, words
 from tallymeans.operators.skew import SaltedKey, with_keys, without_keys
 from tallymeans.sources.batch_table import BatchTable, content_name, summed
 from tallymeans.sources.folders import new_work_path
@@ -128,7 +128,7 @@ class ProductScores:
 
     A new review shifts its user's mean, so scores can also fall or vanish, even those of products
     that the new files do not mention. So each user's sum and count and each pair's best rating are
-    stored, and only the products that the new files' users ever rated are scored again. The
+    stored, and only the products that the new files' users ever rated need a new score. The
     archive is revision 0 and is read once; each delivery of files is a further revision.
     """
 
@@ -182,7 +182,6 @@ class ProductScores:
         revision = self._pairs.n_batches() - 1
         if self._scores.has(revision):
             return
-        pairs, old = self._pairs.read(), self.read()
         sums = (total.alias(name) for name, total in summed("n_reviews", "rating_sum").items())
         touched = _from_revision(self._pairs, revision).groupBy("user_id").agg(*sums)
         if revision > 0:
@@ -192,17 +191,34 @@ class ProductScores:
         # A user has at most as many pairs as reviews, so the totals show who is hot in the pairs.
         user = SaltedKey.of(self._users.unmerged(), "user_id", counts="n_reviews")
         if revision > 0:
-            shifted = with_keys(pairs, touched, user, unique=True)
-            rated = checkpoint(shifted.select("product_id").distinct())
-            pairs = with_keys(pairs, rated, "product_id", unique=True)
-            old = old.join(rated, "product_id", "left_semi")
-        changes = score_changes(old, self._score(pairs, user))
+            changes = self._changes_through(touched, user)
+        else:
+            changes = score_changes(self.read(), self._score(self._pairs.read(), user))
         self._scores.add(revision, changes.withColumn("revision", F.lit(revision)))
 
     def _take(self, revision: int, reviews: DataFrame) -> None:
         pairs = reviews.groupBy("file_name", "product_id", "user_id").agg(*ratings.rating_totals())
         self._pairs.add(revision, pairs.withColumn("revision", F.lit(revision)))
 
+    def _changes_through(self, touched: DataFrame, user: SaltedKey) -> DataFrame:
+        """The ``score_changes`` of the products that the ``touched`` users ever rated."""
+        pairs, old = self._pairs.read(), self.read()
+        shifted = with_keys(pairs, touched, user, touched.count())
+        rated = checkpoint(shifted.select("product_id").distinct())
+        n_rated = rated.count()
+        if n_rated <= skew.MAX_BROADCAST_KEYS or n_rated < self._n_ever_scored():
+            new = self._score(with_keys(pairs, rated, "product_id", n_rated), user)
+            return score_changes(old.join(rated, "product_id", "left_semi"), new)
+
+        # Picking this many products from the pairs would sample and shuffle all pairs to spare few
+        # scores. They are picked from the changes instead, where no product is hot.
+        changes = score_changes(old, self._score(pairs, user))
+        return with_keys(changes, rated, SaltedKey("product_id", salt_counts=None), n_rated)
+
+    def _n_ever_scored(self) -> int:
+        """An estimate of how many products have or had a score."""
+        return self._scores.unmerged().agg(F.approx_count_distinct("product_id")).first()[0]
+
     def _score(self, pairs: DataFrame, user: SaltedKey) -> DataFrame:
         mean = (F.col("rating_sum") / F.col("n_reviews")).alias("mean_rating")
         means = self._users.read().select("user_id", mean)

@@ -2,6 +2,7 @@ import datetime
 import math
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymeans.operators import skew
 from tallymeans.operators.ratings import score_products
+from tallymeans.plans import incremental
 from tallymeans.plans.incremental import LatestReviews, MonthlyWordCounts, ProductScores
 from tallymeans.queries import kmeans, ratings, streams, words
 from tallymeans.queries.inputs import corpus
@@ -201,6 +203,7 @@ def either_route(request, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", request.param)
 
 
+@pytest.mark.usefixtures("either_route")
 def test_a_delivery_reads_the_archived_pairs_twice(spark, scores, july, monkeypatch):
     n_read, scan = spark.sparkContext.accumulator(0), BatchTable._scan
 
@@ -218,6 +221,23 @@ def test_a_delivery_reads_the_archived_pairs_twice(spark, scores, july, monkeypa
     assert n_read.value == 2 * 6
 
 
+@pytest.mark.parametrize(("n_users", "n_scored"), [(2, 2), (9, 10)])
+def test_pairs_are_filtered_first_unless_most_products_are_touched(
+    table, tmp_path, monkeypatch, n_users, n_scored
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    archive = [row for i in range(10) for row in [(f"p{i}", f"u{i}", 5.0), ("x", f"u{i}", 1.0)]]
+    stored = ProductScores(str(tmp_path), table(archive, REVIEWS))
+    stored.refresh()
+    compare = Mock(wraps=incremental.score_changes)
+    monkeypatch.setattr(incremental, "score_changes", compare)
+
+    new = [("july", "x", f"u{i}", 0.0) for i in range(n_users)]
+    stored.add_files(table(new, f"file_name string, {REVIEWS}"))
+    assert compare.call_args.args[1].count() == n_scored
+    assert rows_of(stored.last_changes()) == [(f"p{i}", 2.0, 3.0) for i in range(n_users)]
+
+
 def test_the_last_changes_are_listed_without_a_shuffle(scores, july):
     scores.add_files(july)
     assert "Exchange" not in plan_of(scores.last_changes())
